@@ -157,3 +157,46 @@ __all__ = [
     "read_source",
     "local_path",
 ]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the lakehold package importable in executor Python workers.
+
+    Grouped-map functions (``applyInPandas``) live in this package, so workers must
+    import it.  When the application was not submitted with the package on
+    ``--py-files``, it is zipped once per application into the shared checkpoint folder
+    and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    target = f"{root}/lakehold/pyfiles-{app}-{uuid.uuid4().hex[:6]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        tmp_zip = tempfile.mkdtemp(prefix="lakehold-zip-")
+        local_zip = os.path.join(tmp_zip, "lakehold.zip")
+    else:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        local_zip = local
+    with zipfile.ZipFile(local_zip, "w", zipfile.ZIP_DEFLATED) as zf:
+        base = os.path.dirname(pkg_dir)
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+    if local_zip != local:
+        fs, p = _hadoop_path(spark, target)
+        fs.copyFromLocalFile(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(local_zip), p)
+    _CREATED.add(target)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
