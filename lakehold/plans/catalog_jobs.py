@@ -121,3 +121,7 @@ def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
         return listing.join(counts, "table_name", "left").orderBy("table_name")
     finally:
         spark.sql("USE default")
+
+
+# Reference SQL (DuckDB): the external table reads exactly the files it was given.
+STORE_SALES_ROWS = "SELECT ds, store, item, y FROM store_sales"

@@ -337,3 +337,83 @@ __all__ = [
     "dense_positions",
     "uuid",
 ]
+
+
+def quality_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One refresh of the user pipeline and the customer change flow, logged into one
+    event log table (definitions, row counts, rule results); returns the log."""
+    from lakehold.plans import medallion as M
+
+    ws = new_workspace(spark, "event-log")
+    log = EventLog(spark, f"{ws}/system/events")
+    log.user_action("START", "scheduler")
+    users = M.MedallionPipeline(spark, f"{ws}/users", table_path(source_dir, "user_landing"),
+                                table_path(source_dir, "spend_landing"), event_log=log)
+    users.refresh()
+    flow = CustomerChangeFlow(spark, f"{ws}/customers", table_path(source_dir, "customer_changes"),
+                              event_log=log)
+    log.definition("customers_bronze", ["landing/customers"], "append")
+    flow.ingest()
+    log.progress("customers_bronze", "COMPLETED", output_rows=flow.bronze.read().count())
+    log.definition("customers_clean", ["customers_bronze"], "append")
+    log.definition("customers_silver", ["customers_clean"], "apply_changes")
+    flow.apply()
+    log.progress("customers_silver", "COMPLETED", output_rows=flow.current().count())
+    log.flush()
+    return log.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_CLEAN_SEQUENCED = """
+WITH clean AS (SELECT * FROM customer_changes WHERE id IS NOT NULL AND operation IS NOT NULL),
+seq AS (SELECT *, try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') AS s FROM clean WHERE
+        try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') IS NOT NULL)
+"""
+
+CURRENT_CUSTOMERS = _CLEAN_SEQUENCED + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY s DESC, arrived_at DESC,
+             (operation = 'DELETE') DESC, lastname DESC NULLS LAST, firstname DESC NULLS LAST,
+             email DESC NULLS LAST, address DESC NULLS LAST, _rescued_data DESC NULLS LAST) AS rn FROM seq)
+SELECT id, firstname, lastname, email, address, _rescued_data FROM ranked WHERE rn = 1 AND operation <> 'DELETE'
+"""
+
+DAILY_CUSTOMER_OPERATIONS = _CLEAN_SEQUENCED + """
+SELECT CAST(s AS DATE) AS day, operation, count(*)::BIGINT AS changes, count(DISTINCT id)::BIGINT AS customers
+FROM seq GROUP BY 1, 2
+"""
+
+_CURRENT_TRANSACTIONS = """
+WITH t AS (SELECT *, try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') AS s FROM transaction_changes
+           WHERE operation IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY s DESC, arrived_at DESC, (operation = 'DELETE') DESC,
+        amount DESC NULLS LAST, item_count DESC NULLS LAST, customer_id DESC NULLS LAST,
+        transaction_date DESC NULLS LAST) AS rn FROM t WHERE s IS NOT NULL),
+tx AS (SELECT id, transaction_date, amount, item_count, customer_id FROM r WHERE rn = 1 AND operation <> 'DELETE')
+"""
+
+CURRENT_TRANSACTIONS = _CURRENT_TRANSACTIONS + "SELECT * FROM tx"
+
+CUSTOMER_TRANSACTION_TOTALS = _CURRENT_TRANSACTIONS + """,
+live AS (""" + CURRENT_CUSTOMERS.replace("WITH clean", "WITH clean", 1) + """)
+SELECT l.id, count(tx.id)::BIGINT AS transactions, sum(tx.amount) AS total_amount, sum(tx.item_count) AS total_items
+FROM live l LEFT JOIN tx ON tx.customer_id = l.id GROUP BY l.id
+"""
+
+ORPHAN_TRANSACTIONS = _CURRENT_TRANSACTIONS + """,
+live AS (""" + CURRENT_CUSTOMERS + """),
+known AS (SELECT DISTINCT id FROM customer_changes WHERE id IS NOT NULL AND operation IS NOT NULL)
+SELECT tx.id, tx.customer_id,
+       CASE WHEN tx.customer_id IS NULL THEN 'no_customer'
+            WHEN tx.customer_id IN (SELECT id FROM known) THEN 'deleted_customer'
+            ELSE 'unknown_customer' END AS reason
+FROM tx WHERE tx.customer_id IS NULL OR tx.customer_id NOT IN (SELECT id FROM live)
+"""
+
+POSITIONAL_PAIRS = """
+WITH t AS (SELECT id, row_number() OVER (ORDER BY id) AS pos
+           FROM (SELECT DISTINCT id FROM transaction_changes WHERE id IS NOT NULL)),
+c AS (SELECT id, row_number() OVER (ORDER BY id) AS pos
+      FROM (SELECT DISTINCT id FROM customer_changes WHERE id IS NOT NULL))
+SELECT t.pos::BIGINT AS pos, t.id AS transaction_id, c.id AS customer_id FROM t JOIN c USING (pos)
+"""

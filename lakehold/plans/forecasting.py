@@ -118,3 +118,13 @@ def forecast_series(spark: SparkSession, source_dir: str, horizon: int = 90) ->
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest(store_sales(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+FORECAST_CALENDAR = """
+SELECT DISTINCT store, item, ds FROM store_sales
+UNION ALL
+SELECT store, item, CAST(last_ds + to_days(CAST(g AS INTEGER)) AS DATE) AS ds
+FROM (SELECT store, item, max(ds) AS last_ds, unnest(generate_series(1, 90)) AS g FROM store_sales GROUP BY store, item)
+"""

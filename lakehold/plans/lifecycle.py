@@ -20,7 +20,11 @@ from lakehold.plans import medallion as M
 from lakehold.plans.users import gold_inner
 from lakehold.runtime import new_workspace, table_path
 
-GOLD_SCHEMA = _parse_datatype_string(M.GOLD_INNER_SCHEMA)
+
+
+def gold_schema():
+    return _parse_datatype_string(M.GOLD_INNER_SCHEMA)
+
 CUTOFF = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -47,7 +51,7 @@ class UsersLifecycle:
         self.spark = spark
         self.source_dir = source_dir
         self.path = path or f"{new_workspace(spark, 'users-versioned')}/users_gold"
-        self.table = VersionedTable.create(spark, self.path, GOLD_SCHEMA)
+        self.table = VersionedTable.create(spark, self.path, gold_schema())
         self.load_version = None
 
     def load(self) -> None:

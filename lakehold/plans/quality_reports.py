@@ -127,3 +127,31 @@ def flow_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_flow_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_status(_events(spark, source_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+RULE_TOTALS_BY_DATASET = """
+WITH e AS (
+  SELECT unnest(from_json(json_extract(details, '$.flow_progress.data_quality.expectations'),
+                '[{"name":"VARCHAR","dataset":"VARCHAR","passed_records":"BIGINT","failed_records":"BIGINT"}]')) AS x
+  FROM flow_events
+  WHERE json_extract_string(details, '$.flow_progress.status') = 'COMPLETED')
+SELECT sum(x.failed_records)::BIGINT AS failed_records, sum(x.passed_records)::BIGINT AS passed_records,
+       x.dataset AS dataset
+FROM e GROUP BY x.dataset
+"""
+
+FLOW_RUN_SUMMARY = """
+WITH p AS (SELECT origin.flow_name AS flow_name, origin.update_id AS update_id,
+                  json_extract_string(details, '$.flow_progress.status') AS status,
+                  json_extract(details, '$.flow_progress.metrics.num_output_rows')::BIGINT AS out_rows,
+                  json_extract(details, '$.flow_progress.data_quality.dropped_records')::BIGINT AS dropped
+           FROM flow_events WHERE event_type = 'flow_progress')
+SELECT flow_name, count(DISTINCT update_id)::BIGINT AS runs,
+       count(*) FILTER (WHERE status = 'COMPLETED')::BIGINT AS completed,
+       count(*) FILTER (WHERE status = 'FAILED')::BIGINT AS failed,
+       sum(out_rows) FILTER (WHERE status = 'COMPLETED')::BIGINT AS output_records,
+       sum(dropped) FILTER (WHERE status = 'COMPLETED')::BIGINT AS dropped_records
+FROM p GROUP BY flow_name
+"""

@@ -217,3 +217,75 @@ def file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
         .unionByName(landed_files(rd("customer_changes"), "customer_changes", False))
         .unionByName(landed_files(rd("transaction_changes"), "transaction_changes", False))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+# Bronze lines: each file at its earliest landing, each (file, line) once.
+_BRONZE_LINES = """
+WITH landed AS (
+  SELECT file_name, line_no, body, arrived_at, min(arrived_at) OVER (PARTITION BY file_name) AS first_at
+  FROM user_landing),
+lines AS (
+  SELECT file_name, line_no, any_value(body) AS body FROM landed WHERE arrived_at = first_at
+  GROUP BY file_name, line_no),
+objs AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM lines)
+"""
+
+LANDED_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows FROM {t}" for t in LANDED_TABLES)
+
+BRONZE_POSTCODE_COUNTS = _BRONZE_LINES + """
+SELECT CASE WHEN is_obj THEN json_extract_string(body, '$.postcode') END AS postcode, count(*)::BIGINT AS c
+FROM objs GROUP BY 1
+"""
+
+TOP_TEN_POSTCODES = "SELECT * FROM (" + BRONZE_POSTCODE_COUNTS + ") ORDER BY c DESC, postcode ASC NULLS LAST LIMIT 10"
+
+RESCUE_REASON_COUNTS = _BRONZE_LINES + """,
+typed AS (SELECT *, CASE WHEN is_obj THEN json_type(body, '$.id') END AS id_type FROM objs),
+reasons AS (
+  SELECT 'malformed' AS reason FROM typed WHERE NOT is_obj
+  UNION ALL
+  SELECT 'unknown:' || k FROM (SELECT unnest(json_keys(CASE WHEN is_obj THEN body END)) AS k FROM typed)
+  WHERE k NOT IN ('id', 'email', 'firstname', 'lastname', 'address', 'city', 'postcode',
+                  'creation_date', 'last_activity_date', 'last_ip', 'loyalty_tier')
+  UNION ALL
+  SELECT 'bad_id' FROM typed
+  WHERE id_type IS NOT NULL AND id_type <> 'NULL' AND NOT (
+    id_type IN ('UBIGINT', 'BIGINT')
+    OR (id_type = 'DOUBLE' AND CASE WHEN id_type = 'DOUBLE' THEN json_extract(body, '$.id')::DOUBLE
+                                    = floor(json_extract(body, '$.id')::DOUBLE) END))
+)
+SELECT reason, count(*)::BIGINT AS lines FROM reasons GROUP BY reason
+"""
+
+LANDED_FILE_INVENTORY = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source, file_name, {lines}::BIGINT AS lines,
+       count(DISTINCT arrived_at)::BIGINT AS deliveries, min(arrived_at) AS first_arrived_at,
+       max(arrived_at) AS last_arrived_at FROM {t} GROUP BY file_name"""
+    for t, lines in [("user_landing", "count(DISTINCT line_no)"), ("spend_landing", "count(DISTINCT line_no)"),
+                     ("customer_changes", "count(*)"), ("transaction_changes", "count(*)")])
+
+# Spend silver with the int hint: trimmed whole-number text, else NULL.
+_SPEND_SILVER = """
+WITH landed AS (
+  SELECT *, min(arrived_at) OVER (PARTITION BY file_name) AS first_at FROM spend_landing),
+rows AS (
+  SELECT file_name, line_no, any_value(id) AS id, any_value(gender) AS gender, any_value(age) AS age,
+         any_value(annual_income) AS annual_income, any_value(spending_core) AS spending_core
+  FROM landed WHERE arrived_at = first_at GROUP BY file_name, line_no),
+silver AS (
+  SELECT """ + ", ".join(
+    f"CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$') "
+    f"THEN TRY_CAST(TRY_CAST(trim({c}) AS DECIMAL(38,9)) AS INTEGER) END AS {c}"
+    for c in ["id", "age", "annual_income", "spending_core"]) + """, gender FROM rows)
+"""
+
+CONFLICTING_SPEND_USERS = _SPEND_SILVER + """
+SELECT id, count(*)::BIGINT AS versions, sum(n)::BIGINT AS rows
+FROM (SELECT id, gender, age, annual_income, spending_core, count(*) AS n FROM silver
+      WHERE id IS NOT NULL GROUP BY ALL)
+GROUP BY id HAVING count(*) >= 2
+"""
