@@ -72,15 +72,13 @@ def _per_model(slices: list[tuple[int, int, int]], dists: Column) -> Column:
 def _lloyd_local(pts: np.ndarray, wts: np.ndarray, cents: np.ndarray, max_iter: int = 300) -> tuple[np.ndarray, float]:
     """Weighted Lloyd iterations on the (bounded) sample held by the driver."""
     cents = cents.copy()
+    k = len(cents)
     for _ in range(max_iter):
         d = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
         a = d.argmin(axis=1)  # first minimum: ties go to the lower centroid number
-        new = cents.copy()
-        for j in range(len(cents)):
-            mask = a == j
-            w = wts[mask].sum()
-            if w > 0:
-                new[j] = (wts[mask, None] * pts[mask]).sum(axis=0) / w
+        w = np.bincount(a, weights=wts, minlength=k)
+        sums = np.stack([np.bincount(a, weights=wts * pts[:, i], minlength=k) for i in range(pts.shape[1])], axis=1)
+        new = np.where(w[:, None] > 0, sums / np.maximum(w, 1e-300)[:, None], cents)
         if np.array_equal(new, cents):
             break
         cents = new
@@ -88,8 +86,42 @@ def _lloyd_local(pts: np.ndarray, wts: np.ndarray, cents: np.ndarray, max_iter:
     return cents, float((wts * d.min(axis=1)).sum())
 
 
+def _restarts(spark, pts: np.ndarray, wts: np.ndarray, specs: list[tuple[int, int]]) -> dict[int, tuple[np.ndarray, float]]:
+    """Run every ``(k, seed)`` start as its own Spark task over the broadcast sample and
+    keep the lowest-inertia start per k.  Only one small row per start comes back."""
+    import pandas as pd
+
+    from lakehold.runtime import ship_package
+
+    ship_package(spark)
+    sample = spark.sparkContext.broadcast((pts, wts))
+    n_dim = pts.shape[1]
+
+    def run(batches):
+        p, w = sample.value
+        for pdf in batches:
+            out = []
+            for k, seed in zip(pdf["k"], pdf["seed"]):
+                rng = np.random.default_rng(int(seed))
+                cents, cost = _lloyd_local(p, w, _kmeanspp(p, w, min(int(k), len(p)), rng))
+                out.append((int(k), int(seed), float(cost), cents.reshape(-1).tolist()))
+            yield pd.DataFrame(out, columns=["k", "seed", "cost", "cents"])
+
+    spec_df = spark.createDataFrame([(int(k), int(s)) for k, s in specs], "k int, seed int")
+    n_tasks = max(1, min(len(specs), spark.sparkContext.defaultParallelism))
+    rows = (spec_df.repartition(n_tasks)
+            .mapInPandas(run, "k int, seed int, cost double, cents array<double>").collect())
+    sample.unpersist()
+    chosen: dict[int, tuple[np.ndarray, float]] = {}
+    for r in sorted(rows, key=lambda r: (r["k"], r["seed"])):
+        cents = np.array(r["cents"], dtype=float).reshape(-1, n_dim)
+        if r["k"] not in chosen or r["cost"] < chosen[r["k"]][1]:
+            chosen[r["k"]] = (cents, r["cost"])
+    return chosen
+
+
 def fit_many(hist: DataFrame, features: list[str], specs: list[tuple[int, int]], max_iter: int = 300,
-             sample_rows: int = 20000, tol: float = 0.0) -> dict[int, tuple[np.ndarray, float]]:
+             sample_rows: int = 100_000, tol: float = 0.0) -> dict[int, tuple[np.ndarray, float]]:
     """Best model per k over the ``(k, seed)`` specs; returns ``{k: (centroids, inertia)}``.
 
     Restarts run on a bounded sample of the histogram (the whole histogram when it is
@@ -101,12 +133,7 @@ def fit_many(hist: DataFrame, features: list[str], specs: list[tuple[int, int]],
     sample = (hist if frac >= 1.0 else hist.sample(fraction=frac, seed=17)).limit(sample_rows).collect()
     pts = np.array([[r[f] for f in features] for r in sample], dtype=float)
     wts = np.array([r["_w"] for r in sample], dtype=float)
-    chosen: dict[int, tuple[np.ndarray, float]] = {}
-    for k, seed in specs:
-        rng = np.random.default_rng(seed)
-        cents, cost = _lloyd_local(pts, wts, _kmeanspp(pts, wts, min(k, len(pts)), rng))
-        if k not in chosen or cost < chosen[k][1]:
-            chosen[k] = (cents, cost)
+    chosen = _restarts(hist.sparkSession, pts, wts, specs)
     models = {k: c for k, (c, _) in chosen.items()}
     cost = {k: float("inf") for k in models}
     active = set(models)
