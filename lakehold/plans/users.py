@@ -154,8 +154,22 @@ def infer_schema_sample(spark: SparkSession, source_dir: str, n_files: int = 10)
 
 
 def scan_json_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Query a folder of JSON files directly, with a schema inferred from all lines."""
-    return spark.read.option("samplingRatio", 1.0).json(folder)
+    """Query a folder of JSON files directly, with a schema inferred from all lines.
+
+    Inference runs over every line as a distributed aggregation (one row per field name
+    comes back).  Names differing only in case (``Email`` and ``email``) would collide
+    in a case-insensitive session, so the lower-case spelling is kept; lines that are
+    not JSON objects land in ``_corrupt_record``.
+    """
+    lines = spark.read.text(folder).select(F.col("value").alias("body"))
+    types = {r.field_name: r.data_type for r in infer_field_types(field_kinds(lines)).collect()}
+    chosen: dict[str, str] = {}
+    for name in sorted(types, key=lambda n: (n.lower(), n != n.lower(), n)):
+        chosen.setdefault(name.lower(), name)
+    ddl = ", ".join(f"`{n}` {types[n]}" for n in chosen.values())
+    ddl = (ddl + ", " if ddl else "") + "_corrupt_record string"
+    return (spark.read.schema(ddl).option("columnNameOfCorruptRecord", "_corrupt_record")
+            .option("mode", "PERMISSIVE").json(folder))
 
 
 # ---------------------------------------------------------------- reports over spend
