@@ -143,10 +143,10 @@ def fit_many(hist: DataFrame, features: list[str], specs: list[tuple[int, int]],
         ids = sorted(active)
         dists, slices = _distances(features, {m: models[m] for m in ids})
         x = hist.select(*features, "_w", dists.alias("_d"))
-        x = x.select(*features, "_w", F.explode(_per_model(slices, F.col("_d"))).alias("a"))
-        agg = x.groupBy("a.m", "a.c").agg(
+        x = x.select(*features, "_w", F.explode(_per_model(slices, F.col("_d"))).alias("_a"))
+        agg = x.groupBy(F.col("_a.m").alias("m"), F.col("_a.c").alias("c")).agg(
             F.sum("_w").alias("n"),
-            F.sum(F.col("_w") * F.col("a.d")).alias("cost"),
+            F.sum(F.col("_w") * F.col("_a.d")).alias("cost"),
             *[F.sum(F.col("_w") * F.col(f)).alias(f) for f in features],
         ).collect()  # one row per (model, centroid): bounded by the specs
         new = {m: models[m].copy() for m in ids}
