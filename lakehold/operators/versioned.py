@@ -209,7 +209,7 @@ class VersionedTable:
         keys never match.  The source side is broadcast only when its counted size is
         within ``broadcast_limit`` rows; otherwise the join shuffles both sides.
         """
-        state = self._state(self.current_version())
+        state = self._state(self.current_version()).persist()
         src = source.select(*[F.col(c) for c in source.columns]).persist()
         try:
             n_src = src.count()
@@ -240,6 +240,7 @@ class VersionedTable:
             return self._write_version(updates.unionByName(inserts), "MERGE")
         finally:
             src.unpersist()
+            state.unpersist()
 
     def expire(self, retain_versions: int = 1, allow_zero_retention: bool = False) -> None:
         """Discard versions older than the newest ``retain_versions``.

@@ -7,7 +7,7 @@ its earliest landing, and each line of it once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.runtime import stream_path
@@ -17,13 +17,14 @@ def first_landing(lines: DataFrame, file_col: str = "file_name", time_col: str =
                   line_col: str | None = "line_no") -> DataFrame:
     """Keep only each file's earliest landing, and each of its lines once.
 
-    One shuffle on the file name: the window and the de-duplication share that
-    partitioning.  A file is bounded in size, so no task holds more than one file's lines
-    per key.
+    The earliest landing per file is an aggregation (partial on every map task, one row
+    per file), joined back as a semi-join: AQE broadcasts it when its measured size
+    allows, and otherwise splits skewed partitions, so even a file holding a large share
+    of all lines is never sent whole to one task.  De-duplication is keyed by
+    (file, line), which spreads a large file's lines evenly.
     """
-    w = Window.partitionBy(file_col)
-    kept = lines.withColumn("_first", F.min(time_col).over(w)).where(F.col(time_col) == F.col("_first"))
-    kept = kept.drop("_first")
+    firsts = lines.groupBy(file_col).agg(F.min(time_col).alias(time_col))
+    kept = lines.join(firsts, [file_col, time_col], "left_semi")
     if line_col is not None:
         kept = kept.dropDuplicates([file_col, line_col])
     return kept
