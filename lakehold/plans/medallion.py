@@ -160,7 +160,8 @@ class MedallionPipeline:
         self.runs.setdefault(dataset, []).append({"output_rows": rows, **(quality or {})})
 
     def _log_run(self, dataset: str, inputs: list[str], flow_type: str) -> None:
-        runs = self.runs.get(dataset, [])
+        """Log the stage's definition and one COMPLETED event summing its micro-batches."""
+        runs = self.runs.pop(dataset, [])
         self.log.definition(dataset, inputs, flow_type)
         total_out = sum(r.get("output_rows", 0) for r in runs)
         quality = None
@@ -175,6 +176,7 @@ class MedallionPipeline:
                     m["failed_records"] += e["failed_records"]
             quality = {"dropped_records": dropped, "expectations": list(merged.values())}
         self.log.progress(dataset, "COMPLETED", output_rows=total_out, quality=quality)
+        self.log.flush()
 
     def _new_files(self, batch: DataFrame, registry: BatchTable, batch_id: int) -> DataFrame:
         """Earliest landing of files not seen in earlier batches; registers the batch's files."""
@@ -210,6 +212,7 @@ class MedallionPipeline:
                 parsed.unpersist()
 
         run_once(stream, process, f"{self.checkpoints}/users_bronze")
+        self._log_run("users_bronze", [self.user_landing_path], "append")
 
     def _evolve_bronze(self, parsed: DataFrame) -> None:
         """Add fields that appear for the first time (e.g. loyalty_tier) to the bronze schema."""
@@ -240,6 +243,7 @@ class MedallionPipeline:
             self._record("spend_silver", [], "append", res["output_records"], res)
 
         run_once(stream, process, f"{self.checkpoints}/spend_silver")
+        self._log_run("spend_silver", [self.spend_landing_path], "append")
 
     def refine_users_typed(self) -> None:
         """users_bronze (as a stream) -> users_silver, typed, with rule valid_id (kept rows)."""
@@ -253,6 +257,7 @@ class MedallionPipeline:
             self._record("users_silver", ["users_bronze"], "append", res["output_records"], res)
 
         run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver")
+        self._log_run("users_silver", ["users_bronze"], "append")
 
     def refine_users_titlecase(self) -> None:
         """users_bronze (as a stream) -> title-cased silver users."""
@@ -276,6 +281,7 @@ class MedallionPipeline:
                          res["output_records"], res)
 
         run_once(self.silver.read_stream(), process, f"{self.checkpoints}/users_gold")
+        self._log_run("users_gold", ["users_silver", "spend_silver"], "append")
 
     def build_gold_inner(self) -> None:
         """Title-cased silver users (stream) JOIN spend_silver (static) -> inner gold users."""
@@ -295,16 +301,10 @@ class MedallionPipeline:
 
     def refresh(self) -> DataFrame:
         """One scheduled refresh in dependency order; returns the gold table."""
-        self.runs = {}
         self.ingest_users()
         self.refine_users_typed()
         self.ingest_spend()
         self.build_gold_checked()
-        self._log_run("users_bronze", [], "append")
-        self._log_run("users_silver", ["users_bronze"], "append")
-        self._log_run("spend_silver", [], "append")
-        self._log_run("users_gold", ["users_silver", "spend_silver"], "append")
-        self.log.flush()
         return self.gold.read()
 
 

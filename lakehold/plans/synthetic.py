@@ -90,3 +90,52 @@ def generate_transactions(spark: SparkSession, source_dir: str, n: int = 10000,
 
 
 __all__ = ["generate_transactions", "transactions", "uniform", "uuid_text", "dt"]
+
+
+CHANGE_SCHEMA = ("id string, firstname string, lastname string, email string, address string, "
+                 "operation string, operation_date string")
+
+
+def _pool(df: DataFrame, col: str, pos: str) -> tuple[DataFrame, int]:
+    """Distinct non-null values of ``col`` numbered 1..m, and m."""
+    values = df.select(F.col(col).alias(col)).where(F.col(col).isNotNull()).distinct()
+    ranked = dense_positions(values, col, pos)
+    return ranked, ranked.count()
+
+
+def customer_changes(feed: DataFrame, n: int = 100_000, seed: int = 42, partitions: int = 100,
+                     start: dt.datetime = dt.datetime(2023, 12, 1), days: int = 121) -> DataFrame:
+    """``n`` change rows drawn from a feed's own keys, names and addresses.
+
+    Keys come from the bounded pool of the feed's distinct ids, so keys repeat and the
+    changes exercise sequencing; operations follow the feed's weights; change times are
+    month-first text spread over ``days`` days from ``start``.
+    """
+    spark = feed.sparkSession
+    pools = {c: _pool(feed, c, f"_p_{c}") for c in ["id", "firstname", "lastname", "address"]}
+    if any(m == 0 for _, m in pools.values()):
+        raise ValueError("the feed has no values to draw from")
+    base = spark.range(0, n, 1, partitions)
+    draws = [F.col("id").alias("_row")]
+    for i, (c, (_, m)) in enumerate(pools.items()):
+        draws.append((F.floor(uniform(seed, 10 + i) * F.lit(m)) + 1).cast("long").alias(f"_p_{c}"))
+    secs = F.floor(uniform(seed, 20) * F.lit(days * 86400)).cast("long")
+    origin = F.to_timestamp_ntz(F.lit(start.strftime("%Y-%m-%d %H:%M:%S")))
+    ts = origin + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
+    rows = base.select(*draws, ts.alias("_ts"),
+                       weighted_choice(uniform(seed, 21), OPERATION_WEIGHTS).alias("operation"))
+    for c, (ranked, _) in pools.items():
+        rows = rows.join(ranked, f"_p_{c}")
+    email = F.concat(F.lower(F.substring("firstname", 1, 1)), F.lower(F.col("lastname")), F.lit("@example.com"))
+    text = F.date_format(F.col("_ts"), "MM-dd-yyyy HH:mm:ss")
+    return rows.select("id", "firstname", "lastname", email.alias("email"), "address", "operation",
+                       text.alias("operation_date"))
+
+
+def generate_customer_changes(spark: SparkSession, source_dir: str, n: int = 100_000, seed: int = 42,
+                              files: int = 100) -> DataFrame:
+    """Generate a customer change feed from the landed feed's values; write it as JSON files."""
+    feed = spark.read.parquet(table_path(source_dir, "customer_changes"))
+    path = f"{new_workspace(spark, 'changes-generated')}/customers"
+    customer_changes(feed, n, seed).repartition(files).write.json(path)
+    return spark.read.schema(CHANGE_SCHEMA).json(path)

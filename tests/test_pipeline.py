@@ -72,3 +72,23 @@ def test_gold_inner_streams_against_loaded_spend(spark, tmp_path):
     assert {r.firstname for r in gold if r.id == 1} == {"Mary-ann O'neil"}
     p.build_gold_inner()
     assert p.gold_inner.read().count() == 5
+
+
+def test_event_log_feeds_the_quality_reports(spark, tmp_path):
+    from lakehold.plans.quality_reports import by_dataset, expectations, lineage
+
+    users, spend = str(tmp_path / "users"), str(tmp_path / "spend")
+    land_users(spark, users, "u1.json", T0, [user(1), user(-2), '{"id": 3, "Email": "x"}'])
+    land_spend(spark, spend, "s1.csv", T0, [("1", "Female", "30", "50", "60"), ("3", "Male", None, "40", "70")])
+    p = M.MedallionPipeline(spark, str(tmp_path / "lake"), users, spend)
+    p.refresh()
+    events = p.log.read()
+    report = {(r.dataset, r.name): (r.passed_records, r.failed_records, r.dropped_records)
+              for r in expectations(events).collect()}
+    assert report[("users_bronze", "correct_schema")] == (2, 1, 0)
+    assert report[("users_silver", "valid_id")] == (2, 1, 0)
+    assert report[("spend_silver", "valid_id")] == (2, 0, 0)
+    assert report[("users_gold", "valid_age")] == (1, 2, 2)
+    assert {r.output_dataset for r in lineage(events).collect()} == {
+        "users_bronze", "users_silver", "spend_silver", "users_gold"}
+    assert by_dataset(expectations(events)).count() == 4

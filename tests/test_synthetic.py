@@ -17,3 +17,21 @@ def test_same_seed_same_rows_any_partitioning(spark):
     assert abs(stats.m - 500) < 25 and abs(stats.i - 5) < 0.25 and stats.n == 0
     months = {r.transaction_date[:2] + r.transaction_date[5:10] for r in a.select("transaction_date").collect()}
     assert len(months) == 1
+
+
+def test_generated_changes_draw_from_the_feed(spark):
+    from lakehold.plans.changes import CHANGE_LANDING_SCHEMA
+    from lakehold.plans.synthetic import customer_changes
+
+    feed = spark.createDataFrame(
+        [(f"k{i % 5}", f"F{i}", f"L{i}", None, f"{i} Road", "APPEND", "01-01-2024 00:00:00", None, "f", None)
+         for i in range(20)], CHANGE_LANDING_SCHEMA)
+    a = customer_changes(feed, n=3000, seed=5, partitions=4)
+    b = customer_changes(feed.repartition(3), n=3000, seed=5, partitions=9)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    ids = {r.id for r in a.select("id").distinct().collect()}
+    assert ids <= {f"k{i}" for i in range(5)}
+    ops = {r.operation: r.n for r in a.groupBy("operation").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert abs(ops["APPEND"] / 3000 - 50 / 91) < 0.04 and None in ops
+    months = {r.operation_date[:2] for r in a.select("operation_date").collect()}
+    assert months <= {"12", "01", "02", "03"}
