@@ -212,13 +212,18 @@ class VersionedTable:
         state = self._state(self.current_version()).persist()
         src = source.select(*[F.col(c) for c in source.columns]).persist()
         try:
-            n_src = src.count()
-            small = n_src <= broadcast_limit
+            # One pass over the (small) source: its size and the keys it repeats.
+            per_key = src.groupBy(key).count()  # NULL keys form one group
+            stats = per_key.agg(
+                F.sum("count").alias("n"),
+                F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("dups"),
+            ).first()
+            small = int(stats["n"] or 0) <= broadcast_limit
             keys = state.select(key).where(F.col(key).isNotNull()).distinct()
-            dup = src.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-            clash = dup.join(keys, key, "left_semi")
-            if clash.limit(1).count() > 0:
-                raise DuplicateMatchError(f"two source rows match the same target row on {key}")
+            if stats["dups"]:
+                dup = per_key.where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
+                if dup.join(keys, key, "left_semi").limit(1).count() > 0:
+                    raise DuplicateMatchError(f"two source rows match the same target row on {key}")
             s_upd = src.select(F.col(key).alias("_sk"), *[F.col(c).alias(f"_s_{c}") for c in update_columns])
             s_side = F.broadcast(s_upd) if small else s_upd
             matched = state.join(s_side, state[key] == F.col("_sk"), "inner")
