@@ -26,8 +26,16 @@ from lakehold.functions import parse_mdy_utc, pseudonymize, title_case
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.quality import CORRECT_SCHEMA, GOLD_RULES, VALID_ID, RuleCheck
 from lakehold.runtime import new_workspace, table_path
-from lakehold.sources.landing import first_landing, landed_since, read_landing_stream
+from lakehold.sources.landing import (
+    discover_files_stream,
+    first_landing,
+    landed_since,
+    read_csv_by_header,
+    read_folder_stream,
+    read_landing_stream,
+)
 from lakehold.sources.spend import SILVER_SCHEMA as SPEND_SCHEMA
+from lakehold.sources.spend import SPEND_COLUMNS
 from lakehold.sources.spend import type_spend
 from lakehold.sources.users import BRONZE_SCHEMA, USER_FIELDS, USER_TABLE_FIELDS, parse_user_lines
 from lakehold.streaming.tables import BatchTable, run_once
@@ -130,7 +138,7 @@ class MedallionPipeline:
     def __init__(self, spark: SparkSession, prefix: str, user_landing_path: str,
                  spend_landing_path: str, checkpoints: str | None = None,
                  event_log: EventLog | None = None, user_files_per_batch: int | None = 1,
-                 spend_files_per_batch: int = 10, start_at=None):
+                 spend_files_per_batch: int = 10, start_at=None, landing_format: str = "log"):
         self.spark = spark
         self.prefix = prefix.rstrip("/")
         self.user_landing_path = user_landing_path
@@ -140,6 +148,9 @@ class MedallionPipeline:
         self.user_files_per_batch = user_files_per_batch
         self.spend_files_per_batch = spend_files_per_batch
         self.start_at = start_at
+        # "log": landing-log tables (one row per landed line); "files": folders of landed
+        # JSON (users) and CSV (spend) files.
+        self.landing_format = landing_format
         # The bronze schema starts from the fields seen in the first files and grows when
         # later files bring new known fields (schema evolution between runs).
         self.bronze = BatchTable(spark, f"{self.prefix}/users_bronze")
@@ -178,9 +189,20 @@ class MedallionPipeline:
         self.log.progress(dataset, "COMPLETED", output_rows=total_out, quality=quality)
         self.log.flush()
 
+    def _user_stream(self) -> DataFrame:
+        if self.landing_format == "files":
+            return read_folder_stream(self.spark, self.user_landing_path, "text", self.user_files_per_batch)
+        return read_landing_stream(self.spark, self.user_landing_path, USER_LANDING_SCHEMA, self.user_files_per_batch)
+
+    def _spend_stream(self) -> DataFrame:
+        if self.landing_format == "files":
+            return discover_files_stream(self.spark, self.spend_landing_path, self.spend_files_per_batch)
+        return read_landing_stream(self.spark, self.spend_landing_path, SPEND_LANDING_SCHEMA,
+                                   self.spend_files_per_batch)
+
     def _new_files(self, batch: DataFrame, registry: BatchTable, batch_id: int) -> DataFrame:
         """Earliest landing of files not seen in earlier batches; registers the batch's files."""
-        first = first_landing(batch)
+        first = first_landing(batch, line_col=None if self.landing_format == "files" else "line_no")
         if registry.exists():
             seen = registry.read(before=batch_id).select("file_name")
             first = first.join(seen, "file_name", "left_anti")
@@ -193,8 +215,7 @@ class MedallionPipeline:
     # -- stages
     def ingest_users(self) -> None:
         """Landed user JSON lines -> users_bronze, with rule correct_schema (kept rows)."""
-        stream = read_landing_stream(self.spark, self.user_landing_path, USER_LANDING_SCHEMA,
-                                     self.user_files_per_batch)
+        stream = self._user_stream()
 
         def process(batch: DataFrame, batch_id: int) -> None:
             if self.bronze.has_batch(batch_id):
@@ -229,12 +250,15 @@ class MedallionPipeline:
 
     def ingest_spend(self) -> None:
         """Landed spend CSV rows -> spend_silver with int hints, rescue and rule valid_id."""
-        stream = read_landing_stream(self.spark, self.spend_landing_path, SPEND_LANDING_SCHEMA,
-                                     self.spend_files_per_batch)
+        stream = self._spend_stream()
 
         def process(batch: DataFrame, batch_id: int) -> None:
             if self.spend.has_batch(batch_id):
                 return
+            if self.landing_format == "files":
+                # Discovered file names only: read the batch's files, binding columns by header.
+                files = [r.file_name for r in batch.select("file_name").collect()]
+                batch = read_csv_by_header(self.spark, files, SPEND_COLUMNS)
             rows = self._new_files(batch, self.spend_files, batch_id)
             rc = RuleCheck("spend_silver", [VALID_ID])
             out = rc.apply(type_spend(rows))

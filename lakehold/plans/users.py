@@ -133,7 +133,9 @@ def approx_top_postcodes(spark: SparkSession, source_dir: str, min_share: float
     Postcodes are a bounded domain, so the exact grouped count (partial aggregation on
     every map task) is as cheap as a sketch and has no error.
     """
-    counts = count_by_postcode(spark, source_dir).persist()
+    # The grouped counts are small; checkpointing them cuts the lineage so the total and
+    # the filter read them back instead of parsing bronze twice.
+    counts = count_by_postcode(spark, source_dir).checkpoint()
     total = counts.agg(F.sum("c")).first()[0] or 0
     out = counts.where(F.col("c") >= F.lit(min_share * total))
     return out.select("postcode", F.col("c").cast("bigint").alias("c"))

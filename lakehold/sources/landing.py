@@ -49,6 +49,90 @@ def read_landing_stream(spark: SparkSession, path: str, schema, max_files: int |
     return reader.parquet(stream_path(spark, path))
 
 
+def read_folder_stream(spark: SparkSession, folder: str, fmt: str, max_files: int | None = None,
+                       schema: str | None = None, **options) -> DataFrame:
+    """Stream a landing *folder* of JSON or CSV files into the landing-log shape.
+
+    Each line becomes one row with its file's path as ``file_name`` and the file's
+    modification time as ``arrived_at``; the file source's checkpoint remembers every
+    path it took, so a file is read once.  ``line_no`` is NULL: real files carry no line
+    numbers, and their lines are kept as they are.
+    """
+    reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true")
+    if schema:
+        reader = reader.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    df = reader.load(folder)
+    meta = [F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("arrived_at")]
+    if fmt == "text":
+        return df.select(*meta, F.col("value").alias("body"))
+    return df.select(*meta, *[F.col(c) for c in df.columns])
+
+
+def discover_files_stream(spark: SparkSession, folder: str, max_files: int | None = None,
+                          glob: str | None = None) -> DataFrame:
+    """Stream the *names* of newly landed files (path, modification time, size).
+
+    The binary-file source reads no content when the content column is not selected,
+    so discovery costs a listing, and its checkpoint remembers every path it took.
+    """
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path string, modificationTime timestamp, length bigint, content binary")
+              .option("recursiveFileLookup", "true"))
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.load(folder).select(F.col("path").alias("file_name"),
+                                      F.col("modificationTime").alias("arrived_at"), "length")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file (a CSV header), read through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+        return line or ""
+    finally:
+        stream.close()
+
+
+def read_csv_by_header(spark: SparkSession, files: list[str], columns: list[str]) -> DataFrame:
+    """Read CSV files whose headers may order columns differently, binding by header name.
+
+    Files are grouped by header; each group is read with an all-text schema in its own
+    column order and then selected by name, so a reordered header never swaps values.
+    Columns a header lacks read as NULL; extra columns are ignored.
+    """
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f in files:  # bounded by the files of one micro-batch
+        names = tuple(c.strip() for c in first_line(spark, f).split(","))
+        groups.setdefault(names, []).append(f)
+    parts = []
+    for names, paths in groups.items():
+        schema = ", ".join(f"`{n}` string" for n in names)
+        df = spark.read.schema(schema).option("header", "true").option("enforceSchema", "true").csv(paths)
+        meta = [F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+                F.col("_metadata.file_modification_time").alias("arrived_at")]
+        parts.append(df.select(*meta, *[(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c)
+                                        for c in columns]))
+    if not parts:
+        cols = ", ".join(f"{c} string" for c in columns)
+        return spark.createDataFrame([], f"file_name string, line_no int, arrived_at timestamp, {cols}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def landed_files(lines: DataFrame, source: str, distinct_lines: bool) -> DataFrame:
     """One row per landed file: line count, number of deliveries, first and last landing."""
     lines_expr = F.count_distinct("line_no") if distinct_lines else F.count(F.lit(1))

@@ -92,3 +92,26 @@ def test_event_log_feeds_the_quality_reports(spark, tmp_path):
     assert {r.output_dataset for r in lineage(events).collect()} == {
         "users_bronze", "users_silver", "spend_silver", "users_gold"}
     assert by_dataset(expectations(events)).count() == 4
+
+
+def test_landing_folders_of_json_and_csv_files(spark, tmp_path):
+    users, spend = tmp_path / "landing_users", tmp_path / "landing_spend"
+    (users / "2024-01-01").mkdir(parents=True)
+    spend.mkdir()
+    (users / "2024-01-01" / "part-0.json").write_text("\n".join([user(1), user(2), "{broken"]) + "\n")
+    (spend / "part-0.csv").write_text("id,gender,age,annual_income,spending_core\n1.0,Female,30,50,60\n")
+    # a later file with its columns in another order must bind by header name
+    (spend / "part-1.csv").write_text("age,id,spending_core,gender,annual_income\n41,2,77.0,Male,12\n")
+    p = M.MedallionPipeline(spark, str(tmp_path / "lake"), str(users), str(spend), landing_format="files")
+    p.refresh()
+    bronze = p.bronze_rows().collect()
+    assert sorted(r.id for r in bronze if r.id is not None) == [1, 2] and len(bronze) == 3
+    got = sorted((r.id, r.gender, r.age, r.annual_income, r.spending_core) for r in p.spend.read().collect())
+    assert got == [(1, "Female", 30, 50, 60), (2, "Male", 41, 12, 77)]
+    assert p.gold.read().count() == 2
+    p.refresh()
+    assert p.bronze.read().count() == 3
+    (users / "2024-01-02").mkdir()
+    (users / "2024-01-02" / "part-0.json").write_text(user(3) + "\n")
+    p.ingest_users()
+    assert p.bronze.read().count() == 4
