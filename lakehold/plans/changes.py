@@ -233,7 +233,10 @@ class CustomerChangeFlow:
                      F.col("email"), F.col("address"), F.col("_rescued_data")]
             merged = self._keyed(latest_per_key(merged, ["id"], order, payload))
             stage = f"{self.prefix}/_staging/customers_silver/batch={batch_id}"
-            merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
+            # One writer per bucket: the state has one row per id, so no bucket is hot, and
+            # each bucket gets one file instead of one per task.  Size ``buckets`` so a
+            # bucket stays near a file's target size.
+            merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(stage)
             (self.spark.read.schema(self.STATE_SCHEMA).parquet(stage).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.state_path))
         finally:
