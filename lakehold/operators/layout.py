@@ -87,9 +87,22 @@ def zorder(df: DataFrame, columns: list[str], files: int, bits: int = 6) -> Data
         for i in range(len(columns)):
             bit = F.shiftright(F.col(f"_zb{i}").cast("long"), b).bitwiseAND(F.lit(1))
             z = z.bitwiseOR(F.shiftleft(bit, b * len(columns) + i))
-    clustered = bucketed.withColumn("_z", z)
-    out = clustered.repartitionByRange(files, "_z").sortWithinPartitions("_z", *columns)
-    return out.drop("_z", *[f"_zk{i}" for i in range(len(columns))], *[f"_zb{i}" for i in range(len(columns))])
+    # A row hash breaks ties, so rows sharing one Z-value (a hot pair of values) can still
+    # be split across several files instead of landing in one task.
+    clustered = bucketed.withColumn("_z", z).withColumn("_t", F.xxhash64(*df.columns))
+    out = clustered.repartitionByRange(files, "_z", "_t").sortWithinPartitions("_z", *columns)
+    return out.drop("_z", "_t", *[f"_zk{i}" for i in range(len(columns))], *[f"_zb{i}" for i in range(len(columns))])
+
+
+def write_partitioned(df: DataFrame, path: str, column: str, files: int) -> None:
+    """Write ``df`` partitioned by ``column`` with about ``files`` files in all.
+
+    Rows are range-partitioned on (column, row hash): a large partition value is spread
+    over several writer tasks (and files) while small values share one, so neither a hot
+    value nor a tasks-times-values explosion of small files occurs.
+    """
+    ranged = df.repartitionByRange(files, F.col(column), F.xxhash64(*df.columns))
+    ranged.write.partitionBy(column).parquet(path)
 
 
 def file_ranges(df: DataFrame, columns: list[str]) -> DataFrame:

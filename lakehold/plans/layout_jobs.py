@@ -8,7 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakehold.operators.layout import TARGET_FILE_BYTES, compact_table, file_sizes, files_needed, zorder
+from lakehold.operators.layout import (
+    TARGET_FILE_BYTES,
+    compact_table,
+    file_sizes,
+    files_needed,
+    write_partitioned,
+    zorder,
+)
 from lakehold.plans import changes as C
 from lakehold.plans.users import gold_inner
 from lakehold.runtime import new_workspace, remember_created, session_time_zone
@@ -52,6 +59,6 @@ def partition_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     tz = session_time_zone(spark)
     created = F.col("creation_date") if tz in ("UTC", "Etc/UTC") else F.to_utc_timestamp("creation_date", tz)
     g = gold_inner(spark, source_dir).withColumn("creation_year", F.year(created))
-    g.repartition("creation_year").write.partitionBy("creation_year").parquet(f"{ws}/users_gold")
+    write_partitioned(g, f"{ws}/users_gold", "creation_year", spark.sparkContext.defaultParallelism)
     back = spark.read.parquet(f"{ws}/users_gold")
     return back.select(*g.columns).withColumn("creation_year", F.col("creation_year").cast("int"))

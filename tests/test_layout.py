@@ -36,3 +36,18 @@ def test_compaction_rewrites_into_few_files(spark, tmp_path):
     files = spark.table(f"{db}.t").select(F.input_file_name()).distinct().count()
     assert files == 1
     assert sorted(r.id for r in spark.table(f"{db}.t").collect()) == before
+
+
+def test_partitioned_write_spreads_a_hot_value_and_keeps_nulls(spark, tmp_path):
+    from lakehold.operators.layout import write_partitioned
+
+    df = spark.range(0, 9000).select("id", F.when(F.col("id") % 3 == 0, None)
+                                     .otherwise(F.when(F.col("id") < 6000, 2020).otherwise(2021)).alias("year"))
+    out = str(tmp_path / "by_year")
+    write_partitioned(df, out, "year", 8)
+    back = spark.read.parquet(out)
+    assert back.count() == 9000
+    assert back.where(F.col("year").isNull()).count() == 3000
+    per_year = back.select("year", F.col("_metadata.file_path").alias("f")).groupBy("year").agg(
+        F.countDistinct("f").alias("files")).collect()
+    assert max(r.files for r in per_year) > 1
