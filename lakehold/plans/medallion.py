@@ -151,6 +151,7 @@ class MedallionPipeline:
         # "log": landing-log tables (one row per landed line); "files": folders of landed
         # JSON (users) and CSV (spend) files.
         self.landing_format = landing_format
+        self._in_refresh = False
         # The bronze schema starts from the fields seen in the first files and grows when
         # later files bring new known fields (schema evolution between runs).
         self.bronze = BatchTable(spark, f"{self.prefix}/users_bronze")
@@ -187,7 +188,8 @@ class MedallionPipeline:
                     m["failed_records"] += e["failed_records"]
             quality = {"dropped_records": dropped, "expectations": list(merged.values())}
         self.log.progress(dataset, "COMPLETED", output_rows=total_out, quality=quality)
-        self.log.flush()
+        if not self._in_refresh:
+            self.log.flush()
 
     def _user_stream(self) -> DataFrame:
         if self.landing_format == "files":
@@ -325,10 +327,15 @@ class MedallionPipeline:
 
     def refresh(self) -> DataFrame:
         """One scheduled refresh in dependency order; returns the gold table."""
-        self.ingest_users()
-        self.refine_users_typed()
-        self.ingest_spend()
-        self.build_gold_checked()
+        self._in_refresh = True
+        try:
+            self.ingest_users()
+            self.refine_users_typed()
+            self.ingest_spend()
+            self.build_gold_checked()
+        finally:
+            self._in_refresh = False
+            self.log.flush()  # one event-log write per refresh
         return self.gold.read()
 
 

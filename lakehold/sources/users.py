@@ -28,13 +28,17 @@ def _record_map(body: Column) -> Column:
     return F.from_json(body, "map<string,string>")
 
 
-def _whole_id(body: Column, id_text: Column) -> tuple[Column, Column]:
+def _id_is_number(body: Column) -> Column:
+    """TRUE when the line's ``id`` is a JSON number (a string such as "123" is not)."""
+    return F.from_json(body, "struct<id:double>").getField("id").isNotNull()
+
+
+def _whole_id(is_number: Column, id_text: Column) -> tuple[Column, Column]:
     """(id, bad): id is a JSON integer, or a number with zero fraction, as a bigint.
 
     A JSON string such as "123" or "x123", a fraction such as 12.5, or a value beyond the
     bigint range is not a whole id; it gives NULL and must be rescued.
     """
-    is_number = F.from_json(body, "struct<id:double>").getField("id").isNotNull()
     as_dec = try_cast(id_text, "decimal(38,9)")
     whole = is_number & as_dec.isNotNull() & (as_dec == F.floor(as_dec))
     value = F.when(whole, try_cast(as_dec, "bigint"))
@@ -53,9 +57,10 @@ def parse_user_lines(lines: DataFrame, body_col: str = "body", keep: list[str] |
     fields = fields or USER_FIELDS
     keep = keep or []
     body = F.col(body_col)
-    parsed = lines.select(*keep, body.alias("_body"), _record_map(body).alias("_m"))
+    parsed = lines.select(*keep, body.alias("_body"), _record_map(body).alias("_m"),
+                          _id_is_number(body).alias("_num"))
     m = F.col("_m")
-    id_value, id_bad = _whole_id(F.col("_body"), m.getItem("id"))
+    id_value, id_bad = _whole_id(F.col("_num"), m.getItem("id"))
     known = F.array(*[F.lit(f) for f in fields])
     unplaced = F.map_filter(m, lambda k, v: ~F.array_contains(known, k) | ((k == F.lit("id")) & id_bad))
     rescued = (
@@ -71,8 +76,8 @@ def rescue_reasons(lines: DataFrame, body_col: str = "body", fields: list[str] |
     fields = fields or USER_FIELDS
     body = F.col(body_col)
     m = _record_map(body)
-    parsed = lines.select(body.alias("_body"), m.alias("_m"))
-    _, id_bad = _whole_id(F.col("_body"), F.col("_m").getItem("id"))
+    parsed = lines.select(body.alias("_body"), m.alias("_m"), _id_is_number(body).alias("_num"))
+    _, id_bad = _whole_id(F.col("_num"), F.col("_m").getItem("id"))
     known = F.array(*[F.lit(f) for f in fields])
     unknown = F.filter(F.map_keys(F.col("_m")), lambda k: ~F.array_contains(known, k))
     reasons = (
