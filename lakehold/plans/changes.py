@@ -181,7 +181,9 @@ class CustomerChangeFlow:
         self.buckets = buckets
         self.files_per_batch = files_per_batch
         self.bronze = BatchTable(spark, f"{self.prefix}/customers_bronze")
-        self.clean = BatchTable(spark, f"{self.prefix}/customers_clean")
+        # The cleaned changes are a temporary dataset of the flow: kept as scratch for
+        # inspection and replay, never registered as a table.
+        self.clean = BatchTable(spark, f"{self.prefix}/_scratch/customers_clean")
         self.state_path = f"{self.prefix}/customers_silver"
         self.log = event_log or EventLog(spark, f"{self.prefix}/system/events")
         self.batch_metrics: list[dict] = []
@@ -196,8 +198,9 @@ class CustomerChangeFlow:
 
         run_once(stream, process, f"{self.checkpoints}/customers_bronze")
 
-    def apply(self) -> None:
-        """Stream bronze through the clean rules and merge each batch into the state."""
+    def apply(self, merge: bool = True) -> None:
+        """Stream bronze through the clean rules (counted per micro-batch) and, unless
+        ``merge`` is False, merge each batch into the state."""
         def process(batch: DataFrame, batch_id: int) -> None:
             clean, rc = clean_changes(batch)
             clean = clean.persist()
@@ -206,11 +209,13 @@ class CustomerChangeFlow:
                 res = rc.results()
                 self.batch_metrics.append({"batch_id": batch_id, **res})
                 self.log.progress("customers_clean", "COMPLETED", output_rows=res["output_records"], quality=res)
-                self._merge(clean, batch_id)
+                if merge:
+                    self._merge(clean, batch_id)
             finally:
                 clean.unpersist()
 
-        run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/customers_silver")
+        name = "customers_silver" if merge else "customers_clean"
+        run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/{name}")
         self.log.flush()
 
     def _keyed(self, df: DataFrame) -> DataFrame:
@@ -278,8 +283,8 @@ def cdc_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean changes, read as a stream from bronze; a temporary dataset (not published)."""
     flow = flow_for(spark, source_dir, "customers-clean")
     flow.ingest()
-    clean, _ = clean_changes(flow.bronze.read())
-    return clean
+    flow.apply(merge=False)
+    return flow.clean.read()
 
 
 def cdc_apply_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
