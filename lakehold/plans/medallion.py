@@ -38,7 +38,7 @@ from lakehold.sources.spend import SILVER_SCHEMA as SPEND_SCHEMA
 from lakehold.sources.spend import SPEND_COLUMNS
 from lakehold.sources.spend import type_spend
 from lakehold.sources.users import BRONZE_SCHEMA, USER_FIELDS, USER_TABLE_FIELDS, parse_user_lines
-from lakehold.streaming.tables import BatchTable, run_once
+from lakehold.streaming.tables import BatchTable, RunMode, run_once, start_continuous
 
 USER_LANDING_SCHEMA = "file_name string, line_no int, arrived_at timestamp, body string"
 SPEND_LANDING_SCHEMA = (
@@ -152,6 +152,7 @@ class MedallionPipeline:
         # JSON (users) and CSV (spend) files.
         self.landing_format = landing_format
         self._in_refresh = False
+        self._mode: RunMode | None = None
         # The bronze schema starts from the fields seen in the first files and grows when
         # later files bring new known fields (schema evolution between runs).
         self.bronze = BatchTable(spark, f"{self.prefix}/users_bronze")
@@ -168,11 +169,19 @@ class MedallionPipeline:
         self.runs: dict[str, list[dict]] = {}
 
     # -- helpers
+    def _run(self, stream: DataFrame, process, checkpoint: str) -> None:
+        if self._mode is not None and self._mode.continuous:
+            self._mode.queries.append(start_continuous(stream, process, checkpoint, self._mode.every))
+        else:
+            run_once(stream, process, checkpoint)
+
     def _record(self, dataset: str, inputs: list[str], flow_type: str, rows: int, quality: dict | None):
         self.runs.setdefault(dataset, []).append({"output_rows": rows, **(quality or {})})
 
     def _log_run(self, dataset: str, inputs: list[str], flow_type: str) -> None:
         """Log the stage's definition and one COMPLETED event summing its micro-batches."""
+        if self._mode is not None and self._mode.continuous:
+            return  # a running stream has no end; its counts stay per batch in ``runs``
         runs = self.runs.pop(dataset, [])
         self.log.definition(dataset, inputs, flow_type)
         total_out = sum(r.get("output_rows", 0) for r in runs)
@@ -234,7 +243,7 @@ class MedallionPipeline:
             finally:
                 parsed.unpersist()
 
-        run_once(stream, process, f"{self.checkpoints}/users_bronze")
+        self._run(stream, process, f"{self.checkpoints}/users_bronze")
         self._log_run("users_bronze", [self.user_landing_path], "append")
 
     def _evolve_bronze(self, parsed: DataFrame) -> None:
@@ -268,7 +277,7 @@ class MedallionPipeline:
             res = rc.results()
             self._record("spend_silver", [], "append", res["output_records"], res)
 
-        run_once(stream, process, f"{self.checkpoints}/spend_silver")
+        self._run(stream, process, f"{self.checkpoints}/spend_silver")
         self._log_run("spend_silver", [self.spend_landing_path], "append")
 
     def refine_users_typed(self) -> None:
@@ -282,7 +291,7 @@ class MedallionPipeline:
             res = rc.results()
             self._record("users_silver", ["users_bronze"], "append", res["output_records"], res)
 
-        run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver")
+        self._run(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver")
         self._log_run("users_silver", ["users_bronze"], "append")
 
     def refine_users_titlecase(self) -> None:
@@ -292,7 +301,7 @@ class MedallionPipeline:
                 return
             self.silver_titlecase.write(silver_users_titlecase(_with_all(batch, BRONZE_SCHEMA)), batch_id)
 
-        run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver_titlecase")
+        self._run(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver_titlecase")
 
     def build_gold_checked(self) -> None:
         """users_silver (stream) LEFT JOIN spend_silver (static) -> users_gold, drop rules."""
@@ -306,7 +315,7 @@ class MedallionPipeline:
             self._record("users_gold", ["users_silver", "spend_silver"], "append",
                          res["output_records"], res)
 
-        run_once(self.silver.read_stream(), process, f"{self.checkpoints}/users_gold")
+        self._run(self.silver.read_stream(), process, f"{self.checkpoints}/users_gold")
         self._log_run("users_gold", ["users_silver", "spend_silver"], "append")
 
     def build_gold_inner(self) -> None:
@@ -316,7 +325,28 @@ class MedallionPipeline:
                 return
             self.gold_inner.write(gold_users_inner(batch, self.spend.read()), batch_id)
 
-        run_once(self.silver_titlecase.read_stream(), process, f"{self.checkpoints}/users_gold_inner")
+        self._run(self.silver_titlecase.read_stream(), process, f"{self.checkpoints}/users_gold_inner")
+
+    def start(self, every: str = "1 minute") -> list:
+        """Run the four stages as continuously running streams (processing-time trigger).
+
+        Each stage streams from the table its predecessor appends to, so new landed files
+        flow through to gold without a scheduler.  Existing files are processed first by
+        one run-once refresh.  Returns the streaming query handles;
+        stop them to end the run.  Rule counts are kept per micro-batch in ``runs``.
+        """
+        # Catch up once in dependency order first: spend must be loaded before users stream
+        # against it, since a stream-static join never revisits a user whose spend lands later.
+        self.refresh()
+        self._mode = RunMode(every)
+        try:
+            self.ingest_users()
+            self.ingest_spend()
+            self.refine_users_typed()
+            self.build_gold_checked()
+            return self._mode.queries
+        finally:
+            self._mode = None
 
     def bronze_rows(self) -> DataFrame:
         """The bronze table in its full column set (fields never seen read as NULL)."""

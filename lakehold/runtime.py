@@ -68,6 +68,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop_path(spark, path)
     if not fs.exists(p):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, _parse_datatype_string
 
-from lakehold.runtime import path_exists, read_text, write_text
+from lakehold.runtime import make_dirs, path_exists, read_text, write_text
 
 BATCH_COL = "_batch"
 
@@ -86,6 +86,8 @@ class BatchTable:
         return df.drop(BATCH_COL)
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
+        """The table as a stream of appended batches; an empty table streams once filled."""
+        make_dirs(self.spark, self.path)
         full = StructType(list(self.schema.fields)).add(BATCH_COL, LongType())
         reader = self.spark.readStream.schema(full)
         if max_files:
@@ -99,6 +101,30 @@ def _names(spark: SparkSession, path: str) -> list[str]:
     return list_dir(spark, path)
 
 
+class RunMode:
+    """How stage streams run: once over what is available (default) or continuously."""
+
+    def __init__(self, every: str | None = None):
+        self.every = every
+        self.queries: list = []
+
+    @property
+    def continuous(self) -> bool:
+        return self.every is not None
+
+
+def start_continuous(stream: DataFrame, process, checkpoint: str, every: str = "1 minute",
+                     name: str | None = None):
+    """Start a stream that keeps running micro-batches every ``every``; returns its handle.
+
+    Restarting on the same checkpoint resumes where the previous run stopped.
+    """
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(processingTime=every).start()
+
+
 def run_once(stream: DataFrame, process, checkpoint: str, name: str | None = None) -> None:
     """Run a stream over everything available now, then stop (``availableNow`` trigger).
 

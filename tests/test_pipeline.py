@@ -115,3 +115,22 @@ def test_landing_folders_of_json_and_csv_files(spark, tmp_path):
     (users / "2024-01-02" / "part-0.json").write_text(user(3) + "\n")
     p.ingest_users()
     assert p.bronze.read().count() == 4
+
+
+def test_continuous_streams_carry_new_files_to_gold(spark, tmp_path):
+    users, spend = str(tmp_path / "users"), str(tmp_path / "spend")
+    land_spend(spark, spend, "s1.csv", T0, [("1", "Female", "30", "50", "60"), ("2", "Male", "40", "40", "40")])
+    land_users(spark, users, "u1.json", T0, [user(1)])
+    p = M.MedallionPipeline(spark, str(tmp_path / "lake"), users, spend)
+    queries = p.start(every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        land_users(spark, users, "u2.json", T0 + dt.timedelta(hours=1), [user(2)])
+        for _ in range(2):  # bronze first, then the stages that stream from it
+            for q in queries:
+                q.processAllAvailable()
+        assert sorted(r.id for r in p.gold.read().collect()) == [1, 2]
+    finally:
+        for q in queries:
+            q.stop()
