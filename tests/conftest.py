@@ -47,12 +47,33 @@ def sf01() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def duck_over(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf01):
+    con = duck_over(sf01)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys, if present."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scales")
+    return path
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()
 

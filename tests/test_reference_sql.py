@@ -29,3 +29,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
 def test_matches_reference_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[f"odd-{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
+    assert_same(job(spark, odd_dir), duck_odd, sql)
