@@ -12,18 +12,16 @@ change never overrides a newer one and a deleted key is not revived.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakehold.functions import parse_mdy_utc, utc_date
+from lakehold.functions import utc_date
+from lakehold.operators.change_feed import FeedSpec, apply_changes, sequenced
 from lakehold.operators.event_log import EventLog
-from lakehold.operators.keyed import dense_positions, latest_per_key, positional_pairs
-from lakehold.operators.quality import CDC_RULES, RuleCheck
-from lakehold.runtime import new_workspace, path_exists, session_time_zone, table_path
-from lakehold.sources.landing import read_landing_stream
-from lakehold.streaming.tables import BatchTable, run_once
+from lakehold.operators.keyed import dense_positions, positional_pairs
+from lakehold.operators.quality import CDC_RULES, Rule, RuleCheck
+from lakehold.runtime import new_workspace, session_time_zone, table_path
+from lakehold.streaming.change_flow import ChangeFlow
 
 CHANGE_LANDING_SCHEMA = (
     "id string, firstname string, lastname string, email string, address string, operation string, "
@@ -36,8 +34,26 @@ TRANSACTION_LANDING_SCHEMA = (
     "id string, transaction_date string, amount double, item_count double, operation string, "
     "operation_date string, customer_id string, file_name string, arrived_at timestamp"
 )
+TRANSACTION_LANDING_SCHEMA_COLUMNS = ["id", "transaction_date", "amount", "item_count", "operation",
+                                      "operation_date", "customer_id", "file_name", "arrived_at"]
 TRANSACTION_COLUMNS = ["id", "transaction_date", "amount", "item_count", "customer_id"]
 
+# Customers: ties after time, landing time and DELETE go to the greater name, email,
+# address (and rescued data), NULL lowest.
+CUSTOMER_FEED = FeedSpec(
+    name="customers", landing_schema=CHANGE_LANDING_SCHEMA, key="id", bronze_columns=BRONZE_COLUMNS,
+    tiebreak=["lastname", "firstname", "email", "address", "_rescued_data"], output=CUSTOMER_COLUMNS,
+    rules=CDC_RULES,
+)
+# Transactions: changes without an operation are dropped; ties go to the greater amount,
+# item count, customer id and transaction date.
+TRANSACTION_FEED = FeedSpec(
+    name="transactions", landing_schema=TRANSACTION_LANDING_SCHEMA, key="id",
+    bronze_columns=[c for c in TRANSACTION_LANDING_SCHEMA_COLUMNS if c != "file_name"],
+    tiebreak=["amount", "item_count", "customer_id", "transaction_date"], output=TRANSACTION_COLUMNS,
+    rules=[Rule("valid_operation", "operation IS NOT NULL", drop=True)],
+)
+
 
 # ---------------------------------------------------------------- transforms
 
@@ -52,36 +68,14 @@ def clean_changes(bronze: DataFrame) -> tuple[DataFrame, RuleCheck]:
     return rc.apply(bronze), rc
 
 
-def sequenced(changes: DataFrame) -> DataFrame:
-    """Add ``_seq``, the parsed change time; rows whose time does not parse are ignored."""
-    return changes.withColumn("_seq", parse_mdy_utc("operation_date")).where(F.col("_seq").isNotNull())
-
-
-def _is_delete(op: str = "operation") -> Column:
-    return (F.col(op) == F.lit("DELETE")).cast("int")
-
-
-def customer_change_order() -> list[Column]:
-    """Sequence, then later landing, then DELETE, then payload (NULL lowest)."""
-    return [F.col("_seq"), F.col("arrived_at"), _is_delete(), F.col("lastname"), F.col("firstname"),
-            F.col("email"), F.col("address"), F.col("_rescued_data")]
-
-
 def apply_scd1(clean: DataFrame) -> DataFrame:
     """Current customers: the latest change per id; DELETE winners are absent."""
-    payload = ["firstname", "lastname", "email", "address", "_rescued_data", "operation"]
-    latest = latest_per_key(sequenced(clean), ["id"], customer_change_order(), payload)
-    return latest.where(F.col("operation") != "DELETE").select(*CUSTOMER_COLUMNS)
+    return apply_changes(clean, CUSTOMER_FEED)
 
 
 def current_transactions(changes: DataFrame) -> DataFrame:
     """Current transactions: latest change per id among rows with an operation."""
-    rows = sequenced(changes.where(F.col("operation").isNotNull()))
-    order = [F.col("_seq"), F.col("arrived_at"), _is_delete(), F.col("amount"), F.col("item_count"),
-             F.col("customer_id"), F.col("transaction_date")]
-    latest = latest_per_key(rows, ["id"], order, ["transaction_date", "amount", "item_count",
-                                                  "customer_id", "operation"])
-    return latest.where(F.col("operation") != "DELETE").select(*TRANSACTION_COLUMNS)
+    return apply_changes(changes.where(F.col("operation").isNotNull()), TRANSACTION_FEED)
 
 
 def late_changes(clean: DataFrame, tz: str, bucket: str = "hour") -> DataFrame:
@@ -157,102 +151,16 @@ def orphans(transactions: DataFrame, customers: DataFrame, clean: DataFrame) ->
 
 # ---------------------------------------------------------------- incremental application
 
-class CustomerChangeFlow:
-    """Landed change files -> customers bronze -> clean -> bucketed current-state table.
+class CustomerChangeFlow(ChangeFlow):
+    """Landed customer changes -> customers bronze -> clean -> current customers."""
 
-    The state table holds one row per customer id ever seen, with its winning change's
-    ordering fields and a deletion flag (tombstone).  It is partitioned into ``buckets``
-    by a hash of the id; each micro-batch rewrites only the buckets its keys touch
-    (dynamic partition overwrite), so a batch costs in proportion to what it changes.
-    """
+    def __init__(self, spark: SparkSession, prefix: str, landing_path: str, **kwargs):
+        super().__init__(spark, prefix, landing_path, CUSTOMER_FEED, **kwargs)
 
-    STATE_SCHEMA = (
-        "id string, _seq timestamp, arrived_at timestamp, _del int, lastname string, firstname string, "
-        "email string, address string, _rescued_data string, _bucket int"
-    )
 
-    def __init__(self, spark: SparkSession, prefix: str, landing_path: str,
-                 checkpoints: str | None = None, buckets: int = 64, files_per_batch: int | None = None,
-                 event_log: EventLog | None = None):
-        self.spark = spark
-        self.prefix = prefix.rstrip("/")
-        self.landing_path = landing_path
-        self.checkpoints = (checkpoints or f"{self.prefix}/_checkpoints").rstrip("/")
-        self.buckets = buckets
-        self.files_per_batch = files_per_batch
-        self.bronze = BatchTable(spark, f"{self.prefix}/customers_bronze")
-        # The cleaned changes are a temporary dataset of the flow: kept as scratch for
-        # inspection and replay, never registered as a table.
-        self.clean = BatchTable(spark, f"{self.prefix}/_scratch/customers_clean")
-        self.state_path = f"{self.prefix}/customers_silver"
-        self.log = event_log or EventLog(spark, f"{self.prefix}/system/events")
-        self.batch_metrics: list[dict] = []
-
-    def ingest(self) -> None:
-        """Append landed change rows to customers bronze, keeping the schema between runs."""
-        stream = read_landing_stream(self.spark, self.landing_path, CHANGE_LANDING_SCHEMA,
-                                     self.files_per_batch)
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.bronze.write(customers_bronze(batch), batch_id)
-
-        run_once(stream, process, f"{self.checkpoints}/customers_bronze")
-
-    def apply(self, merge: bool = True) -> None:
-        """Stream bronze through the clean rules (counted per micro-batch) and, unless
-        ``merge`` is False, merge each batch into the state."""
-        def process(batch: DataFrame, batch_id: int) -> None:
-            clean, rc = clean_changes(batch)
-            clean = clean.persist()
-            try:
-                self.clean.write(clean, batch_id)
-                res = rc.results()
-                self.batch_metrics.append({"batch_id": batch_id, **res})
-                self.log.progress("customers_clean", "COMPLETED", output_rows=res["output_records"], quality=res)
-                if merge:
-                    self._merge(clean, batch_id)
-            finally:
-                clean.unpersist()
-
-        name = "customers_silver" if merge else "customers_clean"
-        run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/{name}")
-        self.log.flush()
-
-    def _keyed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int"))
-
-    def _merge(self, clean: DataFrame, batch_id: int) -> None:
-        payload = ["_seq", "arrived_at", "_del", "lastname", "firstname", "email", "address", "_rescued_data"]
-        rows = sequenced(clean).withColumn("_del", _is_delete())
-        incoming = self._keyed(latest_per_key(rows, ["id"], customer_change_order(), payload)).persist()
-        try:
-            touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
-            if not touched:
-                return
-            merged = incoming
-            if path_exists(self.spark, self.state_path):
-                current = (self.spark.read.schema(self.STATE_SCHEMA).parquet(self.state_path)
-                           .where(F.col("_bucket").isin(touched)))
-                merged = current.unionByName(incoming)
-            order = [F.col("_seq"), F.col("arrived_at"), F.col("_del"), F.col("lastname"), F.col("firstname"),
-                     F.col("email"), F.col("address"), F.col("_rescued_data")]
-            merged = self._keyed(latest_per_key(merged, ["id"], order, payload))
-            stage = f"{self.prefix}/_staging/customers_silver/batch={batch_id}"
-            # One writer per bucket: the state has one row per id, so no bucket is hot, and
-            # each bucket gets one file instead of one per task.  Size ``buckets`` so a
-            # bucket stays near a file's target size.
-            merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(stage)
-            (self.spark.read.schema(self.STATE_SCHEMA).parquet(stage).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.state_path))
-        finally:
-            incoming.unpersist()
-
-    def current(self) -> DataFrame:
-        """Live customers (tombstones filtered out)."""
-        if not path_exists(self.spark, self.state_path):
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS))
-        state = self.spark.read.schema(self.STATE_SCHEMA).parquet(self.state_path)
-        return state.where(F.col("_del") == 0).select(*CUSTOMER_COLUMNS)
+def transaction_flow(spark: SparkSession, prefix: str, landing_path: str, **kwargs) -> ChangeFlow:
+    """Landed transaction changes -> transactions bronze -> current transactions."""
+    return ChangeFlow(spark, prefix, landing_path, TRANSACTION_FEED, **kwargs)
 
 
 # ---------------------------------------------------------------- jobs
@@ -343,7 +251,7 @@ __all__ = [
     "apply_scd1",
     "current_transactions",
     "dense_positions",
-    "uuid",
+    "transaction_flow",
 ]
 
 

@@ -99,3 +99,23 @@ def test_late_changes_matches_brute_force(spark):
         if late:
             expect[key] = (len(late), max(late))
     assert got == expect
+
+
+def test_transaction_flow_matches_batch_application(spark, tmp_path):
+    from lakehold.plans.changes import TRANSACTION_LANDING_SCHEMA, current_transactions, transaction_flow
+
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(30):
+        when = (base + dt.timedelta(hours=(i * 5) % 13)).strftime("%m-%d-%Y %H:%M:%S")
+        op = ["APPEND", "UPDATE", "DELETE", None][i % 4]
+        rows.append((f"t{i % 6}", when, float(i), float(i % 3), op, when, f"c{i % 4}", "f", base + dt.timedelta(days=i % 5)))
+    df = spark.createDataFrame(rows, TRANSACTION_LANDING_SCHEMA)
+    expected = sorted(map(tuple, current_transactions(df).collect()), key=str)
+    landing = str(tmp_path / "landing")
+    flow = transaction_flow(spark, str(tmp_path / "tx"), landing, buckets=4)
+    for chunk in (rows[20:], rows[:7], rows[7:20]):  # late files land last
+        spark.createDataFrame(chunk, TRANSACTION_LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        flow.ingest()
+        flow.apply()
+    assert sorted(map(tuple, flow.current().collect()), key=str) == expected
