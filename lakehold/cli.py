@@ -2,12 +2,12 @@
 
     python -m lakehold.cli refresh --prefix PREFIX --users USERS --spend SPEND \\
         [--checkpoints DIR] [--format log|files]
-    python -m lakehold.cli apply-changes --prefix PREFIX --changes CHANGES [--checkpoints DIR]
+    python -m lakehold.cli apply-changes --prefix PREFIX --changes CHANGES [--feed customers|transactions]
 
 ``refresh`` runs one refresh of users_bronze, users_silver, spend_silver and users_gold
 (each stage reads only what its input gained since the last run) and appends the run to
 the event log under ``PREFIX/system/events``.  ``apply-changes`` loads newly landed
-customer changes and merges them into the current customer table.
+changes of a feed (customers or transactions) and merges them into its current table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from lakehold.plans.changes import CustomerChangeFlow
+from lakehold.plans.changes import CUSTOMER_FEED, TRANSACTION_FEED
+from lakehold.streaming.change_flow import ChangeFlow
 from lakehold.plans.medallion import MedallionPipeline
 
 
@@ -31,7 +32,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--format", default="log", choices=["log", "files"])
     c = sub.add_parser("apply-changes", help="apply landed customer changes")
     c.add_argument("--prefix", required=True)
-    c.add_argument("--changes", required=True, help="customer change landing log")
+    c.add_argument("--changes", required=True, help="change landing log")
+    c.add_argument("--feed", default="customers", choices=["customers", "transactions"])
     c.add_argument("--checkpoints", default=None)
     c.add_argument("--buckets", type=int, default=64)
     args = parser.parse_args(argv)
@@ -43,10 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         rows = p.refresh().count()
         print(f"users_gold rows: {rows}")
     else:
-        flow = CustomerChangeFlow(spark, args.prefix, args.changes, args.checkpoints, buckets=args.buckets)
+        feed = CUSTOMER_FEED if args.feed == "customers" else TRANSACTION_FEED
+        flow = ChangeFlow(spark, args.prefix, args.changes, feed, args.checkpoints, buckets=args.buckets)
         flow.ingest()
         flow.apply()
-        print(f"live customers: {flow.current().count()}")
+        print(f"live {feed.name}: {flow.current().count()}")
 
 
 if __name__ == "__main__":
