@@ -123,8 +123,14 @@ class VersionedTable:
             out = out.unionByName(p)
         return out
 
-    def _state(self, version: int) -> DataFrame:
-        """Rows as of ``version`` with their row ids."""
+    def _state(self, version: int, only_keys: tuple[str, DataFrame] | None = None) -> DataFrame:
+        """Rows as of ``version`` with their row ids.
+
+        ``only_keys`` = (column, keys) restricts the result to rows whose ``column`` is
+        among ``keys``.  A row's key never changes across its versions, so the filter is
+        applied to the change rows *before* resolving row ids: only matching rows are
+        shuffled.
+        """
         committed = self.versions()
         if version not in committed:
             raise VersionNotFound(f"version {version} does not exist")
@@ -132,6 +138,9 @@ class VersionedTable:
         if base is not None and version < base:
             raise VersionNotFound(f"version {version} was expired")
         rows = self._rows(version)
+        if only_keys is not None:
+            col, keys = only_keys
+            rows = rows.join(keys, col, "left_semi")
         latest = latest_per_key(rows, ["_rid"], [F.col("_version")], ["_change", *self.columns])
         return latest.where(F.col("_change") != "delete").select("_rid", *self.columns)
 
@@ -207,10 +216,14 @@ class VersionedTable:
 
         Fails, writing nothing, when two source rows match the same target row.  NULL
         keys never match.  The source side is broadcast only when its counted size is
-        within ``broadcast_limit`` rows; otherwise the join shuffles both sides.
+        within ``broadcast_limit`` rows; otherwise the join shuffles both sides.  Only
+        target rows whose key occurs in the source are resolved, so a merge costs in
+        proportion to the rows it touches plus one filtered scan of the change log.
         """
-        state = self._state(self.current_version()).persist()
+        if key in update_columns:
+            raise ValueError("the merge key cannot be updated")
         src = source.select(*[F.col(c) for c in source.columns]).persist()
+        state = None
         try:
             # One pass over the (small) source: its size and the keys it repeats.
             per_key = src.groupBy(key).count()  # NULL keys form one group
@@ -219,6 +232,9 @@ class VersionedTable:
                 F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("dups"),
             ).first()
             small = int(stats["n"] or 0) <= broadcast_limit
+            src_keys = src.select(key).where(F.col(key).isNotNull()).distinct()
+            state = self._state(self.current_version(),
+                                (key, F.broadcast(src_keys) if small else src_keys)).persist()
             keys = state.select(key).where(F.col(key).isNotNull()).distinct()
             if stats["dups"]:
                 dup = per_key.where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
@@ -233,8 +249,7 @@ class VersionedTable:
                   for c in self.columns],
                 F.lit("update").alias("_change"),
             )
-            src_keys = src.select(key).where(F.col(key).isNotNull()).distinct()
-            hit = keys.join(F.broadcast(src_keys) if small else src_keys, key, "left_semi")
+            hit = keys
             inserts_src = src.where(F.col(key).isNull()).unionByName(
                 src.where(F.col(key).isNotNull()).join(F.broadcast(hit) if small else hit, key, "left_anti"))
             tag = uuid.uuid4().hex[:12]
@@ -245,7 +260,8 @@ class VersionedTable:
             return self._write_version(updates.unionByName(inserts), "MERGE")
         finally:
             src.unpersist()
-            state.unpersist()
+            if state is not None:
+                state.unpersist()
 
     def expire(self, retain_versions: int = 1, allow_zero_retention: bool = False) -> None:
         """Discard versions older than the newest ``retain_versions``.
