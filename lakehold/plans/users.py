@@ -305,3 +305,23 @@ FROM (SELECT id, gender, age, annual_income, spending_core, count(*) AS n FROM s
       WHERE id IS NOT NULL GROUP BY ALL)
 GROUP BY id HAVING count(*) >= 2
 """
+
+# Bronze user fields (all but the rescued text itself) and whether the line was rescued.
+BRONZE_FIELDS = _BRONZE_LINES + """,
+typed AS (SELECT *, CASE WHEN is_obj THEN json_type(body, '$.id') END AS id_type FROM objs),
+parsed AS (
+  SELECT *,
+    CASE WHEN id_type IN ('UBIGINT', 'BIGINT') THEN json_extract(body, '$.id')::BIGINT
+         WHEN id_type = 'DOUBLE' AND json_extract(body, '$.id')::DOUBLE = floor(json_extract(body, '$.id')::DOUBLE)
+         THEN json_extract(body, '$.id')::DOUBLE::BIGINT END AS id_value,
+    CASE WHEN is_obj THEN len(list_filter(json_keys(body), lambda k: k NOT IN (
+      'id', 'email', 'firstname', 'lastname', 'address', 'city', 'postcode', 'creation_date',
+      'last_activity_date', 'last_ip', 'loyalty_tier'))) END AS n_unknown
+  FROM typed)
+SELECT id_value AS id, """ + ", ".join(
+    f"CASE WHEN is_obj THEN json_extract_string(body, '$.{c}') END AS {c}"
+    for c in ["email", "firstname", "lastname", "address", "city", "postcode", "creation_date",
+              "last_activity_date", "last_ip", "loyalty_tier"]) + """,
+  NOT (is_obj AND n_unknown = 0 AND (id_type IS NULL OR id_type = 'NULL' OR id_value IS NOT NULL)) AS rescued
+FROM parsed
+"""
