@@ -325,3 +325,27 @@ SELECT id_value AS id, """ + ", ".join(
   NOT (is_obj AND n_unknown = 0 AND (id_type IS NULL OR id_type = 'NULL' OR id_value IS NOT NULL)) AS rescued
 FROM parsed
 """
+
+# Typed silver users: int id (NULL outside the int range), SHA-1 email, parsed dates.
+SILVER_USERS_TYPED = """
+SELECT TRY_CAST(id AS INTEGER) AS id, sha1(email) AS email, firstname, lastname, address, city, postcode,
+       try_strptime(creation_date, '%m-%d-%Y %H:%M:%S') AS creation_date,
+       try_strptime(last_activity_date, '%m-%d-%Y %H:%M:%S') AS last_activity_date, last_ip
+FROM (""" + BRONZE_FIELDS + """) AS bronze
+"""
+
+
+def _title_sql(col: str) -> str:
+    """Lower-case, then upper-case the first character of every space-separated word."""
+    return (f"array_to_string(list_transform(string_split(lower({col}), ' '), "
+            f"lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')")
+
+
+# Title-cased silver users: names title-cased, SHA-1 email, parsed dates, loyalty tier kept.
+SILVER_USERS_TITLECASE = """
+SELECT id, sha1(email) AS email, """ + _title_sql("firstname") + " AS firstname, " + _title_sql("lastname") + """ AS lastname,
+       address, city, postcode,
+       try_strptime(creation_date, '%m-%d-%Y %H:%M:%S') AS creation_date,
+       try_strptime(last_activity_date, '%m-%d-%Y %H:%M:%S') AS last_activity_date, last_ip, loyalty_tier
+FROM (""" + BRONZE_FIELDS + """) AS bronze
+"""

@@ -12,6 +12,8 @@ CASES = [
     (users.rescue_summary, users.RESCUE_REASON_COUNTS),
     (users.file_inventory, users.LANDED_FILE_INVENTORY),
     (users.spend_conflicts, users.CONFLICTING_SPEND_USERS),
+    (users.users_silver_typed, users.SILVER_USERS_TYPED),
+    (users.users_silver_titlecase, users.SILVER_USERS_TITLECASE),
     (changes.cdc_apply_scd1, changes.CURRENT_CUSTOMERS),
     (changes.cdc_incremental_apply, changes.CURRENT_CUSTOMERS),
     (changes.cdc_daily_operations, changes.DAILY_CUSTOMER_OPERATIONS),
@@ -34,3 +36,4 @@ def test_matches_reference_sql(spark, duck, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"odd-{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
