@@ -17,7 +17,7 @@ from lakehold.operators.layout import (
     zorder,
 )
 from lakehold.plans import changes as C
-from lakehold.plans.users import gold_inner
+from lakehold.plans.users import GOLD_USERS_INNER, gold_inner
 from lakehold.runtime import new_workspace, remember_created, session_time_zone
 
 
@@ -62,3 +62,7 @@ def partition_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     write_partitioned(g, f"{ws}/users_gold", "creation_year", spark.sparkContext.defaultParallelism)
     back = spark.read.parquet(f"{ws}/users_gold")
     return back.select(*g.columns).withColumn("creation_year", F.col("creation_year").cast("int"))
+
+
+# Reference SQL (DuckDB): layout jobs keep the gold rows; partitioning adds the UTC year.
+GOLD_USERS_WITH_YEAR = "SELECT *, CAST(year(creation_date) AS INTEGER) AS creation_year FROM (" + GOLD_USERS_INNER + ")"

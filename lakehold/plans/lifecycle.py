@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
-from lakehold.operators.versioned import VersionedTable
+from lakehold.operators.versioned import DuplicateMatchError, VersionedTable
 from lakehold.plans import medallion as M
-from lakehold.plans.users import gold_inner
+from lakehold.plans.users import GOLD_USERS_INNER, gold_inner
 from lakehold.runtime import new_workspace, table_path
 
 
@@ -104,7 +104,20 @@ def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_as_of(spark: SparkSession, source_dir: str, version: int = 2) -> DataFrame:
-    return UsersLifecycle(spark, source_dir).run().read(version)
+    """The versioned gold users as of ``version``, whatever versions came later.
+
+    A later merge batch that is refused (one of its ids repeats) makes no version and
+    does not hide the earlier ones.
+    """
+    lc = UsersLifecycle(spark, source_dir)
+    lc.load()
+    lc.delete_old()
+    lc.restore_load()
+    try:
+        lc.merge_updates()
+    except DuplicateMatchError:
+        pass
+    return lc.table.read(version)
 
 
 def table_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,3 +128,37 @@ def expire_history(spark: SparkSession, source_dir: str) -> DataFrame:
     table = UsersLifecycle(spark, source_dir).run()
     table.expire(retain_versions=1, allow_zero_retention=True)
     return table.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+
+
+# Gold users after deleting those created before 2015 (a NULL date keeps the row).
+GOLD_USERS_AFTER_DELETE = "SELECT * FROM (" + GOLD_USERS_INNER + """) AS g
+WHERE NOT coalesce(creation_date < TIMESTAMP '2015-01-01 00:00:00', false)
+"""
+
+# Gold users after merging the update batches in order: a matched row takes the address of
+# the last batch holding its id; an unmatched id is inserted from its first batch, then
+# takes later batches' addresses too.
+GOLD_USERS_MERGED = """
+WITH g AS (""" + GOLD_USERS_INNER + """),
+last_address AS (
+  SELECT id, address FROM (
+    SELECT id, address, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC) AS rn FROM user_updates)
+  WHERE rn = 1),
+first_row AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id) AS rn FROM user_updates)
+  WHERE rn = 1 AND id NOT IN (SELECT id FROM g WHERE id IS NOT NULL))
+SELECT g.id, g.email, g.firstname, g.lastname,
+       CASE WHEN l.id IS NOT NULL THEN l.address ELSE g.address END AS address,
+       g.city, g.postcode, g.creation_date, g.last_activity_date, g.last_ip, g.loyalty_tier,
+       g.gender, g.age, g.annual_income, g.spending_core
+FROM g LEFT JOIN last_address l ON g.id = l.id
+UNION ALL
+SELECT f.id, f.email, f.firstname, f.lastname, l.address, f.city, f.postcode, f.creation_date,
+       f.last_activity_date, f.last_ip, NULL AS loyalty_tier, f.gender, f.age, f.annual_income, f.spending_core
+FROM first_row f JOIN last_address l ON f.id = l.id
+"""

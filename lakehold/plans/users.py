@@ -243,7 +243,7 @@ WITH landed AS (
   SELECT file_name, line_no, body, arrived_at, min(arrived_at) OVER (PARTITION BY file_name) AS first_at
   FROM user_landing),
 lines AS (
-  SELECT file_name, line_no, any_value(body) AS body FROM landed WHERE arrived_at = first_at
+  SELECT file_name, line_no, max(body) AS body FROM landed WHERE arrived_at = first_at
   GROUP BY file_name, line_no),
 objs AS (
   SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS is_obj FROM lines)
@@ -289,9 +289,12 @@ _SPEND_SILVER = """
 WITH landed AS (
   SELECT *, min(arrived_at) OVER (PARTITION BY file_name) AS first_at FROM spend_landing),
 rows AS (
-  SELECT file_name, line_no, any_value(id) AS id, any_value(gender) AS gender, any_value(age) AS age,
-         any_value(annual_income) AS annual_income, any_value(spending_core) AS spending_core
-  FROM landed WHERE arrived_at = first_at GROUP BY file_name, line_no),
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY id DESC NULLS LAST,
+             gender DESC NULLS LAST, age DESC NULLS LAST, annual_income DESC NULLS LAST,
+             spending_core DESC NULLS LAST) AS rn
+    FROM landed WHERE arrived_at = first_at)
+  WHERE rn = 1),
 silver AS (
   SELECT """ + ", ".join(
     f"CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.0*)?$') "
@@ -349,3 +352,16 @@ SELECT id, sha1(email) AS email, """ + _title_sql("firstname") + " AS firstname,
        try_strptime(last_activity_date, '%m-%d-%Y %H:%M:%S') AS last_activity_date, last_ip, loyalty_tier
 FROM (""" + BRONZE_FIELDS + """) AS bronze
 """
+
+# Gold users: title-cased silver users joined to spend silver on equal ids.
+GOLD_USERS_INNER = """
+SELECT u.*, s.gender, s.age, s.annual_income, s.spending_core
+FROM (""" + SILVER_USERS_TITLECASE + """) AS u
+JOIN (""" + _SPEND_SILVER + """ SELECT * FROM silver) AS s ON u.id = s.id
+"""
+
+# Gold users whose postcode, read as a plain decimal number, exceeds 50000.
+GOLD_USERS_POSTCODE_OVER_50000 = "SELECT * FROM (" + GOLD_USERS_INNER + """) AS g
+WHERE regexp_matches(trim(postcode), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+  AND TRY_CAST(trim(postcode) AS DECIMAL(38,9)) > 50000
+"""

@@ -21,13 +21,18 @@ def first_landing(lines: DataFrame, file_col: str = "file_name", time_col: str =
     per file), joined back as a semi-join: AQE broadcasts it when its measured size
     allows, and otherwise splits skewed partitions, so even a file holding a large share
     of all lines is never sent whole to one task.  De-duplication is keyed by
-    (file, line), which spreads a large file's lines evenly.
+    (file, line), which spreads a large file's lines evenly; if one line is listed twice
+    with different content, the greatest content wins (NULL lowest), so reruns agree.
     """
     firsts = lines.groupBy(file_col).agg(F.min(time_col).alias(time_col))
     kept = lines.join(firsts, [file_col, time_col], "left_semi")
-    if line_col is not None:
-        kept = kept.dropDuplicates([file_col, line_col])
-    return kept
+    if line_col is None:
+        return kept
+    others = [c for c in kept.columns if c not in (file_col, line_col, time_col)]
+    best = kept.groupBy(file_col, line_col).agg(
+        F.max(F.struct(F.col(time_col), *[F.col(c) for c in others])).alias("_w"))
+    return best.select(file_col, line_col, *[F.col(f"_w.{c}").alias(c) for c in [time_col, *others]]).select(
+        *kept.columns)
 
 
 def new_files_only(batch: DataFrame, registry: DataFrame | None, file_col: str = "file_name") -> DataFrame:

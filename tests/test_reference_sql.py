@@ -2,7 +2,8 @@
 
 import pytest
 
-from lakehold.plans import catalog_jobs, changes, forecasting, quality_reports, users
+from lakehold.plans import catalog_jobs, changes, forecasting, layout_jobs, lifecycle, quality_reports, users
+from lakehold.operators.versioned import DuplicateMatchError
 from tests.conftest import assert_same
 
 CASES = [
@@ -14,6 +15,16 @@ CASES = [
     (users.spend_conflicts, users.CONFLICTING_SPEND_USERS),
     (users.users_silver_typed, users.SILVER_USERS_TYPED),
     (users.users_silver_titlecase, users.SILVER_USERS_TITLECASE),
+    (users.users_gold_inner, users.GOLD_USERS_INNER),
+    (users.filter_compare, users.GOLD_USERS_POSTCODE_OVER_50000),
+    (lifecycle.delete_where, lifecycle.GOLD_USERS_AFTER_DELETE),
+    (lifecycle.read_as_of, lifecycle.GOLD_USERS_AFTER_DELETE),
+    (lifecycle.restore_version, users.GOLD_USERS_INNER),
+    (lifecycle.merge_upsert, lifecycle.GOLD_USERS_MERGED),
+    (lifecycle.users_versioned_lifecycle, lifecycle.GOLD_USERS_MERGED),
+    (lifecycle.expire_history, lifecycle.GOLD_USERS_MERGED),
+    (layout_jobs.zorder_layout, users.GOLD_USERS_INNER),
+    (layout_jobs.partition_layout, layout_jobs.GOLD_USERS_WITH_YEAR),
     (changes.cdc_apply_scd1, changes.CURRENT_CUSTOMERS),
     (changes.cdc_incremental_apply, changes.CURRENT_CUSTOMERS),
     (changes.cdc_daily_operations, changes.DAILY_CUSTOMER_OPERATIONS),
@@ -33,7 +44,17 @@ def test_matches_reference_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 
+MERGES = {lifecycle.merge_upsert, lifecycle.users_versioned_lifecycle, lifecycle.expire_history}
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"odd-{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
+    repeated = duck_odd.execute(
+        "SELECT count(*) FROM (SELECT batch_id, id FROM user_updates GROUP BY ALL HAVING count(*) > 1)").fetchone()[0]
+    if job in MERGES and repeated:
+        # A batch repeating an id matches one target row twice: the merge must fail.
+        with pytest.raises(DuplicateMatchError):
+            job(spark, odd_dir)
+        return
     assert_same(job(spark, odd_dir), duck_odd, sql)
 
