@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.plans import medallion as M
+from lakehold.plans import users as _users
 from lakehold.plans.users import bronze, gold_inner
 from lakehold.runtime import new_workspace, table_path
 from lakehold.sources.users import USER_TABLE_FIELDS
@@ -125,3 +126,7 @@ def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB): the external table reads exactly the files it was given.
 STORE_SALES_ROWS = "SELECT ds, store, item, y FROM store_sales"
+
+# Reference SQL (DuckDB): the NOT NULL-checked append is all or nothing.
+CHECKED_USER_APPEND = ("SELECT * FROM (" + _users.BRONZE_USER_TABLE + ") WHERE NOT EXISTS "
+                       "(SELECT 1 FROM (" + _users.BRONZE_USERS + ") WHERE id IS NULL)")

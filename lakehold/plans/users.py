@@ -365,3 +365,32 @@ GOLD_USERS_POSTCODE_OVER_50000 = "SELECT * FROM (" + GOLD_USERS_INNER + """) AS
 WHERE regexp_matches(trim(postcode), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
   AND TRY_CAST(trim(postcode) AS DECIMAL(38,9)) > 50000
 """
+
+_KNOWN_FIELDS = ("'id', 'email', 'firstname', 'lastname', 'address', 'city', 'postcode', 'creation_date', "
+                 "'last_activity_date', 'last_ip', 'loyalty_tier'")
+
+# Bronze users in full: the unplaced fields (unknown names, a non-whole id) as a JSON
+# object of their text in line order, or the whole line when it is not a JSON object.
+BRONZE_USERS = """
+WITH f AS (""" + BRONZE_FIELDS.replace(
+    "  NOT (is_obj AND n_unknown = 0", "  body, is_obj, id_type, id_value AS idv,\n  NOT (is_obj AND n_unknown = 0") + """),
+r AS (
+  SELECT *, CASE WHEN NOT is_obj THEN body
+    WHEN rescued THEN '{' || array_to_string(list_transform(
+      list_filter(json_keys(body), lambda k: k NOT IN (""" + _KNOWN_FIELDS + """)
+                  OR (k = 'id' AND id_type IS NOT NULL AND id_type <> 'NULL' AND idv IS NULL)),
+      lambda k: to_json(k) || ':' || coalesce(to_json(json_extract_string(body, '$."' || k || '"')), 'null')),
+      ',') || '}' END AS _rescued_data
+  FROM f)
+SELECT id, email, firstname, lastname, address, city, postcode, creation_date, last_activity_date, last_ip,
+       loyalty_tier, _rescued_data FROM r
+"""
+
+# The ten declared user columns of bronze users, for the typed Parquet and ORC tables.
+BRONZE_USER_TABLE = ("SELECT id, email, firstname, lastname, address, city, postcode, creation_date, "
+                     "last_activity_date, last_ip FROM (" + BRONZE_USERS + ")")
+
+# Bronze users of the files whose earliest landing is on or after 2024-02-01 UTC.
+BRONZE_USERS_SINCE_FEBRUARY = BRONZE_USERS.replace(
+    "FROM landed WHERE arrived_at = first_at",
+    "FROM landed WHERE arrived_at = first_at AND first_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'")

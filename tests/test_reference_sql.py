@@ -13,6 +13,10 @@ CASES = [
     (users.rescue_summary, users.RESCUE_REASON_COUNTS),
     (users.file_inventory, users.LANDED_FILE_INVENTORY),
     (users.spend_conflicts, users.CONFLICTING_SPEND_USERS),
+    (users.users_bronze_ingest, users.BRONZE_USERS),
+    (catalog_jobs.typed_user_tables, users.BRONZE_USER_TABLE),
+    (catalog_jobs.table_checked_append, catalog_jobs.CHECKED_USER_APPEND),
+    (users.ingest_backfill, users.BRONZE_USERS_SINCE_FEBRUARY),
     (users.users_silver_typed, users.SILVER_USERS_TYPED),
     (users.users_silver_titlecase, users.SILVER_USERS_TITLECASE),
     (users.users_gold_inner, users.GOLD_USERS_INNER),
