@@ -333,3 +333,21 @@ c AS (SELECT id, row_number() OVER (ORDER BY id) AS pos
       FROM (SELECT DISTINCT id FROM customer_changes WHERE id IS NOT NULL))
 SELECT t.pos::BIGINT AS pos, t.id AS transaction_id, c.id AS customer_id FROM t JOIN c USING (pos)
 """
+
+# Customers bronze: every landed change row, values unchanged, file name dropped.
+CUSTOMERS_BRONZE = ("SELECT id, firstname, lastname, email, address, operation, operation_date, "
+                    "_rescued_data, arrived_at FROM customer_changes")
+
+# Clean changes: those with an id and an operation.
+CLEAN_CHANGES = CUSTOMERS_BRONZE + " WHERE id IS NOT NULL AND operation IS NOT NULL"
+
+# Per id, changes that landed after a newer change, and the largest lateness in seconds.
+LATE_CHANGES = (_CLEAN_SEQUENCED + """,
+late AS (
+  SELECT a.id, a.arrived_at, min(b.arrived_at) AS newer_first
+  FROM seq a JOIN seq b ON a.id = b.id AND b.s > a.s
+  GROUP BY a.id, a.s, a.arrived_at, a.rowid_)
+SELECT id, count(*)::BIGINT AS late_changes,
+       max((epoch_us(arrived_at) - epoch_us(newer_first)) // 1000000)::BIGINT AS max_lateness_seconds
+FROM late WHERE newer_first < arrived_at GROUP BY id
+""").replace("FROM clean WHERE\n", "FROM (SELECT *, row_number() OVER () AS rowid_ FROM clean) WHERE\n")

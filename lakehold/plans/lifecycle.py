@@ -162,3 +162,34 @@ SELECT f.id, f.email, f.firstname, f.lastname, l.address, f.city, f.postcode, f.
        f.last_activity_date, f.last_ip, NULL AS loyalty_tier, f.gender, f.age, f.annual_income, f.spending_core
 FROM first_row f JOIN last_address l ON f.id = l.id
 """
+
+# Versions of the gold users lifecycle with the rows each inserted, updated and deleted.
+VERSION_HISTORY = """
+WITH g AS (""" + GOLD_USERS_INNER + """),
+loaded AS (SELECT count(*) AS n FROM g),
+deleted AS (SELECT count(*) AS n FROM g WHERE creation_date < TIMESTAMP '2015-01-01 00:00:00'),
+batches AS (SELECT DISTINCT batch_id FROM user_updates),
+first_batch AS (SELECT id, min(batch_id) AS b FROM user_updates GROUP BY id),
+target_ids AS (
+  SELECT b.batch_id, g.id FROM batches b JOIN g ON true
+  UNION ALL
+  SELECT b.batch_id, f.id FROM batches b JOIN first_batch f ON f.b < b.batch_id
+  WHERE f.id NOT IN (SELECT id FROM g WHERE id IS NOT NULL)),
+merges AS (
+  SELECT u.batch_id,
+         count(*) FILTER (WHERE t.n IS NULL) AS ins,
+         coalesce(sum(t.n), 0) AS upd
+  FROM user_updates u
+  LEFT JOIN (SELECT batch_id, id, count(*) AS n FROM target_ids GROUP BY ALL) t
+    ON t.batch_id = u.batch_id AND t.id = u.id
+  GROUP BY u.batch_id),
+steps AS (
+  SELECT 0 AS step, 'CREATE' AS operation, 0 AS ins, 0 AS upd, 0 AS del
+  UNION ALL SELECT 1, 'WRITE', (SELECT n FROM loaded), 0, 0
+  UNION ALL SELECT 2, 'DELETE', 0, 0, (SELECT n FROM deleted)
+  UNION ALL SELECT 3, 'RESTORE', (SELECT n FROM deleted), 0, 0
+  UNION ALL SELECT 3 + batch_id, 'MERGE', ins, upd, 0 FROM merges)
+SELECT (row_number() OVER (ORDER BY step) - 1)::INTEGER AS version, operation,
+       ins::BIGINT AS rows_inserted, upd::BIGINT AS rows_updated, del::BIGINT AS rows_deleted
+FROM steps WHERE step = 0 OR ins + upd + del > 0
+"""

@@ -155,3 +155,46 @@ SELECT flow_name, count(DISTINCT update_id)::BIGINT AS runs,
        sum(dropped) FILTER (WHERE status = 'COMPLETED')::BIGINT AS dropped_records
 FROM p GROUP BY flow_name
 """
+
+_PROGRESS = """
+WITH p AS (
+  SELECT id, timestamp, json_extract_string(details, '$.flow_progress.status') AS status,
+         json_extract(details, '$.flow_progress.data_quality.dropped_records')::BIGINT AS dropped_records,
+         json_extract(details, '$.flow_progress.metrics.num_output_rows')::BIGINT AS output_records,
+         from_json(json_extract(details, '$.flow_progress.data_quality.expectations'),
+                   '[{"name":"VARCHAR","dataset":"VARCHAR","passed_records":"BIGINT","failed_records":"BIGINT"}]') AS ex
+  FROM flow_events)
+"""
+
+# One row per rule result of each completed flow progress event.
+EXPECTATION_ROWS = _PROGRESS + """
+SELECT id, x.dataset AS dataset, x.name AS name, x.passed_records AS passed_records,
+       x.failed_records AS failed_records, status AS status_update, dropped_records, output_records, timestamp
+FROM (SELECT *, unnest(ex) AS x FROM p WHERE status = 'COMPLETED' AND ex IS NOT NULL)
+"""
+
+# Rule results per UTC day, dataset and rule, with the failure rate.
+EXPECTATIONS_BY_DAY = """
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, dataset, name,
+       sum(passed_records)::BIGINT AS passed_records, sum(failed_records)::BIGINT AS failed_records,
+       CASE WHEN sum(passed_records) + sum(failed_records) <> 0
+            THEN sum(failed_records) / (sum(passed_records) + sum(failed_records)) END AS failure_rate
+FROM (""" + EXPECTATION_ROWS + """) GROUP BY 1, 2, 3
+"""
+
+# Dataset definitions: output, inputs and flow type.
+DATASET_LINEAGE = """
+SELECT id, timestamp, json_extract_string(details, '$.flow_definition.output_dataset') AS output_dataset,
+       from_json(json_extract(details, '$.flow_definition.input_datasets'), '["VARCHAR"]') AS input_datasets,
+       json_extract_string(details, '$.flow_definition.flow_type') AS flow_type
+FROM flow_events WHERE json_type(details, '$.flow_definition') = 'OBJECT'
+"""
+
+# The most recent progress event per flow (ties: the greater id).
+LATEST_FLOW_STATUS = """
+SELECT flow_name, id, timestamp, status FROM (
+  SELECT origin.flow_name AS flow_name, id, timestamp,
+         json_extract_string(details, '$.flow_progress.status') AS status,
+         row_number() OVER (PARTITION BY origin.flow_name ORDER BY timestamp DESC, id DESC) AS rn
+  FROM flow_events WHERE event_type = 'flow_progress') WHERE rn = 1
+"""

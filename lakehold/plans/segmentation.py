@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakehold.operators.kmeans import fit_many, histogram
 from lakehold.operators.segments import FEATURES, SegmentModel, feature_bounds, order_centroids
 from lakehold.plans import medallion as M
+from lakehold.plans.users import GOLD_USERS_CHECKED as _GOLD_CHECKED
 from lakehold.plans.users import gold_checked
 from lakehold.runtime import new_workspace
 from lakehold.streaming.tables import BatchTable, run_once
@@ -259,3 +260,22 @@ def segment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
     run_once(p.gold.read_stream(), process, f"{p.checkpoints}/users_gold_segmented")
     return out.read()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+
+
+# Features of the checked gold users scaled to 0..10 over their own range (flat: 5).
+SCALED_FEATURES = "SELECT id, " + ", ".join(
+    f"CASE WHEN max({f}) OVER () = min({f}) OVER () THEN 5.0 "
+    f"ELSE 10.0 * ({f} - min({f}) OVER ()) / (max({f}) OVER () - min({f}) OVER ()) END AS {f}"
+    for f in FEATURES) + " FROM (" + _GOLD_CHECKED + ")"
+
+# Least-squares line and correlation per feature pair over the raw features.
+FEATURE_FITS = " UNION ALL ".join(
+    f"SELECT '{x}' AS x_feature, '{y}' AS y_feature, "
+    f"CASE WHEN var_pop({x}) > 0 THEN regr_slope({y}, {x}) END AS slope, "
+    f"CASE WHEN var_pop({x}) > 0 THEN regr_intercept({y}, {x}) END AS intercept, "
+    f"CASE WHEN var_pop({x}) > 0 AND var_pop({y}) > 0 THEN corr({x}, {y}) END AS r FROM ({_GOLD_CHECKED})"
+    for x, y in REGRESSION_PAIRS)

@@ -394,3 +394,47 @@ BRONZE_USER_TABLE = ("SELECT id, email, firstname, lastname, address, city, post
 BRONZE_USERS_SINCE_FEBRUARY = BRONZE_USERS.replace(
     "FROM landed WHERE arrived_at = first_at",
     "FROM landed WHERE arrived_at = first_at AND first_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'")
+
+# Spend silver: int-hinted values and the rescued original text as a JSON object.
+SPEND_SILVER_ROWS = _SPEND_SILVER.replace("""silver AS (
+  SELECT """, """silver AS (
+  SELECT rows.id AS id_text, rows.age AS age_text, rows.annual_income AS income_text,
+         rows.spending_core AS score_text, """) + """,
+flagged AS (
+  SELECT *, list_filter([""" + ", ".join(
+    f"CASE WHEN {t} IS NOT NULL AND trim({t}) <> '' AND {c} IS NULL THEN to_json('{c}') || ':' || to_json({t}) END"
+    for c, t in [("id", "id_text"), ("age", "age_text"), ("annual_income", "income_text"),
+                 ("spending_core", "score_text")]) + """], lambda x: x IS NOT NULL) AS parts
+  FROM silver)
+SELECT id, gender, age, annual_income, spending_core,
+       CASE WHEN len(parts) > 0 THEN '{' || array_to_string(parts, ',') || '}' END AS _rescued_data
+FROM flagged
+"""
+
+# Checked gold users: typed silver users LEFT JOIN spend, rows lacking a feature dropped.
+GOLD_USERS_CHECKED = """
+SELECT u.*, s.gender, s.age, s.annual_income, s.spending_core, s._rescued_data
+FROM (""" + SILVER_USERS_TYPED + """) AS u LEFT JOIN (""" + SPEND_SILVER_ROWS + """) AS s ON u.id = s.id
+WHERE s.age IS NOT NULL AND s.annual_income IS NOT NULL AND s.spending_core IS NOT NULL
+"""
+
+# Field types inferred from the first ten landed files (by name), Spark JSON-style.
+SAMPLE_FIELD_TYPES = _BRONZE_LINES.replace(
+    "FROM landed WHERE arrived_at = first_at",
+    "FROM landed WHERE arrived_at = first_at AND file_name IN "
+    "(SELECT DISTINCT file_name FROM user_landing ORDER BY file_name LIMIT 10)") + """,
+kv AS (SELECT unnest(json_keys(CASE WHEN is_obj THEN body END)) AS k, body FROM objs),
+kinds AS (
+  SELECT k, CASE json_type(body, '$."' || k || '"')
+      WHEN 'NULL' THEN 'null' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+      WHEN 'DOUBLE' THEN 'fractional' WHEN 'VARCHAR' THEN 'string' ELSE 'other' END AS kind
+  FROM kv)
+SELECT k AS field_name,
+  CASE WHEN count(*) FILTER (WHERE kind IN ('string', 'other')) = 0
+            AND count(*) FILTER (WHERE kind = 'fractional') = 0
+            AND count(*) FILTER (WHERE kind = 'integer') > 0 THEN 'bigint'
+       WHEN count(*) FILTER (WHERE kind IN ('string', 'other')) = 0
+            AND count(*) FILTER (WHERE kind = 'fractional') > 0 THEN 'double'
+       ELSE 'string' END AS data_type
+FROM kinds GROUP BY k
+"""

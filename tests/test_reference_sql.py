@@ -2,7 +2,16 @@
 
 import pytest
 
-from lakehold.plans import catalog_jobs, changes, forecasting, layout_jobs, lifecycle, quality_reports, users
+from lakehold.plans import (
+    catalog_jobs,
+    changes,
+    forecasting,
+    layout_jobs,
+    lifecycle,
+    quality_reports,
+    segmentation,
+    users,
+)
 from lakehold.operators.versioned import DuplicateMatchError
 from tests.conftest import assert_same
 
@@ -17,6 +26,21 @@ CASES = [
     (catalog_jobs.typed_user_tables, users.BRONZE_USER_TABLE),
     (catalog_jobs.table_checked_append, catalog_jobs.CHECKED_USER_APPEND),
     (users.ingest_backfill, users.BRONZE_USERS_SINCE_FEBRUARY),
+    (users.spend_silver_ingest, users.SPEND_SILVER_ROWS),
+    (users.users_gold_checked, users.GOLD_USERS_CHECKED),
+    (users.medallion_refresh, users.GOLD_USERS_CHECKED),
+    (users.infer_schema_sample, users.SAMPLE_FIELD_TYPES),
+    (segmentation.minmax_scale, segmentation.SCALED_FEATURES),
+    (segmentation.feature_regression, segmentation.FEATURE_FITS),
+    (changes.customer_changes_bronze, changes.CUSTOMERS_BRONZE),
+    (changes.cdc_clean, changes.CLEAN_CHANGES),
+    (layout_jobs.compact_files, changes.CUSTOMERS_BRONZE),
+    (changes.cdc_late_changes, changes.LATE_CHANGES),
+    (quality_reports.expectation_report, quality_reports.EXPECTATION_ROWS),
+    (quality_reports.expectation_daily, quality_reports.EXPECTATIONS_BY_DAY),
+    (quality_reports.lineage_report, quality_reports.DATASET_LINEAGE),
+    (quality_reports.latest_flow_status, quality_reports.LATEST_FLOW_STATUS),
+    (lifecycle.table_history, lifecycle.VERSION_HISTORY),
     (users.users_silver_typed, users.SILVER_USERS_TYPED),
     (users.users_silver_titlecase, users.SILVER_USERS_TITLECASE),
     (users.users_gold_inner, users.GOLD_USERS_INNER),
@@ -48,7 +72,8 @@ def test_matches_reference_sql(spark, duck, sf01, job, sql):
     assert_same(job(spark, sf01), duck, sql)
 
 
-MERGES = {lifecycle.merge_upsert, lifecycle.users_versioned_lifecycle, lifecycle.expire_history}
+MERGES = {lifecycle.merge_upsert, lifecycle.users_versioned_lifecycle, lifecycle.expire_history,
+          lifecycle.table_history}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"odd-{j.__module__.split('.')[-1]}.{j.__name__}" for j, _ in CASES])
