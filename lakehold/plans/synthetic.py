@@ -89,9 +89,6 @@ def generate_transactions(spark: SparkSession, source_dir: str, n: int = 10000,
     return spark.read.schema(TRANSACTION_SCHEMA).json(path)
 
 
-__all__ = ["generate_transactions", "transactions", "uniform", "uuid_text", "dt"]
-
-
 CHANGE_SCHEMA = ("id string, firstname string, lastname string, email string, address string, "
                  "operation string, operation_date string")
 
@@ -139,3 +136,7 @@ def generate_customer_changes(spark: SparkSession, source_dir: str, n: int = 100
     path = f"{new_workspace(spark, 'changes-generated')}/customers"
     customer_changes(feed, n, seed).repartition(files).write.json(path)
     return spark.read.schema(CHANGE_SCHEMA).json(path)
+
+
+__all__ = ["customer_changes", "generate_customer_changes", "generate_transactions", "transactions",
+           "uniform", "uuid_text"]

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.columns import try_cast
 
-from lakehold.functions import hint_int
 from lakehold.plans import medallion as M
 from lakehold.runtime import table_path
 from lakehold.sources.landing import first_landing, landed_files

@@ -143,10 +143,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 __all__ = [
     "checkpoint_root",
     "new_workspace",
@@ -154,6 +150,8 @@ __all__ = [
     "path_exists",
     "is_directory",
     "list_dir",
+    "make_dirs",
+    "ship_package",
     "write_text",
     "read_text",
     "delete_created",
@@ -161,7 +159,6 @@ __all__ = [
     "session_time_zone",
     "table_path",
     "read_source",
-    "local_path",
 ]
 
 

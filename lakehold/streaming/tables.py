@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, _parse_datatype_string
 
-from lakehold.runtime import make_dirs, path_exists, read_text, write_text
+from lakehold.runtime import list_dir, make_dirs, path_exists, read_text, write_text
 
 BATCH_COL = "_batch"
 
@@ -77,7 +77,7 @@ class BatchTable:
             raise ValueError(f"table {self.path} has no schema yet")
         full = StructType(list(self.schema.fields)).add(BATCH_COL, LongType())
         if not path_exists(self.spark, self.path) or not any(
-            n.startswith(f"{BATCH_COL}=") for n in _names(self.spark, self.path)
+            n.startswith(f"{BATCH_COL}=") for n in list_dir(self.spark, self.path)
         ):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(full).parquet(self.path)
@@ -95,12 +95,6 @@ class BatchTable:
         return reader.parquet(self.path).drop(BATCH_COL)
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
-    from lakehold.runtime import list_dir
-
-    return list_dir(spark, path)
-
-
 class RunMode:
     """How stage streams run: once over what is available (default) or continuously."""
 
