@@ -18,14 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from lakehold.functions.columns import try_cast
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from lakehold.functions import parse_mdy_utc, pseudonymize, title_case
+from lakehold.functions import parse_mdy_utc, pseudonymize, title_case, try_cast
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.quality import CORRECT_SCHEMA, GOLD_RULES, VALID_ID, RuleCheck
-from lakehold.runtime import new_workspace, table_path
+from lakehold.runtime import new_workspace, path_exists, table_path
 from lakehold.sources.landing import (
     discover_files_stream,
     first_landing,
@@ -37,7 +35,14 @@ from lakehold.sources.landing import (
 from lakehold.sources.spend import SILVER_SCHEMA as SPEND_SCHEMA
 from lakehold.sources.spend import SPEND_COLUMNS
 from lakehold.sources.spend import type_spend
-from lakehold.sources.users import BRONZE_SCHEMA, USER_FIELDS, USER_TABLE_FIELDS, parse_user_lines
+from lakehold.sources.users import (
+    BRONZE_SCHEMA,
+    USER_FIELDS,
+    USER_TABLE_FIELDS,
+    field_kinds,
+    infer_field_types,
+    parse_user_lines,
+)
 from lakehold.streaming.tables import BatchTable, RunMode, run_once, start_continuous
 
 USER_LANDING_SCHEMA = "file_name string, line_no int, arrived_at timestamp, body string"
@@ -224,8 +229,33 @@ class MedallionPipeline:
         return first
 
     # -- stages
+    def infer_bronze_schema(self, n_files: int = 10) -> StructType | None:
+        """Fix the bronze schema before the first load: the known user fields found in the
+        first ``n_files`` landed files (by name), typed as bronze declares them.
+
+        Inference is a distributed aggregation over the sample's lines; only one row per
+        field name comes back.  Later runs add fields that appear afterwards.
+        """
+        if self.landing_format == "files":
+            lines = (self.spark.read.option("recursiveFileLookup", "true").text(self.user_landing_path)
+                     .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")))
+        else:
+            lines = self.spark.read.schema(USER_LANDING_SCHEMA).parquet(self.user_landing_path)
+        files = lines.select("file_name").distinct().orderBy("file_name").limit(n_files)
+        sample = lines.join(F.broadcast(files), "file_name", "left_semi")  # at most n_files names
+        found = {r.field_name for r in infer_field_types(field_kinds(sample)).collect()}
+        full = _parse_datatype_string(BRONZE_SCHEMA)
+        fields = [full[f] for f in USER_FIELDS if f in found]
+        if not fields:
+            return None
+        schema = StructType(fields + [full["_rescued_data"]])
+        self.bronze.save_schema(schema)
+        return schema
+
     def ingest_users(self) -> None:
         """Landed user JSON lines -> users_bronze, with rule correct_schema (kept rows)."""
+        if self.bronze.schema is None and path_exists(self.spark, self.user_landing_path):
+            self.infer_bronze_schema()
         stream = self._user_stream()
 
         def process(batch: DataFrame, batch_id: int) -> None:
@@ -282,6 +312,9 @@ class MedallionPipeline:
 
     def refine_users_typed(self) -> None:
         """users_bronze (as a stream) -> users_silver, typed, with rule valid_id (kept rows)."""
+        if self.bronze.schema is None:
+            return  # nothing has landed yet
+
         def process(batch: DataFrame, batch_id: int) -> None:
             if self.silver.has_batch(batch_id):
                 return
@@ -296,6 +329,9 @@ class MedallionPipeline:
 
     def refine_users_titlecase(self) -> None:
         """users_bronze (as a stream) -> title-cased silver users."""
+        if self.bronze.schema is None:
+            return  # nothing has landed yet
+
         def process(batch: DataFrame, batch_id: int) -> None:
             if self.silver_titlecase.has_batch(batch_id):
                 return

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.functions.columns import try_cast
-
 from lakehold.plans import medallion as M
 from lakehold.runtime import table_path
 from lakehold.sources.landing import first_landing, landed_files
@@ -437,3 +436,7 @@ SELECT k AS field_name,
        ELSE 'string' END AS data_type
 FROM kinds GROUP BY k
 """
+
+# Postcodes holding at least 1% of bronze rows, with their exact counts.
+HEAVY_HITTER_POSTCODES = ("WITH counts AS (" + BRONZE_POSTCODE_COUNTS + ") SELECT postcode, c FROM counts "
+                          "WHERE c >= 0.01 * (SELECT sum(c) FROM counts)")

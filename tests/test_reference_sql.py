@@ -19,6 +19,7 @@ CASES = [
     (users.count_rows, users.LANDED_ROW_COUNTS),
     (users.count_by_postcode, users.BRONZE_POSTCODE_COUNTS),
     (users.top_postcodes, users.TOP_TEN_POSTCODES),
+    (users.approx_top_postcodes, users.HEAVY_HITTER_POSTCODES),
     (users.rescue_summary, users.RESCUE_REASON_COUNTS),
     (users.file_inventory, users.LANDED_FILE_INVENTORY),
     (users.spend_conflicts, users.CONFLICTING_SPEND_USERS),
