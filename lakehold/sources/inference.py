@@ -1,0 +1,56 @@
+"""Schema inference for landing folders: types inferred from the first files, hints win.
+
+The first ``n`` files (by name) are read in a distributed job: CSV with Spark's header
+and type inference, JSON lines by the field-kind aggregation (a JSON integer is
+``bigint``, any fraction makes ``double``, mixed kinds or all-NULL make ``string``).
+Hinted columns take the hinted type whatever was inferred (a postcode stays text even
+when it looks like a number), and the result is stored with the table so later runs
+keep it and only add columns that appear afterwards.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+
+from lakehold.sources.users import field_kinds, infer_field_types
+
+
+def first_files(spark: SparkSession, folder: str, n: int) -> list[str]:
+    """The first ``n`` data files of a folder tree by path (hidden files skipped)."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+               .select("path").orderBy("path").limit(n))
+    return [r.path for r in listing.collect()]  # at most n paths
+
+
+def infer_folder_schema(spark: SparkSession, folder: str, fmt: str, n_files: int = 10,
+                        hints: dict[str, str] | None = None) -> StructType:
+    files = first_files(spark, folder, n_files)
+    if not files:
+        raise ValueError(f"no files in {folder} to infer a schema from")
+    if fmt == "csv":
+        inferred = spark.read.option("header", "true").option("inferSchema", "true").csv(files).schema
+        fields = list(inferred.fields)
+    elif fmt == "json":
+        lines = spark.read.text(files).select(F.col("value").alias("body"))
+        types = infer_field_types(field_kinds(lines)).collect()
+        # keep the order of first appearance in the sample
+        order = {r.k: i for i, r in enumerate(
+            lines.select(F.posexplode(F.map_keys(F.from_json("body", "map<string,string>"))).alias("p", "k"))
+            .groupBy("k").agg(F.min("p").alias("p")).orderBy("p", "k").collect())}
+        fields = [StructField(r.field_name, _parse_datatype_string(r.data_type))
+                  for r in sorted(types, key=lambda r: (order.get(r.field_name, 1 << 30), r.field_name))]
+    else:
+        raise ValueError(f"unsupported format {fmt}")
+    hinted = {k: _parse_datatype_string(v) for k, v in (hints or {}).items()}
+    out = [StructField(f.name, hinted.get(f.name, f.dataType)) for f in fields]
+    names = {f.name for f in out}
+    out += [StructField(k, t) for k, t in hinted.items() if k not in names]
+    return StructType(out)
+
+
+def evolve(stored: StructType, new: StructType) -> StructType:
+    """The stored schema plus the fields of ``new`` it lacks (existing types are kept)."""
+    names = set(stored.fieldNames())
+    return StructType(list(stored.fields) + [f for f in new.fields if f.name not in names])

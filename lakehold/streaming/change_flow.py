@@ -13,21 +13,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import StructField, StructType, TimestampType, _parse_datatype_string
 
 from lakehold.operators.change_feed import FeedSpec, latest_changes
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.keyed import latest_per_key
 from lakehold.operators.quality import RuleCheck
 from lakehold.runtime import path_exists
-from lakehold.sources.landing import read_landing_stream
+from lakehold.sources.inference import evolve, infer_folder_schema
+from lakehold.sources.landing import discover_files_stream, read_landing_stream
 from lakehold.streaming.tables import BatchTable, run_once
 
 
 class ChangeFlow:
     def __init__(self, spark: SparkSession, prefix: str, landing_path: str, feed: FeedSpec,
                  checkpoints: str | None = None, buckets: int = 64, files_per_batch: int | None = None,
-                 event_log: EventLog | None = None):
+                 event_log: EventLog | None = None, landing_format: str = "log",
+                 hints: dict[str, str] | None = None):
         self.spark = spark
         self.feed = feed
         self.prefix = prefix.rstrip("/")
@@ -42,11 +44,18 @@ class ChangeFlow:
         self.state_path = f"{self.prefix}/{feed.name}_silver"
         self.log = event_log or EventLog(spark, f"{self.prefix}/system/events")
         self.batch_metrics: list[dict] = []
+        # "log": a landing-log table; "json": a folder of landed JSON files whose column
+        # types are inferred from the first files (``hints`` win) and kept between runs.
+        self.landing_format = landing_format
+        self.hints = hints or {}
         types = {f.name: f.dataType.simpleString() for f in _parse_datatype_string(feed.landing_schema).fields}
         self.state_schema = feed.state_schema(types)
 
     def ingest(self) -> None:
         """Append landed change rows to bronze; the schema is kept between runs."""
+        if self.landing_format == "json":
+            self._ingest_json_folder()
+            return
         stream = read_landing_stream(self.spark, self.landing_path, self.feed.landing_schema, self.files_per_batch)
 
         def process(batch: DataFrame, batch_id: int) -> None:
@@ -54,12 +63,46 @@ class ChangeFlow:
 
         run_once(stream, process, f"{self.checkpoints}/{self.feed.name}_bronze")
 
+    def _ingest_json_folder(self) -> None:
+        """Landed JSON files -> bronze with inferred column types.
+
+        The first run infers the schema from the first files and stores it; later runs
+        keep it and add columns that newly landed files bring.  Each micro-batch reads
+        the files the discovery stream found, with the stored schema, and adds the
+        landing time from the file's modification time.
+        """
+        new = infer_folder_schema(self.spark, self.landing_path, "json", hints=self.hints)
+        stored = self.bronze.schema
+        data_cols = StructType([f for f in (stored.fields if stored else []) if f.name != "arrived_at"])
+        schema = evolve(data_cols, new)
+        if stored is None or len(schema.fields) != len(data_cols.fields):
+            self.bronze.save_schema(StructType(list(schema.fields) + [StructField("arrived_at", TimestampType())]))
+        stream = discover_files_stream(self.spark, self.landing_path, self.files_per_batch)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            files = [r.file_name for r in batch.select("file_name").collect()]  # one micro-batch of files
+            if not files:
+                return
+            rows = self.spark.read.schema(schema).json(files)
+            out = rows.select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
+            self.bronze.write(out, batch_id)
+
+        run_once(stream, process, f"{self.checkpoints}/{self.feed.name}_bronze")
+
     def apply(self, merge: bool = True) -> None:
         """Stream bronze through the clean rules and, unless ``merge`` is False, merge
         each micro-batch into the state."""
+        if self.bronze.schema is None:
+            return  # nothing has landed yet
         dataset = f"{self.feed.name}_clean"
 
+        declared = _parse_datatype_string(self.feed.landing_schema)
+
         def process(batch: DataFrame, batch_id: int) -> None:
+            # Feed columns a folder's files never carried read as NULL.
+            missing = [F.lit(None).cast(declared[c].dataType).alias(c)
+                       for c in self.feed.bronze_columns if c not in batch.columns]
+            batch = batch.select("*", *missing) if missing else batch
             rc = RuleCheck(dataset, self.feed.rules)
             clean = rc.apply(batch).persist()
             try:

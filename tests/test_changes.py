@@ -119,3 +119,38 @@ def test_transaction_flow_matches_batch_application(spark, tmp_path):
         flow.ingest()
         flow.apply()
     assert sorted(map(tuple, flow.current().collect()), key=str) == expected
+
+
+def test_json_landing_folder_with_inferred_types(spark, tmp_path):
+    import json
+
+    from lakehold.plans.changes import CustomerChangeFlow
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+
+    def land(name, recs):
+        (folder / name).write_text("\n".join(json.dumps(r) for r in recs) + "\n")
+
+    def rec(i, op, when, **extra):
+        r = {"id": f"k{i}", "firstname": f"F{i}", "lastname": "L", "email": f"k{i}@x", "address": "1 Road",
+             "operation": op, "operation_date": when}
+        r.update(extra)
+        return r
+
+    land("part-0.json", [rec(1, "APPEND", "01-01-2024 10:00:00"), rec(2, "APPEND", "01-01-2024 10:00:00")])
+    flow = CustomerChangeFlow(spark, str(tmp_path / "cdc"), str(folder), buckets=2, landing_format="json",
+                              hints={"operation_date": "string"})
+    flow.ingest()
+    flow.apply()
+    assert sorted(r.id for r in flow.current().collect()) == ["k1", "k2"]
+    assert flow.bronze.schema["operation_date"].dataType.simpleString() == "string"
+    # a later file deletes k1, updates k2 and brings a new field
+    land("part-1.json", [rec(1, "DELETE", "01-02-2024 10:00:00"),
+                         rec(2, "UPDATE", "01-03-2024 10:00:00", firstname="New", phone="555")])
+    flow.ingest()
+    flow.apply()
+    assert [(r.id, r.firstname) for r in flow.current().collect()] == [("k2", "New")]
+    assert "phone" in flow.bronze.schema.fieldNames()
+    flow.ingest()  # nothing new: bronze keeps its rows
+    assert flow.bronze.read().count() == 4
