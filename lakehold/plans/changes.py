@@ -341,13 +341,15 @@ CUSTOMERS_BRONZE = ("SELECT id, firstname, lastname, email, address, operation,
 # Clean changes: those with an id and an operation.
 CLEAN_CHANGES = CUSTOMERS_BRONZE + " WHERE id IS NOT NULL AND operation IS NOT NULL"
 
-# Per id, changes that landed after a newer change, and the largest lateness in seconds.
-LATE_CHANGES = (_CLEAN_SEQUENCED + """,
+# Per id, changes that landed after a newer change, and the largest lateness in seconds:
+# the earliest landing among strictly newer changes of the id, by a RANGE window frame.
+LATE_CHANGES = _CLEAN_SEQUENCED + """,
 late AS (
-  SELECT a.id, a.arrived_at, min(b.arrived_at) AS newer_first
-  FROM seq a JOIN seq b ON a.id = b.id AND b.s > a.s
-  GROUP BY a.id, a.s, a.arrived_at, a.rowid_)
+  SELECT id, arrived_at,
+         min(arrived_at) OVER (PARTITION BY id ORDER BY s
+             RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND UNBOUNDED FOLLOWING) AS newer_first
+  FROM seq)
 SELECT id, count(*)::BIGINT AS late_changes,
        max((epoch_us(arrived_at) - epoch_us(newer_first)) // 1000000)::BIGINT AS max_lateness_seconds
 FROM late WHERE newer_first < arrived_at GROUP BY id
-""").replace("FROM clean WHERE\n", "FROM (SELECT *, row_number() OVER () AS rowid_ FROM clean) WHERE\n")
+"""

@@ -168,21 +168,17 @@ VERSION_HISTORY = """
 WITH g AS (""" + GOLD_USERS_INNER + """),
 loaded AS (SELECT count(*) AS n FROM g),
 deleted AS (SELECT count(*) AS n FROM g WHERE creation_date < TIMESTAMP '2015-01-01 00:00:00'),
-batches AS (SELECT DISTINCT batch_id FROM user_updates),
 first_batch AS (SELECT id, min(batch_id) AS b FROM user_updates GROUP BY id),
-target_ids AS (
-  SELECT b.batch_id, g.id FROM batches b JOIN g ON true
-  UNION ALL
-  SELECT b.batch_id, f.id FROM batches b JOIN first_batch f ON f.b < b.batch_id
-  WHERE f.id NOT IN (SELECT id FROM g WHERE id IS NOT NULL)),
+new_ids AS (SELECT id, b FROM first_batch WHERE id NOT IN (SELECT id FROM g WHERE id IS NOT NULL)),
+hits_gold AS (SELECT u.batch_id, count(*) AS n FROM user_updates u JOIN g ON g.id = u.id GROUP BY 1),
+hits_new AS (SELECT u.batch_id, count(*) AS n FROM user_updates u JOIN new_ids x ON x.id = u.id AND x.b < u.batch_id
+             GROUP BY 1),
+inserted AS (SELECT u.batch_id, count(*) AS n FROM user_updates u JOIN new_ids x ON x.id = u.id AND x.b = u.batch_id
+             GROUP BY 1),
 merges AS (
-  SELECT u.batch_id,
-         count(*) FILTER (WHERE t.n IS NULL) AS ins,
-         coalesce(sum(t.n), 0) AS upd
-  FROM user_updates u
-  LEFT JOIN (SELECT batch_id, id, count(*) AS n FROM target_ids GROUP BY ALL) t
-    ON t.batch_id = u.batch_id AND t.id = u.id
-  GROUP BY u.batch_id),
+  SELECT b.batch_id, coalesce(i.n, 0) AS ins, coalesce(hg.n, 0) + coalesce(hn.n, 0) AS upd
+  FROM (SELECT DISTINCT batch_id FROM user_updates) b
+  LEFT JOIN inserted i USING (batch_id) LEFT JOIN hits_gold hg USING (batch_id) LEFT JOIN hits_new hn USING (batch_id)),
 steps AS (
   SELECT 0 AS step, 'CREATE' AS operation, 0 AS ins, 0 AS upd, 0 AS del
   UNION ALL SELECT 1, 'WRITE', (SELECT n FROM loaded), 0, 0
