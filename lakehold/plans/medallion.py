@@ -241,8 +241,9 @@ class MedallionPipeline:
                      .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")))
         else:
             lines = self.spark.read.schema(USER_LANDING_SCHEMA).parquet(self.user_landing_path)
-        files = lines.select("file_name").distinct().orderBy("file_name").limit(n_files)
-        sample = lines.join(F.broadcast(files), "file_name", "left_semi")  # at most n_files names
+        files = [r.file_name for r in
+                 lines.select("file_name").distinct().orderBy("file_name").limit(n_files).collect()]
+        sample = lines.where(F.col("file_name").isin(files))  # at most n_files names, pushed to the scan
         found = {r.field_name for r in infer_field_types(field_kinds(sample)).collect()}
         full = _parse_datatype_string(BRONZE_SCHEMA)
         fields = [full[f] for f in USER_FIELDS if f in found]

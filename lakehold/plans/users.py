@@ -147,9 +147,9 @@ def rescue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def infer_schema_sample(spark: SparkSession, source_dir: str, n_files: int = 10) -> DataFrame:
     """Field names and inferred types from the first ``n_files`` landed files (by name)."""
     lines = M.user_landing(spark, source_dir)
-    files = lines.select("file_name").distinct().orderBy("file_name").limit(n_files)
-    # At most n_files rows: a proven bound, so broadcasting it is safe.
-    sample = first_landing(lines.join(F.broadcast(files), "file_name", "left_semi"))
+    files = [r.file_name for r in lines.select("file_name").distinct().orderBy("file_name").limit(n_files).collect()]
+    # At most n_files names: an IN filter the Parquet scan applies (row groups skipped).
+    sample = first_landing(lines.where(F.col("file_name").isin(files)))
     return infer_field_types(field_kinds(sample))
 
 
