@@ -36,9 +36,24 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--feed", default="customers", choices=["customers", "transactions"])
     c.add_argument("--checkpoints", default=None)
     c.add_argument("--buckets", type=int, default=64)
+    for sp in (r, c):
+        sp.add_argument("--shuffle-partitions", type=int, default=2000,
+                        help="upper bound; adaptive execution coalesces small partitions")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"lakehold-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"lakehold-{args.command}")
+        # Adaptive execution: coalesce small shuffle partitions, split skewed ones, and
+        # turn a join into a broadcast only after measuring the smaller side.
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+        .config("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", "256m")
+        .config("spark.sql.session.timeZone", "UTC")
+        .getOrCreate()
+    )
     if args.command == "refresh":
         p = MedallionPipeline(spark, args.prefix, args.users, args.spend, args.checkpoints,
                               landing_format=args.format)
