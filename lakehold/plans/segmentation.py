@@ -178,9 +178,14 @@ def feature_density(spark: SparkSession, source_dir: str, points: int = 50, grid
 # ---------------------------------------------------------------- model jobs
 
 def kmeans_fit(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
+    """Fit k segments; the model (bounds kept with the centroids) is saved as a table."""
     rows = segmentation_rows(spark, source_dir)
     seg = Segmentation(rows)
     model, _ = seg.fit(k)
+    if k == len(model.labels):
+        save_model(spark, model)
+    else:
+        save_model(spark, SegmentModel(model.bounds, model.centroids, [f"segment_{j}" for j in range(k)]))
     assigned = seg.hist.withColumn("cluster", model.cluster([F.col(f) for f in FEATURES]))
     sizes = {r["cluster"]: int(r["n"]) for r in assigned.groupBy("cluster").agg(F.sum("_w").alias("n")).collect()}
     seg.close()
