@@ -16,6 +16,7 @@ A = dt.datetime(2024, 4, 1)
 
 
 def change(id_, op, when, arrived, first="Ann", address="1 Road"):
+    # A made-up customer change for the test.
     return (id_, first, "Lee", f"{id_}@x", address, op, when, None, "f", arrived)
 
 

@@ -10,6 +10,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def user(i, **extra):
+    # A made-up user record for the test.
     rec = {"id": i, "email": f"u{i}@x", "firstname": "ann", "lastname": "lee", "address": "1 Road",
            "city": "Town", "postcode": f"{i:05d}", "creation_date": "01-02-2014 03:04:05",
            "last_activity_date": "02-03-2020 04:05:06", "last_ip": "10.0.0.1"}
@@ -29,7 +30,7 @@ def land_spend(spark, path, file_name, at, recs):
 
 def test_deliveries_reruns_and_schema_evolution(spark, tmp_path):
     users, spend = str(tmp_path / "users"), str(tmp_path / "spend")
-    land_users(spark, users, "u1.json", T0, [user(1), user(2), "{broken"])
+    land_users(spark, users, "u1.json", T0, [user(1), user(2), "{broken"])  # a deliberately truncated line
     land_spend(spark, spend, "s1.csv", T0, [("1.0", "Female", "30", "50", "60.0"), ("2", "Male", "", "40", "x")])
     p = M.MedallionPipeline(spark, str(tmp_path / "lake"), users, spend)
     gold1 = p.refresh()
@@ -98,6 +99,7 @@ def test_landing_folders_of_json_and_csv_files(spark, tmp_path):
     users, spend = tmp_path / "landing_users", tmp_path / "landing_spend"
     (users / "2024-01-01").mkdir(parents=True)
     spend.mkdir()
+    # made-up landed files; one line is deliberately truncated
     (users / "2024-01-01" / "part-0.json").write_text("\n".join([user(1), user(2), "{broken"]) + "\n")
     (spend / "part-0.csv").write_text("id,gender,age,annual_income,spending_core\n1.0,Female,30,50,60\n")
     # a later file with its columns in another order must bind by header name

@@ -16,6 +16,7 @@ def lines(spark, bodies, file_name="f1", at=T0):
 
 
 def test_rescue_causes_and_clean_row(spark):
+    # Made-up user records for the test; some lines are deliberately malformed.
     bodies = [
         '{"id": 1, "email": "a@x", "referrer": "ad"}',      # unknown field
         '{"id": 2, "Email": "b@x"}',                          # wrong-case name
