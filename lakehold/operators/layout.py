@@ -94,15 +94,15 @@ def zorder(df: DataFrame, columns: list[str], files: int, bits: int = 6) -> Data
     return out.drop("_z", "_t", *[f"_zk{i}" for i in range(len(columns))], *[f"_zb{i}" for i in range(len(columns))])
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, files: int) -> None:
-    """Write ``df`` partitioned by ``column`` with about ``files`` files in all.
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column`` with files of a sensible size.
 
-    Rows are range-partitioned on (column, row hash): a large partition value is spread
-    over several writer tasks (and files) while small values share one, so neither a hot
-    value nor a tasks-times-values explosion of small files occurs.
+    The ``rebalance`` hint lets adaptive execution size the writer partitions from the
+    measured data (toward ``spark.sql.adaptive.advisoryPartitionSizeInBytes``), merging
+    small ones and splitting skewed ones, so a value holding a large share of the rows
+    is written by several tasks and rare values do not scatter into tiny files.
     """
-    ranged = df.repartitionByRange(files, F.col(column), F.xxhash64(*df.columns))
-    ranged.write.partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
 
 
 def file_ranges(df: DataFrame, columns: list[str]) -> DataFrame:

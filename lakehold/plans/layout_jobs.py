@@ -59,7 +59,7 @@ def partition_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     tz = session_time_zone(spark)
     created = F.col("creation_date") if tz in ("UTC", "Etc/UTC") else F.to_utc_timestamp("creation_date", tz)
     g = gold_inner(spark, source_dir).withColumn("creation_year", F.year(created))
-    write_partitioned(g, f"{ws}/users_gold", "creation_year", spark.sparkContext.defaultParallelism)
+    write_partitioned(g, f"{ws}/users_gold", "creation_year")
     back = spark.read.parquet(f"{ws}/users_gold")
     return back.select(*g.columns).withColumn("creation_year", F.col("creation_year").cast("int"))
 

@@ -44,7 +44,13 @@ def test_partitioned_write_spreads_a_hot_value_and_keeps_nulls(spark, tmp_path):
     df = spark.range(0, 9000).select("id", F.when(F.col("id") % 3 == 0, None)
                                      .otherwise(F.when(F.col("id") < 6000, 2020).otherwise(2021)).alias("year"))
     out = str(tmp_path / "by_year")
-    write_partitioned(df, out, "year", 8)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "4k")  # tiny target size so this small input counts as skewed
+    try:
+        write_partitioned(df, out, "year")
+    finally:
+        spark.conf.set(key, before)
     back = spark.read.parquet(out)
     assert back.count() == 9000
     assert back.where(F.col("year").isNull()).count() == 3000
