@@ -129,10 +129,16 @@ def customer_changes(feed: DataFrame, n: int = 100_000, seed: int = 42, partitio
                        text.alias("operation_date"))
 
 
-def generate_customer_changes(spark: SparkSession, source_dir: str, n: int = 100_000, seed: int = 42,
+def generate_customer_changes(spark: SparkSession, source_dir: str, n: int | None = None, seed: int = 42,
                               files: int = 100) -> DataFrame:
-    """Generate a customer change feed from the landed feed's values; write it as JSON files."""
+    """Generate a customer change feed from the landed feed's values; write it as JSON files.
+
+    By default as many changes as the landed feed holds, so a synthetic feed for load
+    tests grows with the real one.
+    """
     feed = spark.read.parquet(table_path(source_dir, "customer_changes"))
+    if n is None:
+        n = feed.count()
     path = f"{new_workspace(spark, 'changes-generated')}/customers"
     customer_changes(feed, n, seed).repartition(files).write.json(path)
     return spark.read.schema(CHANGE_SCHEMA).json(path)
