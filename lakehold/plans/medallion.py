@@ -180,7 +180,8 @@ class MedallionPipeline:
         else:
             run_once(stream, process, checkpoint)
 
-    def _record(self, dataset: str, inputs: list[str], flow_type: str, rows: int, quality: dict | None):
+    def _record(self, dataset: str, rows: int, quality: dict | None) -> None:
+        """Keep one micro-batch's output rows and rule counts for the stage's run log."""
         self.runs.setdefault(dataset, []).append({"output_rows": rows, **(quality or {})})
 
     def _log_run(self, dataset: str, inputs: list[str], flow_type: str) -> None:
@@ -270,7 +271,7 @@ class MedallionPipeline:
                 out = rc.apply(parsed.select(*self.bronze.schema.fieldNames()))
                 self.bronze.write(out, batch_id)
                 res = rc.results()
-                self._record("users_bronze", [], "append", res["output_records"], res)
+                self._record("users_bronze", res["output_records"], res)
             finally:
                 parsed.unpersist()
 
@@ -306,7 +307,7 @@ class MedallionPipeline:
             out = rc.apply(type_spend(rows))
             self.spend.write(out, batch_id)
             res = rc.results()
-            self._record("spend_silver", [], "append", res["output_records"], res)
+            self._record("spend_silver", res["output_records"], res)
 
         self._run(stream, process, f"{self.checkpoints}/spend_silver")
         self._log_run("spend_silver", [self.spend_landing_path], "append")
@@ -323,7 +324,7 @@ class MedallionPipeline:
             out = rc.apply(silver_users_typed(_with_all(batch, BRONZE_SCHEMA)))
             self.silver.write(out, batch_id)
             res = rc.results()
-            self._record("users_silver", ["users_bronze"], "append", res["output_records"], res)
+            self._record("users_silver", res["output_records"], res)
 
         self._run(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver")
         self._log_run("users_silver", ["users_bronze"], "append")
@@ -349,8 +350,7 @@ class MedallionPipeline:
             out = rc.apply(gold_users_checked_joined(batch, self.spend.read()))
             self.gold.write(out, batch_id)
             res = rc.results()
-            self._record("users_gold", ["users_silver", "spend_silver"], "append",
-                         res["output_records"], res)
+            self._record("users_gold", res["output_records"], res)
 
         self._run(self.silver.read_stream(), process, f"{self.checkpoints}/users_gold")
         self._log_run("users_gold", ["users_silver", "spend_silver"], "append")
@@ -369,7 +369,9 @@ class MedallionPipeline:
 
         Each stage streams from the table its predecessor appends to, so new landed files
         flow through to gold without a scheduler.  Existing files are processed first by
-        one run-once refresh.  Returns the streaming query handles;
+        one run-once refresh.  A running stream keeps the schema it started with, so a
+        field that bronze adds while running reaches the later stages at the next start
+        (run-once refreshes always start with the current schema).  Returns the streaming query handles;
         stop them to end the run.  Rule counts are kept per micro-batch in ``runs``.
         """
         # Catch up once in dependency order first: spend must be loaded before users stream
