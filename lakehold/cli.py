@@ -3,6 +3,7 @@
     python -m lakehold.cli refresh --prefix PREFIX --users USERS --spend SPEND \\
         [--checkpoints DIR] [--format log|files]
     python -m lakehold.cli apply-changes --prefix PREFIX --changes CHANGES [--feed customers|transactions]
+        [--format log|json]
 
 ``refresh`` runs one refresh of users_bronze, users_silver, spend_silver and users_gold
 (each stage reads only what its input gained since the last run) and appends the run to
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--prefix", required=True)
     c.add_argument("--changes", required=True, help="change landing log")
     c.add_argument("--feed", default="customers", choices=["customers", "transactions"])
+    c.add_argument("--format", default="log", choices=["log", "json"],
+                   help="landing log table, or folder of JSON change files (types inferred)")
     c.add_argument("--checkpoints", default=None)
     c.add_argument("--buckets", type=int, default=64)
     for sp in (r, c):
@@ -61,7 +64,8 @@ def main(argv: list[str] | None = None) -> None:
         print(f"users_gold rows: {rows}")
     else:
         feed = CUSTOMER_FEED if args.feed == "customers" else TRANSACTION_FEED
-        flow = ChangeFlow(spark, args.prefix, args.changes, feed, args.checkpoints, buckets=args.buckets)
+        flow = ChangeFlow(spark, args.prefix, args.changes, feed, args.checkpoints, buckets=args.buckets,
+                          landing_format=args.format, hints={"operation_date": "string", "id": "string"})
         flow.ingest()
         flow.apply()
         print(f"live {feed.name}: {flow.current().count()}")
