@@ -16,7 +16,9 @@ run in an event log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -264,32 +266,33 @@ class MedallionPipeline:
             if self.bronze.has_batch(batch_id):
                 return
             lines = self._new_files(batch, self.user_files, batch_id)
-            parsed = parse_user_lines(lines).persist()
-            try:
-                self._evolve_bronze(parsed)
-                rc = RuleCheck("users_bronze", [CORRECT_SCHEMA])
-                out = rc.apply(parsed.select(*self.bronze.schema.fieldNames()))
-                self.bronze.write(out, batch_id)
-                res = rc.results()
-                self._record("users_bronze", res["output_records"], res)
-            finally:
-                parsed.unpersist()
+            current = set(self.bronze.schema.fieldNames()) if self.bronze.schema else set()
+            candidates = [f for f in USER_FIELDS if f not in current]
+            rc = RuleCheck("users_bronze", [CORRECT_SCHEMA])
+            # Every known field is written; the table's stored schema decides what readers
+            # see.  Fields seen for the first time are observed during the same write.
+            out = rc.apply(parse_user_lines(lines))
+            seen = Observation(f"users-bronze-fields-{uuid.uuid4().hex[:8]}")
+            if candidates:
+                out = out.observe(seen, *[F.max(F.col(f).isNotNull().cast("int")).alias(f) for f in candidates])
+            self.bronze.write(out, batch_id, save_schema=False)
+            if candidates:
+                self._evolve_bronze([f for f in candidates if (seen.get.get(f) or 0) > 0])
+            res = rc.results()
+            self._record("users_bronze", res["output_records"], res)
 
         self._run(stream, process, f"{self.checkpoints}/users_bronze")
         self._log_run("users_bronze", [self.user_landing_path], "append")
 
-    def _evolve_bronze(self, parsed: DataFrame) -> None:
+    def _evolve_bronze(self, present: list[str]) -> None:
         """Add fields that appear for the first time (e.g. loyalty_tier) to the bronze schema."""
-        current = set(self.bronze.schema.fieldNames()) if self.bronze.schema else set()
-        candidates = [f for f in USER_FIELDS if f not in current]
-        if not candidates:
-            return
-        present = parsed.agg(*[F.max(F.col(f).isNotNull().cast("int")).alias(f) for f in candidates]).first()
         full = _parse_datatype_string(BRONZE_SCHEMA)
-        added = [full[f] for f in candidates if present[f]]
-        if added or self.bronze.schema is None:
-            kept = [f for f in (self.bronze.schema.fields if self.bronze.schema else []) if f.name != "_rescued_data"]
-            self.bronze.save_schema(StructType(kept + added + [full["_rescued_data"]]))
+        if not present and self.bronze.schema is not None:
+            return
+        kept = [f for f in (self.bronze.schema.fields if self.bronze.schema else []) if f.name != "_rescued_data"]
+        names = {f.name for f in kept} | set(present)
+        ordered = [full[f] for f in USER_FIELDS if f in names]
+        self.bronze.save_schema(StructType(ordered + [full["_rescued_data"]]))
 
     def ingest_spend(self) -> None:
         """Landed spend CSV rows -> spend_silver with int hints, rescue and rule valid_id."""

@@ -58,11 +58,15 @@ class BatchTable:
         self.save_schema(StructType(list(current.fields) + added))
         return bool(added)
 
-    def write(self, df: DataFrame, batch_id: int, num_files: int | None = None) -> bool:
-        """Write one batch unless it is already complete.  Returns True when written."""
+    def write(self, df: DataFrame, batch_id: int, num_files: int | None = None, save_schema: bool = True) -> bool:
+        """Write one batch unless it is already complete.  Returns True when written.
+
+        The first write stores the batch's schema as the table's, unless ``save_schema``
+        is False (the caller then manages the table schema).
+        """
         if self.has_batch(batch_id):
             return False
-        if self.schema is None:
+        if self.schema is None and save_schema:
             self.save_schema(df.schema)
         out = df.coalesce(num_files) if num_files else df
         out.write.mode("overwrite").parquet(self.batch_path(batch_id))
