@@ -136,3 +136,39 @@ def test_continuous_streams_carry_new_files_to_gold(spark, tmp_path):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_backfill_start_skips_files_first_landed_before_it(spark, tmp_path):
+    users, spend = str(tmp_path / "users"), str(tmp_path / "spend")
+    start = T0 + dt.timedelta(days=10)
+    land_users(spark, users, "old.json", T0, [user(1)])
+    land_users(spark, users, "new.json", start + dt.timedelta(hours=1), [user(2)])
+    land_spend(spark, spend, "s.csv", T0, [("1", "Female", "30", "50", "60")])
+    p = M.MedallionPipeline(spark, str(tmp_path / "lake"), users, spend, start_at=start)
+    p.ingest_users()
+    assert [r.id for r in p.bronze_rows().collect()] == [2]
+    land_users(spark, users, "old.json", start + dt.timedelta(days=1), [user(1), user(3)])  # lands again later
+    p.ingest_users()
+    assert [r.id for r in p.bronze_rows().collect()] == [2]
+
+
+def test_segmented_gold_stream_restart_adds_nothing(spark, tmp_path):
+    from lakehold.operators.segments import SegmentModel
+    from lakehold.streaming.tables import BatchTable, run_once
+
+    users, spend = str(tmp_path / "users"), str(tmp_path / "spend")
+    land_users(spark, users, "u1.json", T0, [user(1), user(2)])
+    land_spend(spark, spend, "s1.csv", T0, [("1", "Female", "30", "50", "60"), ("2", "Male", "60", "20", "10")])
+    p = M.MedallionPipeline(spark, str(tmp_path / "lake"), users, spend)
+    p.refresh()
+    model = SegmentModel(bounds={"age": (18, 70), "annual_income": (15, 137), "spending_core": (1, 99)},
+                         centroids=[[5, 5, 1], [5, 5, 4], [5, 5, 7], [5, 5, 9]])
+    out = BatchTable(spark, str(tmp_path / "lake" / "users_gold_segmented"))
+
+    def process(batch, batch_id):
+        out.write(batch.withColumn("segment", model.segment()), batch_id)
+
+    for _ in range(2):  # the second run finds nothing new on the same checkpoint
+        run_once(p.gold.read_stream(), process, str(tmp_path / "lake" / "_checkpoints" / "segmented"))
+    got = sorted((r.id, r.segment) for r in out.read().collect())
+    assert got == [(1, "large_spenders"), (2, "small_spenders")]
