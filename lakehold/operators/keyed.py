@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakehold.runtime import checkpoint_root
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column], payload: list[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULL lowest).
@@ -32,6 +34,7 @@ def dense_positions(df: DataFrame, order_col: str, pos_col: str = "pos", partiti
     per-partition counts (one row per partition: a proven small bound) give each
     partition's offset.  The ranged data is checkpointed so both passes see one layout.
     """
+    checkpoint_root(df.sparkSession)  # the lineage cut below needs the shared checkpoint folder
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (
         df.repartitionByRange(n, F.col(order_col).asc())

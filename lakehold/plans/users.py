@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.columns import try_cast
 from lakehold.plans import medallion as M
-from lakehold.runtime import table_path
+from lakehold.runtime import checkpoint_root, table_path
 from lakehold.sources.landing import first_landing, landed_files
 from lakehold.sources.users import field_kinds, infer_field_types, rescue_reasons
 
@@ -133,6 +133,7 @@ def approx_top_postcodes(spark: SparkSession, source_dir: str, min_share: float
     """
     # The grouped counts are small; checkpointing them cuts the lineage so the total and
     # the filter read them back instead of parsing bronze twice.
+    checkpoint_root(spark)
     counts = count_by_postcode(spark, source_dir).checkpoint()
     total = counts.agg(F.sum("c")).first()[0] or 0
     out = counts.where(F.col("c") >= F.lit(min_share * total))

@@ -19,7 +19,7 @@ from lakehold.operators.change_feed import FeedSpec, latest_changes
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.keyed import latest_per_key
 from lakehold.operators.quality import RuleCheck
-from lakehold.runtime import path_exists
+from lakehold.runtime import delete_created, path_exists, remember_created
 from lakehold.sources.inference import evolve, infer_folder_schema
 from lakehold.sources.landing import discover_files_stream, read_landing_stream
 from lakehold.streaming.tables import BatchTable, run_once
@@ -135,13 +135,15 @@ class ChangeFlow:
                            .where(F.col("_bucket").isin(touched)))
                 merged = current.unionByName(incoming)
             merged = self._keyed(latest_per_key(merged, [feed.key], feed.order(), feed.payload))
-            stage = f"{self.prefix}/_staging/{feed.name}_silver/batch={batch_id}"
+            stage = remember_created(f"{self.prefix}/_staging/{feed.name}_silver/batch={batch_id}")
             # One writer per bucket: the state has one row per key, so no bucket is hot, and
             # each bucket gets one file instead of one per task.  Size ``buckets`` so a
             # bucket stays near a file's target size.
             merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(stage)
             (self.spark.read.schema(self.state_schema).parquet(stage).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.state_path))
+            # The staged copy was made by this run and is now committed into the state.
+            delete_created(self.spark, stage)
         finally:
             incoming.unpersist()
 
