@@ -35,3 +35,16 @@ def test_generated_changes_draw_from_the_feed(spark):
     assert abs(ops["APPEND"] / 3000 - 50 / 91) < 0.04 and None in ops
     months = {r.operation_date[:2] for r in a.select("operation_date").collect()}
     assert months <= {"12", "01", "02", "03"}
+
+
+def test_generated_transactions_job_writes_ten_json_files(spark):
+    import os
+
+    from lakehold.plans.synthetic import generate_transactions
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = generate_transactions(spark, sf, n=500, seed=3)
+    files = df.select(F.col("_metadata.file_path").alias("f")).distinct().count()
+    assert df.count() == 500 and files == 10
+    again = generate_transactions(spark, sf, n=500, seed=3)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, again.collect()))
