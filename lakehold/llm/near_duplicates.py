@@ -15,7 +15,8 @@ Groups of copies may be huge, so no step pairs all members of a group:
 * documents with equal shingle sets are one class, represented by its smallest id;
 * each class is first compared with the smallest document it shares a band with, then with the
   first document of each of its bands;
-* what then still lies outside the main component of a shared band is compared with that band.
+* what then still lies outside the main component of a shared band is compared, in blocks, with the
+  documents of that component's bands.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from lakehold.llm.common import keyed_texts, mixed, saved, shingles
 from lakehold.runtime import new_workspace, ship_package
 
 BLOCK = 2048  # hashed values per step of a sketch
+QUERIES = 16  # documents of a block that others are compared with
 
 
 def sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -91,6 +93,27 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.expr(f"100 * both >= {percent} * (sizes - both)")).select("a", "b").distinct())
 
 
+def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of documents that share a band with a component but are not part of it.
+
+    Bands are gathered by their main component.  What lies outside it is packed into blocks of some
+    `QUERIES` documents, and each document of these bands is compared with whole blocks, so no pair becomes a row.
+    """
+    main = (members.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
+                                        F.max("component").alias("high")).where("low < high").select("band", "main"))
+    near = members.join(main, "band").select("main", "doc", "component").distinct().join(sets, "doc")
+    outside = near.where("component != main")
+    blocks = outside.groupBy("main").agg(F.ceil(F.count("*") / QUERIES).alias("blocks"))
+    queries = (outside.join(blocks, "main").withColumn("block", F.expr("pmod(xxhash64(doc), blocks)"))
+               .groupBy("main", "block").agg(F.collect_list(F.struct("doc", "component", "shingles")).alias("queries")))
+    sizes = "size(q.shingles) + size(shingles)"
+    both = "size(array_intersect(q.shingles, shingles))"
+    similar = F.expr(f"""transform(filter(queries, q -> q.component != component
+        AND 100 * least(size(q.shingles), size(shingles)) >= {percent} * greatest(size(q.shingles), size(shingles))
+        AND (100 + {percent}) * {both} >= {percent} * ({sizes})), q -> q.doc)""")
+    return near.join(queries, "main").select(F.col("doc").alias("a"), F.explode(similar).alias("b")).distinct()
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """(doc, component) for every document of the links (a, b): the smallest document reachable.
 
@@ -153,14 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.union(saved(more, f"{work}/links-1"))
     found = connected_components(links, f"{work}/components-1")
 
-    now = saved(labelled(), f"{work}/labelled")
-    main = (now.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
-                                    F.max("component").alias("high")).where("low < high").select("band", "main"))
-    apart = now.join(main, "band").where("component != main AND doc != first")
-    rest = (apart.select("band", F.col("doc").alias("x"), F.col("component").alias("of_x"))
-            .join(now.where("doc != first").select("band", F.col("doc").alias("y"), F.col("component").alias("of_y")), "band")
-            .where("of_x != of_y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    links = links.union(saved(_verified(rest, sets, percent), f"{work}/links-2"))
+    links = links.union(saved(_apart(saved(labelled(), f"{work}/labelled"), sets, percent), f"{work}/links-2"))
     found = connected_components(links, f"{work}/components-2")
 
     whole = classes.join(found.withColumnRenamed("doc", "class"), "class", "left").select(
