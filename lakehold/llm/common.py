@@ -31,6 +31,14 @@ def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
+def run_hash(size: int) -> str:
+    """SQL for the hash of the `size` words from place i (from 1) of the array `words`, or of those that are left.
+
+    Elements are taken one by one: slice() copies the whole array for every run.
+    """
+    return f"xxhash64({', '.join(f'get(words, i - 1 + {k})' for k in range(size))})"
+
+
 def words(text: bytes | None) -> list[bytes]:
     """Runs of anything but ASCII white space, A-Z in lower case."""
     return text.lower().split() if text else []

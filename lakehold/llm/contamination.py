@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakehold.llm.common import saved, with_value
+from lakehold.llm.common import run_hash, saved, with_value
 from lakehold.runtime import new_workspace
 
 BLOCK = 1_000_000  # sketch entries that are broadcast at once, 16 bytes each
@@ -33,7 +33,7 @@ def _shingled(table: DataFrame, id_col: str, text_col: str, name: str, size: int
     """(name, shingles): hashes of the distinct runs of `size` words; of all words if there are fewer."""
     texts = table.select(F.col(id_col).cast("long").alias(name), F.col(text_col).alias("text"))
     split = with_value(texts, "words", _words(F.coalesce("text", F.lit(""))))
-    runs = F.expr(f"transform(sequence(1, greatest(size(words) - {size - 1}, 1)), i -> xxhash64(slice(words, i, {size})))")
+    runs = F.expr(f"transform(sequence(1, greatest(size(words) - {size - 1}, 1)), i -> {run_hash(size)})")
     return with_value(split.where("words[0] != ''"), "shingles", F.array_distinct(runs)).select(name, "shingles")
 
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakehold.llm.common import with_value
+from lakehold.llm.common import run_hash, with_value
 
 WINDOW = 8  # words of the runs that count as repeated
 
@@ -59,7 +59,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     split = with_value(rows, "words", F.when(bare != "", F.split(bare, r"[ \t-\r]+")).otherwise(F.array().cast("array<string>")))
     runs = with_value(split, "runs", F.expr(f"""
         CASE WHEN size(words) >= {WINDOW} THEN transform(sequence(1, size(words) - {WINDOW - 1}),
-        i -> xxhash64(slice(words, i, {WINDOW}))) ELSE CAST(array() AS array<bigint>) END"""))
+        i -> {run_hash(WINDOW)}) ELSE CAST(array() AS array<bigint>) END"""))
     lines = with_value(runs, "lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
     counts = {
         "n_words": F.size("words"),

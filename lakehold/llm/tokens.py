@@ -16,6 +16,7 @@ import numpy as np
 
 _ODD_SPACE = re.compile(r"\s | \s")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
+MARK = "\x01"
 MAX_WORDS = 400_000  # remembered per worker, about 80 MB
 
 
@@ -30,21 +31,46 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = []
-        for text in texts:
-            first, *rest = _PLAIN_SPACE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-            cut.append([first, *[" " + r for r in rest]])
+        cut = [self._cut(text) for text in texts]
         if len(self._known) > MAX_WORDS:
             self._known.clear()
         known = self._known
-        new = list({p for pieces in cut for p in pieces if p not in known})
-        for k in range(0, len(new), 20_000):
-            part = new[k: k + 20_000]
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update((p, np.array(e.ids, dtype="<u4").tobytes()) for p, e in zip(part, encoded))
+        new = list(set().union(*cut) - known.keys())
+        for k in range(0, len(new), 5_000):
+            known.update(self._words(new[k: k + 5_000]))
         return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
 
 
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        """The text in pieces that each begin with a space, apart from the first."""
+        if "\0" in text or _ODD_SPACE.search(text):
+            first, *rest = _PLAIN_SPACE.split(text)
+            return [first, *[" " + r for r in rest]]
+        return text.replace(" ", "\0 ").split("\0")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _words(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of each new word.
+
+        A call per word costs more than its encoding, so words go in one text, parted by a mark.  Words that
+        hold the mark, or don't begin with a space, are encoded alone.
+        """
+        alone = [w for w in new if MARK in w or w[:1] != " " or len(w) < 2 or w[1].isspace() or w[-1].isspace()]
+        out = {w: self._ids(w).tobytes() for w in alone}
+        plain = [w for w in new if w not in out]
+        mark = self._ids(" " + MARK)
+        ids = self._ids("".join(w + " " + MARK for w in plain)) if plain else mark[:0]
+        ends = 4 * (np.flatnonzero(ids == mark[-1]) + 1)
+        if len(ends) != len(plain):
+            raise ValueError("the tokenizer does not keep the mark apart")
+        raw, begins = ids.tobytes(), [0, *ends[:-1].tolist()]
+        out.update((w, raw[a: b - 4 * len(mark)]) for w, a, b in zip(plain, begins, ends.tolist()))
+        return out
+
+
 @cache
 def text_encoder(path: str) -> TextEncoder:
     """One encoder per worker process and tokenizer file."""
