@@ -66,7 +66,7 @@ class VersionedTable:
         record = {"version": version, "operation": operation, "rows_inserted": inserted,
                   "rows_updated": updated, "rows_deleted": deleted,
                   "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
-        write_text(self.spark, f"{self.path}/_log/{version:020d}.json", json.dumps(record))
+        write_text(self.spark, f"{self.path}/_log/{version:020d}.json", json.dumps(record), replace=False)
 
     def log(self) -> list[dict]:
         """Commit records of the readable versions, oldest first."""
@@ -209,15 +209,12 @@ class VersionedTable:
                 for x in self.columns]
         return self._write_version(out.select("_rid", "_change", *data), "RESTORE")
 
-    def merge(self, source: DataFrame, key: str, update_columns: list[str],
-              broadcast_limit: int = 1_000_000) -> int | None:
+    def merge(self, source: DataFrame, key: str, update_columns: list[str]) -> int | None:
         """Upsert: matched target rows take ``update_columns`` from the source; unmatched
         source rows are inserted by column name (absent columns NULL, extra ones ignored).
 
         Fails, writing nothing, when two source rows match the same target row.  NULL
-        keys never match.  The source side is broadcast only when its counted size is
-        within ``broadcast_limit`` rows; otherwise the join shuffles both sides.  Only
-        target rows whose key occurs in the source are resolved, so a merge costs in
+        keys never match.  Only target rows whose key occurs in the source are resolved, so a merge costs in
         proportion to the rows it touches plus one filtered scan of the change log.
         """
         if key in update_columns:
@@ -225,24 +222,21 @@ class VersionedTable:
         src = source.select(*[F.col(c) for c in source.columns]).persist()
         state = None
         try:
-            # One pass over the (small) source: its size and the keys it repeats.
+            # One pass over the source: the keys it repeats.
             per_key = src.groupBy(key).count()  # NULL keys form one group
             stats = per_key.agg(
-                F.sum("count").alias("n"),
                 F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("dups"),
             ).first()
-            small = int(stats["n"] or 0) <= broadcast_limit
             src_keys = src.select(key).where(F.col(key).isNotNull()).distinct()
             state = self._state(self.current_version(),
-                                (key, F.broadcast(src_keys) if small else src_keys)).persist()
+                                (key, src_keys)).persist()
             keys = state.select(key).where(F.col(key).isNotNull()).distinct()
             if stats["dups"]:
                 dup = per_key.where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)
                 if dup.join(keys, key, "left_semi").limit(1).count() > 0:
                     raise DuplicateMatchError(f"two source rows match the same target row on {key}")
             s_upd = src.select(F.col(key).alias("_sk"), *[F.col(c).alias(f"_s_{c}") for c in update_columns])
-            s_side = F.broadcast(s_upd) if small else s_upd
-            matched = state.join(s_side, state[key] == F.col("_sk"), "inner")
+            matched = state.join(s_upd, state[key] == F.col("_sk"), "inner")
             updates = matched.select(
                 "_rid",
                 *[(F.col(f"_s_{c}") if c in update_columns else F.col(c)).cast(self.schema[c].dataType).alias(c)
@@ -251,7 +245,7 @@ class VersionedTable:
             )
             hit = keys
             inserts_src = src.where(F.col(key).isNull()).unionByName(
-                src.where(F.col(key).isNotNull()).join(F.broadcast(hit) if small else hit, key, "left_anti"))
+                src.where(F.col(key).isNotNull()).join(hit, key, "left_anti"))
             tag = uuid.uuid4().hex[:12]
             have = set(source.columns)
             inserts = inserts_src.select(*[

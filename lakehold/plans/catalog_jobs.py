@@ -4,6 +4,7 @@ quality-layer properties."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +85,16 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
 
 
 def register_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    db = new_database(spark, "lakehold_external")
-    return register_external(spark, f"{db}.store_sales", table_path(source_dir, "store_sales"))
+    """Sales files as a table of the current database; each location has a table name of its own."""
+    location = table_path(source_dir, "store_sales")
+    name = f"store_sales_{hashlib.sha256(location.encode()).hexdigest()[:8]}"
+    return register_external(spark, name, location)
 
 
 def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create a database, publish the user layers as tables with comments and a quality
-    property, list and describe them, drop a scratch table, and report the catalog."""
+    property, list and describe them, drop a scratch table, report the catalog, and drop the database again."""
+    before = spark.catalog.currentDatabase()
     db = new_database(spark, "lakehold_retail", comment="retail customer lakehouse")
     spark.sql(f"USE {db}")
     try:
@@ -115,13 +119,11 @@ def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
         schema = ("database string, table_name string, quality string, comment string, "
                   "provider string, columns int")
         listing = spark.createDataFrame(rows, schema)
-        counts = None
-        for t in layers:
-            c = spark.table(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
-            counts = c if counts is None else counts.unionByName(c)
+        counts = spark.createDataFrame([(t, spark.table(t).count()) for t in layers], "table_name string, rows long")
         return listing.join(counts, "table_name", "left").orderBy("table_name")
     finally:
-        spark.sql("USE default")
+        spark.catalog.setCurrentDatabase(before)
+        spark.sql(f"DROP DATABASE {db} CASCADE")
 
 
 # Reference SQL (DuckDB): the external table reads exactly the files it was given.

@@ -12,13 +12,15 @@ change never overrides a newer one and a deleted key is not revived.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakehold.functions import utc_date
-from lakehold.operators.change_feed import FeedSpec, apply_changes, sequenced
+from lakehold.functions import parse_mdy_utc, utc_date
+from lakehold.operators.change_feed import FeedSpec, apply_changes, sequenced, with_delete_flag
 from lakehold.operators.event_log import EventLog
-from lakehold.operators.keyed import dense_positions, positional_pairs
+from lakehold.operators.keyed import dense_positions, latest_per_key, positional_pairs
 from lakehold.operators.quality import CDC_RULES, Rule, RuleCheck
 from lakehold.runtime import new_workspace, session_time_zone, table_path
 from lakehold.streaming.change_flow import ChangeFlow
@@ -57,6 +59,11 @@ TRANSACTION_FEED = FeedSpec(
 
 # ---------------------------------------------------------------- transforms
 
+def utc_micros(instant: str) -> int:
+    """Microseconds since 1970 of a UTC time such as 2024-02-01 00:00:00."""
+    return int(dt.datetime.fromisoformat(instant).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+
 def customers_bronze(changes: DataFrame) -> DataFrame:
     """Bronze change rows: every landed row, values unchanged, landing time kept."""
     return changes.select(*BRONZE_COLUMNS)
@@ -90,12 +97,13 @@ def late_changes(clean: DataFrame, tz: str, bucket: str = "hour") -> DataFrame:
     rows = sequenced(clean).select("id", "_seq", "arrived_at").withColumn(
         "_b", F.date_trunc(bucket, F.col("_seq")))
     per_bucket = rows.groupBy("id", "_b").agg(F.min("arrived_at").alias("_bmin"))
-    later = Window.partitionBy("id").orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    # Newest first, so a frame only ever grows and each row costs one comparison.
+    later = Window.partitionBy("id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     suffix = per_bucket.select("id", "_b", F.min("_bmin").over(later).alias("_later_min"))
     within = (
         Window.partitionBy("id", "_b")
-        .orderBy(F.unix_micros(F.col("_seq")))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(F.unix_micros(F.col("_seq")).desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     rows = rows.withColumn("_in_min", F.min("arrived_at").over(within))
     rows = rows.join(suffix, ["id", "_b"], "left")
@@ -108,6 +116,25 @@ def late_changes(clean: DataFrame, tz: str, bucket: str = "hour") -> DataFrame:
     )
 
 
+def as_of(clean: DataFrame, instant: str) -> DataFrame:
+    """Current customers as they stood at an instant: only changes made by then count."""
+    made = parse_mdy_utc("operation_date") <= F.timestamp_micros(F.lit(utc_micros(instant)))
+    return apply_scd1(clean.where(made))
+
+
+def history(clean: DataFrame) -> DataFrame:
+    """Every state of every customer with the span in which it held (type 2).
+
+    Of changes at the same time one counts, by the rules of the current table.  A DELETE only ends a state.
+    """
+    feed = CUSTOMER_FEED
+    prepared = with_delete_flag(sequenced(clean.where(F.col("id").isNotNull()))).withColumn("_time", F.col("_seq"))
+    counting = latest_per_key(prepared, ["id", "_time"], feed.order(), feed.payload)
+    following = Window.partitionBy("id").orderBy("_time")
+    spans = counting.withColumn("valid_to", F.lead("_time").over(following))
+    return spans.where(F.col("_del") == 0).select(*feed.output, F.col("_time").alias("valid_from"), "valid_to")
+
+
 def daily_operations(clean: DataFrame, tz: str) -> DataFrame:
     rows = sequenced(clean).withColumn("day", utc_date(tz, "_seq"))
     return rows.groupBy("day", "operation").agg(
@@ -136,17 +163,18 @@ def transaction_totals(customers: DataFrame, transactions: DataFrame) -> DataFra
 
 def orphans(transactions: DataFrame, customers: DataFrame, clean: DataFrame) -> DataFrame:
     """Live transactions whose customer is missing, deleted or unknown."""
-    live = customers.select(F.col("id").alias("_live")).distinct()
-    known = clean.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    t = transactions.join(live, F.col("customer_id") == F.col("_live"), "left")
-    t = t.where(F.col("_live").isNull())
-    t = t.join(known, F.col("customer_id") == F.col("_known"), "left")
-    reason = (
-        F.when(F.col("customer_id").isNull(), F.lit("no_customer"))
-        .when(F.col("_known").isNotNull(), F.lit("deleted_customer"))
-        .otherwise(F.lit("unknown_customer"))
+    status = (
+        clean.select(F.col("id").alias("_id"), F.lit(False).alias("_live"))
+        .unionByName(customers.select(F.col("id").alias("_id"), F.lit(True).alias("_live")))
+        .where(F.col("_id").isNotNull()).groupBy("_id").agg(F.max("_live").alias("_live"))
     )
-    return t.select("id", "customer_id", reason.alias("reason"))
+    # Rows without a customer need no join, so they don't meet in one task.
+    nobody = transactions.where(F.col("customer_id").isNull()).select(
+        "id", "customer_id", F.lit("no_customer").alias("reason"))
+    t = transactions.where(F.col("customer_id").isNotNull()).join(status, F.col("customer_id") == F.col("_id"), "left")
+    t = t.where(~F.coalesce(F.col("_live"), F.lit(False)))
+    reason = F.when(F.col("_id").isNotNull(), F.lit("deleted_customer")).otherwise(F.lit("unknown_customer"))
+    return nobody.unionByName(t.select("id", "customer_id", reason.alias("reason")))
 
 
 # ---------------------------------------------------------------- incremental application
@@ -209,6 +237,27 @@ def cdc_incremental_apply(spark: SparkSession, source_dir: str, buckets: int = 1
     return flow.current()
 
 
+def transactions_incremental_apply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current transactions, applied file by file as changes land."""
+    flow = transaction_flow(spark, new_workspace(spark, "transactions-incremental"),
+                            table_path(source_dir, "transaction_changes"))
+    flow.ingest()
+    flow.apply()
+    return flow.current()
+
+
+def customers_as_of(spark: SparkSession, source_dir: str, instant: str = "2024-02-01 00:00:00") -> DataFrame:
+    """The customer table as it stood at ``instant`` (UTC)."""
+    return as_of(clean_batch(spark, source_dir), instant)
+
+
+def customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes and returns the customer history table."""
+    path = f"{new_workspace(spark, 'customers-history')}/customers_history"
+    history(clean_batch(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def cdc_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_changes(clean_batch(spark, source_dir), session_time_zone(spark))
 

@@ -33,16 +33,25 @@ def calendar(sales: DataFrame, horizon: int = 90) -> DataFrame:
     return hist.unionByName(future)
 
 
+def _predicted(obs: pd.DataFrame, days: np.ndarray) -> pd.DataFrame:
+    """The series model's output for ``days``; a series with one or two observations is flat at their mean.
+
+    Only a series that never had an observation has no forecast.
+    """
+    y = obs["y"].to_numpy(dtype=float)
+    if len(y) >= 3:
+        return SeriesModel().fit(day_numbers(obs["ds"]), y).predict(days)
+    level = y.mean() if len(y) else np.nan
+    return pd.DataFrame({c: np.full(len(days), level if c.startswith(("trend", "yhat")) else 0.0 * level)
+                         for c in OUTPUT_COLUMNS})
+
+
 def _fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
     """One series: fit on rows with a y, predict on every row of its calendar."""
     obs = pdf[pdf["y"].notna()]
     out = pdf[["store", "item", "ds"]].drop_duplicates().sort_values("ds").reset_index(drop=True)
     days_out = day_numbers(out["ds"])
-    if len(obs) < 3:
-        pred = pd.DataFrame({c: np.full(len(out), np.nan) for c in OUTPUT_COLUMNS})
-    else:
-        model = SeriesModel().fit(day_numbers(obs["ds"]), obs["y"].to_numpy(dtype=float))
-        pred = model.predict(days_out)
+    pred = _predicted(obs, days_out)
     res = pd.concat([out, pred], axis=1)
     return res.astype({c: "float32" for c in OUTPUT_COLUMNS})
 
@@ -73,10 +82,9 @@ def _backtest_group(horizon: int):
         ds = pd.to_datetime(pdf["ds"])
         train = pdf[(ds <= cutoff) & pdf["y"].notna()]
         test = pdf[(ds > cutoff) & pdf["y"].notna()].copy()
-        if len(train) < 3 or test.empty:
+        if train.empty or test.empty:
             return pd.DataFrame(columns=["store", "item", "cutoff", "horizon", "y", "yhat", "yhat_lower", "yhat_upper"])
-        model = SeriesModel().fit(day_numbers(train["ds"]), train["y"].to_numpy(dtype=float))
-        pred = model.predict(day_numbers(test["ds"]))
+        pred = _predicted(train, day_numbers(test["ds"]))
         test_days = (pd.to_datetime(test["ds"]) - cutoff).dt.days.to_numpy()
         return pd.DataFrame({
             "store": test["store"].to_numpy(), "item": test["item"].to_numpy(),

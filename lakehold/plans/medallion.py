@@ -16,6 +16,7 @@ run in an event log.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from lakehold.functions import parse_mdy_utc, pseudonymize, title_case, try_cast
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.quality import CORRECT_SCHEMA, GOLD_RULES, VALID_ID, RuleCheck
-from lakehold.runtime import new_workspace, path_exists, table_path
+from lakehold.runtime import list_dir, new_workspace, path_exists, read_text, table_path, write_text
 from lakehold.sources.landing import (
     discover_files_stream,
     first_landing,
@@ -345,19 +346,62 @@ class MedallionPipeline:
         self._run(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver_titlecase")
 
     def build_gold_checked(self) -> None:
-        """users_silver (stream) LEFT JOIN spend_silver (static) -> users_gold, drop rules."""
-        def process(batch: DataFrame, batch_id: int) -> None:
-            if self.gold.has_batch(batch_id):
-                return
-            rc = RuleCheck("users_gold", GOLD_RULES)
-            out = rc.apply(gold_users_checked_joined(batch, self.spend.read()))
-            self.gold.write(out, batch_id)
-            res = rc.results()
-            self._record("users_gold", res["output_records"], res)
+        """users_silver LEFT JOIN spend_silver -> users_gold, drop rules.
 
-        self._run(self.silver.read_stream(), process, f"{self.checkpoints}/users_gold")
+        Every refresh extends gold by what landed since the last one; in continuous mode each arrival
+        of silver users does.
+        """
+        if self._mode is None:
+            self._extend_gold()
+        else:
+            self._run(self.silver.read_stream(), lambda batch, batch_id: self._extend_gold(), f"{self.checkpoints}/users_gold")
         self._log_run("users_gold", ["users_silver", "spend_silver"], "append")
 
+    def _extend_gold(self) -> None:
+        """Join new users with all spend, and earlier users with new spend, so every pair appears once.
+
+        What an extension covers is written down before it starts.  After a stop the same extension is
+        completed first, and its finished batches are not written again.
+        """
+        if self.silver.schema is None or self.spend.schema is None:
+            return  # nothing has landed yet
+        folder = f"{self.checkpoints}/users_gold_extensions"
+        names = [n for n in list_dir(self.spark, folder) if n.endswith(".json")]
+        done = [json.loads(read_text(self.spark, f"{folder}/{n}")) for n in sorted(names)]
+        if done:
+            self._write_extension(len(done) - 1, done[:-1], done[-1])
+
+        def new(table: BatchTable, kind: str) -> list[int]:
+            there = [int(n.split("=")[1]) for n in list_dir(self.spark, table.path) if n.startswith("_batch=")]
+            covered = {b for e in done for b in e[kind]}
+            return sorted(b for b in there if b not in covered and table.has_batch(b))
+
+        extension = {"users": new(self.silver, "users"), "spend": new(self.spend, "spend")}
+        if extension["users"] or extension["spend"]:
+            write_text(self.spark, f"{folder}/{len(done):020d}.json", json.dumps(extension), replace=False)
+            self._write_extension(len(done), done, extension)
+
+    def _write_extension(self, number: int, before: list[dict], extension: dict) -> None:
+        def rows(table: BatchTable, batches: list[int]) -> DataFrame:
+            if not batches:
+                return self.spark.createDataFrame([], table.schema)
+            return self.spark.read.schema(table.schema).parquet(*map(table.batch_path, batches))
+
+        earlier = {kind: [b for e in before for b in e[kind]] for kind in ("users", "spend")}
+        if extension["users"] and not self.gold.has_batch(2 * number):
+            spend = rows(self.spend, earlier["spend"] + extension["spend"])
+            self._write_gold(rows(self.silver, extension["users"]), spend, 2 * number)
+        if earlier["users"] and extension["spend"] and not self.gold.has_batch(2 * number + 1):
+            late = rows(self.spend, extension["spend"])
+            users = rows(self.silver, earlier["users"]).join(late.select("id").distinct(), "id", "left_semi")
+            self._write_gold(users.select(*self.silver.schema.fieldNames()), late, 2 * number + 1)
+
+    def _write_gold(self, users: DataFrame, spend: DataFrame, batch_id: int) -> None:
+        rc = RuleCheck("users_gold", GOLD_RULES)
+        self.gold.write(rc.apply(gold_users_checked_joined(users, spend)), batch_id)
+        res = rc.results()
+        self._record("users_gold", res["output_records"], res)
+
     def build_gold_inner(self) -> None:
         """Title-cased silver users (stream) JOIN spend_silver (static) -> inner gold users."""
         def process(batch: DataFrame, batch_id: int) -> None:

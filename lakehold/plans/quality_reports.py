@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions import utc_date
 from lakehold.operators.event_log import EVENT_SCHEMA
-from lakehold.runtime import new_workspace, session_time_zone, table_path
+from lakehold.runtime import checkpoint_root, session_time_zone, table_path
 
 DETAILS_SCHEMA = (
     "struct<"
@@ -108,9 +108,10 @@ def lineage_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def expectation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replaces the report table on each run, then returns it."""
-    path = f"{new_workspace(spark, 'expectations')}/dlt_expectations"
-    expectations(_events(spark, source_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = f"{checkpoint_root(spark)}/lakehold/expectation_report"
+    rows = expectations(_events(spark, source_dir))
+    rows.write.mode("overwrite").option("path", path).saveAsTable("expectation_report")
+    return spark.table("expectation_report")
 
 
 def quality_by_dataset(spark: SparkSession, source_dir: str) -> DataFrame:

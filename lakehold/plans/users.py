@@ -158,19 +158,19 @@ def scan_json_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Query a folder of JSON files directly, with a schema inferred from all lines.
 
     Inference runs over every line as a distributed aggregation (one row per field name
-    comes back).  Names differing only in case (``Email`` and ``email``) would collide
-    in a case-insensitive session, so the lower-case spelling is kept; lines that are
-    not JSON objects land in ``_corrupt_record``.
+    comes back).  Of names that differ only in case (``email`` and ``Email``) the lower-case one keeps
+    its name and the others get a number (``Email_2``), so no value is lost in a case-insensitive
+    session.  Lines that are not JSON objects land in ``_corrupt_record``.
     """
     lines = spark.read.text(folder).select(F.col("value").alias("body"))
     types = {r.field_name: r.data_type for r in infer_field_types(field_kinds(lines)).collect()}
-    chosen: dict[str, str] = {}
+    record = F.from_json("body", "map<string,string>")
+    columns, seen = [], {}
     for name in sorted(types, key=lambda n: (n.lower(), n != n.lower(), n)):
-        chosen.setdefault(name.lower(), name)
-    ddl = ", ".join(f"`{n}` {types[n]}" for n in chosen.values())
-    ddl = (ddl + ", " if ddl else "") + "_corrupt_record string"
-    return (spark.read.schema(ddl).option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("mode", "PERMISSIVE").json(folder))
+        seen[name.lower()] = n = seen.get(name.lower(), 0) + 1
+        columns.append(F.col("_record").getItem(name).try_cast(types[name]).alias(name if n == 1 else f"{name}_{n}"))
+    corrupt = F.when(F.col("_record").isNull(), F.col("body")).alias("_corrupt_record")
+    return lines.select("body", record.alias("_record")).select(*columns, corrupt)
 
 
 # ---------------------------------------------------------------- reports over spend

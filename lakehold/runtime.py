@@ -81,17 +81,24 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest or schema), replacing it atomically by rename."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small text file (a manifest or schema) by rename, so it is never seen half written.
+
+    With ``replace`` False an existing file stays and the call fails, so of two writers one wins.
+    """
     fs, p = _hadoop_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    if not replace and fs.exists(p):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
     if fs.exists(p):
         fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

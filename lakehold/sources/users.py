@@ -71,6 +71,22 @@ def parse_user_lines(lines: DataFrame, body_col: str = "body", keep: list[str] |
     return parsed.select(*keep, *cols, rescued.alias("_rescued_data"))
 
 
+def parse_lines(lines: DataFrame, types: dict[str, str], keep: list[str]) -> DataFrame:
+    """Typed rows from raw JSON lines (column ``body``) without losing anything.
+
+    ``_rescued_data`` is NULL for a clean line.  Otherwise it holds the fields that ``types`` lacks, or whose
+    value does not fit its type, as a JSON object; or the whole line when it is not a JSON object.
+    """
+    parsed = lines.select(*keep, F.col("body").alias("_body"), _record_map(F.col("body")).alias("_m"))
+    m = F.col("_m")
+    values = {f: try_cast(m.getItem(f), t) for f, t in types.items()}
+    unfit = F.array_compact(F.array(*[F.when(m.getItem(f).isNotNull() & v.isNull(), F.lit(f)) for f, v in values.items()]))
+    known = F.array(*map(F.lit, types))
+    other = F.map_filter(m, lambda k, v: ~F.array_contains(known, k) | F.array_contains(unfit, k))
+    rescued = F.when(m.isNull(), F.col("_body")).when(F.size(other) > 0, F.to_json(other))
+    return parsed.select(*[v.alias(f) for f, v in values.items()], rescued.alias("_rescued_data"), *keep)
+
+
 def rescue_reasons(lines: DataFrame, body_col: str = "body", fields: list[str] | None = None) -> DataFrame:
     """One row per (line, reason): 'malformed', 'unknown:<field>' or 'bad_id'."""
     fields = fields or USER_FIELDS

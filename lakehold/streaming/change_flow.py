@@ -4,24 +4,27 @@ Landed changes stream into a bronze table; each bronze micro-batch is cleaned (r
 counted per batch) and merged into a keyed current-state table.  The state keeps one
 row per key ever seen with its winning change's ordering fields and a deletion flag
 (tombstone), so a late, older change never wins and a deleted key is not revived.  The
-state is partitioned into ``buckets`` by a hash of the key; a micro-batch rewrites only
-the buckets its keys touch (dynamic partition overwrite).  Merging is idempotent, so a
-replayed batch has no further effect.
+state is partitioned into ``buckets`` by a hash of the key.  A micro-batch writes only the
+buckets its keys touch, once and beside the old ones, and a commit file then switches to
+them in one step.  Merging is idempotent, so a replayed batch has no further effect.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType, _parse_datatype_string
+from pyspark.sql.types import _parse_datatype_string
 
 from lakehold.operators.change_feed import FeedSpec, latest_changes
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.keyed import latest_per_key
 from lakehold.operators.quality import RuleCheck
-from lakehold.runtime import delete_created, path_exists, remember_created
-from lakehold.sources.inference import evolve, infer_folder_schema
-from lakehold.sources.landing import discover_files_stream, read_landing_stream
+from lakehold.runtime import list_dir, read_text, write_text
+from lakehold.sources.landing import read_landing_stream
+from lakehold.sources.users import parse_lines
 from lakehold.streaming.tables import BatchTable, run_once
 
 
@@ -44,12 +47,14 @@ class ChangeFlow:
         self.state_path = f"{self.prefix}/{feed.name}_silver"
         self.log = event_log or EventLog(spark, f"{self.prefix}/system/events")
         self.batch_metrics: list[dict] = []
-        # "log": a landing-log table; "json": a folder of landed JSON files whose column
-        # types are inferred from the first files (``hints`` win) and kept between runs.
+        # "log": a landing-log table; "json": a folder of landed JSON files, whose fields take the
+        # feed's types (``hints`` win, and add fields of their own).
         self.landing_format = landing_format
         self.hints = hints or {}
         types = {f.name: f.dataType.simpleString() for f in _parse_datatype_string(feed.landing_schema).fields}
         self.state_schema = feed.state_schema(types)
+        # A state keeps the number of buckets that it began with.
+        self.buckets = self._commit()["buckets"]
 
     def ingest(self) -> None:
         """Append landed change rows to bronze; the schema is kept between runs."""
@@ -64,30 +69,26 @@ class ChangeFlow:
         run_once(stream, process, f"{self.checkpoints}/{self.feed.name}_bronze")
 
     def _ingest_json_folder(self) -> None:
-        """Landed JSON files -> bronze with inferred column types.
+        """Landed JSON files -> bronze: the feed's fields typed, everything else rescued.
 
-        The first run infers the schema from the first files and stores it; later runs
-        keep it and add columns that newly landed files bring.  Each micro-batch reads
-        the files the discovery stream found, with the stored schema, and adds the
-        landing time from the file's modification time.
+        The stream reads the files' lines, so a field counts wherever it first appears, and no file's name
+        passes through the driver.
         """
-        new = infer_folder_schema(self.spark, self.landing_path, "json", hints=self.hints)
-        stored = self.bronze.schema
-        data_cols = StructType([f for f in (stored.fields if stored else []) if f.name != "arrived_at"])
-        schema = evolve(data_cols, new)
-        if stored is None or len(schema.fields) != len(data_cols.fields):
-            self.bronze.save_schema(StructType(list(schema.fields) + [StructField("arrived_at", TimestampType())]))
-        stream = discover_files_stream(self.spark, self.landing_path, self.files_per_batch)
+        stream = self.spark.readStream.format("text").option("recursiveFileLookup", "true")
+        if self.files_per_batch:
+            stream = stream.option("maxFilesPerTrigger", int(self.files_per_batch))
+        lines = stream.load(self.landing_path).select(
+            F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("_metadata.file_path").alias("file_name"))
+        declared = _parse_datatype_string(self.feed.landing_schema)
+        types = {f.name: f.dataType.simpleString() for f in declared.fields
+                 if f.name in self.feed.bronze_columns and f.name not in ("arrived_at", "_rescued_data")} | self.hints
+        rows = parse_lines(lines, types, keep=["arrived_at", "file_name"])
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            files = [r.file_name for r in batch.select("file_name").collect()]  # one micro-batch of files
-            if not files:
-                return
-            rows = self.spark.read.schema(schema).json(files)
-            out = rows.select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
-            self.bronze.write(out, batch_id)
+            self.bronze.write(batch, batch_id)
 
-        run_once(stream, process, f"{self.checkpoints}/{self.feed.name}_bronze")
+        run_once(rows, process, f"{self.checkpoints}/{self.feed.name}_bronze")
 
     def apply(self, merge: bool = True) -> None:
         """Stream bronze through the clean rules and, unless ``merge`` is False, merge
@@ -106,7 +107,8 @@ class ChangeFlow:
             rc = RuleCheck(dataset, self.feed.rules)
             clean = rc.apply(batch).persist()
             try:
-                self.clean.write(clean, batch_id)
+                if not self.clean.write(clean, batch_id):
+                    clean.count()  # a batch replayed after a stop still has to be evaluated for its rule counts
                 res = rc.results()
                 self.batch_metrics.append({"batch_id": batch_id, **res})
                 self.log.progress(dataset, "COMPLETED", output_rows=res["output_records"], quality=res)
@@ -129,27 +131,33 @@ class ChangeFlow:
             touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
             if not touched:
                 return
-            merged = incoming
-            if path_exists(self.spark, self.state_path):
-                current = (self.spark.read.schema(self.state_schema).parquet(self.state_path)
-                           .where(F.col("_bucket").isin(touched)))
-                merged = current.unionByName(incoming)
+            state = self._commit()
+            merged = self._state({b: w for b, w in state["writes"].items() if int(b) in touched}).unionByName(incoming)
             merged = self._keyed(latest_per_key(merged, [feed.key], feed.order(), feed.payload))
-            stage = remember_created(f"{self.prefix}/_staging/{feed.name}_silver/batch={batch_id}")
-            # One writer per bucket: the state has one row per key, so no bucket is hot, and
-            # each bucket gets one file instead of one per task.  Size ``buckets`` so a
-            # bucket stays near a file's target size.
-            merged.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(stage)
-            (self.spark.read.schema(self.state_schema).parquet(stage).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.state_path))
-            # The staged copy was made by this run and is now committed into the state.
-            delete_created(self.spark, stage)
+            write = f"write={uuid.uuid4().hex}"
+            # The hint sizes the writers from measured data, so a large bucket is shared by several tasks.
+            merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.state_path}/{write}")
+            writes = state["writes"] | {str(b): write for b in touched}
+            write_text(self.spark, f"{self.state_path}/_commits/{state['number'] + 1:020d}.json",
+                       json.dumps({"number": state["number"] + 1, "buckets": self.buckets, "writes": writes}), replace=False)
         finally:
             incoming.unpersist()
 
+    def _commit(self) -> dict:
+        """The latest commit: which write holds each bucket.  Readers see a batch whole or not at all."""
+        names = [n for n in list_dir(self.spark, f"{self.state_path}/_commits") if n.endswith(".json")]
+        if not names:
+            return {"number": -1, "buckets": self.buckets, "writes": {}}
+        return json.loads(read_text(self.spark, f"{self.state_path}/_commits/{max(names)}"))
+
+    def _state(self, writes: dict[str, str]) -> DataFrame:
+        """State rows of the given buckets, read from the writes that hold them."""
+        if not writes:
+            return self.spark.createDataFrame([], self.state_schema)
+        paths = [f"{self.state_path}/{w}/_bucket={b}" for b, w in sorted(writes.items())]
+        schema = _parse_datatype_string(self.state_schema).add("write", "string")
+        return self.spark.read.schema(schema).option("basePath", self.state_path).parquet(*paths).drop("write")
+
     def current(self) -> DataFrame:
         """The live rows (tombstones filtered out)."""
-        if not path_exists(self.spark, self.state_path):
-            return self.spark.createDataFrame([], self.state_schema).select(*self.feed.output)
-        state = self.spark.read.schema(self.state_schema).parquet(self.state_path)
-        return state.where(F.col("_del") == 0).select(*self.feed.output)
+        return self._state(self._commit()["writes"]).where(F.col("_del") == 0).select(*self.feed.output)

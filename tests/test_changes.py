@@ -3,12 +3,16 @@
 import datetime as dt
 import itertools
 
+import pytest
+
 from lakehold.plans.changes import (
     CHANGE_LANDING_SCHEMA,
     CustomerChangeFlow,
     apply_scd1,
+    as_of,
     clean_changes,
     customers_bronze,
+    history,
     late_changes,
 )
 
@@ -122,7 +126,7 @@ def test_transaction_flow_matches_batch_application(spark, tmp_path):
     assert sorted(map(tuple, flow.current().collect()), key=str) == expected
 
 
-def test_json_landing_folder_with_inferred_types(spark, tmp_path):
+def test_json_landing_folder_keeps_everything(spark, tmp_path):
     import json
 
     from lakehold.plans.changes import CustomerChangeFlow
@@ -152,6 +156,59 @@ def test_json_landing_folder_with_inferred_types(spark, tmp_path):
     flow.ingest()
     flow.apply()
     assert [(r.id, r.firstname) for r in flow.current().collect()] == [("k2", "New")]
-    assert "phone" in flow.bronze.schema.fieldNames()
+    phone = flow.bronze.read().where("_rescued_data IS NOT NULL").select("_rescued_data").collect()
+    assert [json.loads(r[0]) for r in phone] == [{"phone": "555"}]
     flow.ingest()  # nothing new: bronze keeps its rows
     assert flow.bronze.read().count() == 4
+
+
+def test_a_late_field_and_a_broken_line_are_rescued(spark, tmp_path):
+    """Twelve made-up files; the last brings a field of its own and a deliberately truncated line."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for k in range(11):
+        (folder / f"part-{k:02}.json").write_text('{"id": "k%d", "operation": "APPEND"}\n' % k)
+    (folder / "part-11.json").write_text('{"id": "last", "tier": 3}\n{"id": "cut", "oper\n')
+    flow = CustomerChangeFlow(spark, str(tmp_path / "cdc"), str(folder), landing_format="json", files_per_batch=5)
+    flow.ingest()
+    rows = {r.id: r._rescued_data for r in flow.bronze.read().collect()}
+    assert len(rows) == 13 and rows["last"] == '{"tier":"3"}' and rows[None] == '{"id": "cut", "oper'
+
+
+def test_state_keeps_its_buckets_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    landing, base = str(tmp_path / "landing"), dt.datetime(2024, 1, 1)
+    prefix = str(tmp_path / "cdc")
+
+    def land(name: str, day: int, buckets: int) -> CustomerChangeFlow:
+        rows = [change(f"k{i}", "UPDATE", f"01-0{day}-2024 00:00:00", base, first=name) for i in range(20)]
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        flow = CustomerChangeFlow(spark, prefix, landing, buckets=buckets)
+        flow.ingest()
+        return flow
+
+    land("old", 1, 4).apply()
+    flow = land("new", 2, 64)
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as m:
+        m.setattr("lakehold.streaming.change_flow.write_text", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            flow.apply()
+    assert {r.firstname for r in flow.current().collect()} == {"old"}
+    again = CustomerChangeFlow(spark, prefix, landing, buckets=64)
+    again.apply()
+    assert [r.firstname for r in again.current().collect()] == ["new"] * 20
+
+
+def test_history_spans_and_past_states(spark):
+    base = dt.datetime(2024, 1, 9)
+    rows = [change("a", "APPEND", "01-01-2024 00:00:00", base, first="one"),
+            change("a", "UPDATE", "01-03-2024 00:00:00", base, first="two"),
+            change("a", "DELETE", "01-05-2024 00:00:00", base), change("b", "APPEND", "01-04-2024 00:00:00", base, first="b")]
+    clean, _ = clean_changes(customers_bronze(frame(spark, rows)))
+    spans = sorted((r.id, r.firstname, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history(clean).collect())
+    assert spans == [("a", "one", 1, 3), ("a", "two", 3, 5), ("b", "b", 4, None)]
+    at = {day: sorted(r.firstname for r in as_of(clean, f"2024-01-0{day} 00:00:00").collect()) for day in (2, 4, 6)}
+    assert at == {2: ["one"], 4: ["b", "two"], 6: ["b"]}

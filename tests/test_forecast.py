@@ -48,3 +48,13 @@ def test_backtest_by_horizon(spark):
     assert sorted(res.horizon) == list(range(1, 181))
     assert (res.coverage >= 0.7).all()
     assert np.allclose(res.rmse, np.sqrt(res.mse))
+
+
+def test_short_series_are_forecast_at_their_mean(spark):
+    import datetime as dt
+
+    from lakehold.plans.forecasting import forecast
+
+    rows = [(dt.date(2024, 1, 1), 1, 1, 4.0), (dt.date(2024, 1, 2), 1, 1, 6.0)]
+    out = forecast(spark.createDataFrame(rows, "ds date, store int, item int, y double"), horizon=3).collect()
+    assert [r.yhat for r in out] == [5.0] * 5

@@ -172,3 +172,19 @@ def test_segmented_gold_stream_restart_adds_nothing(spark, tmp_path):
         run_once(p.gold.read_stream(), process, str(tmp_path / "lake" / "_checkpoints" / "segmented"))
     got = sorted((r.id, r.segment) for r in out.read().collect())
     assert got == [(1, "large_spenders"), (2, "small_spenders")]
+
+
+def test_spend_reaches_gold_whichever_side_lands_first(spark, tmp_path):
+    """Every pair of a user row and a spend row appears once, over several refreshes."""
+    users, spend = str(tmp_path / "u"), str(tmp_path / "s")
+    full = ("Male", "30", "40", "50")
+    land_users(spark, users, "u1.json", T0, [user(1), user(2)])
+    land_spend(spark, spend, "s1.csv", T0, [("1", *full)])
+    p = M.MedallionPipeline(spark, str(tmp_path / "lake"), users, spend)
+    assert sorted(r.id for r in p.refresh().collect()) == [1]
+    land_spend(spark, spend, "s2.csv", T0 + dt.timedelta(days=1), [("2", *full), ("3", *full)])
+    assert sorted(r.id for r in p.refresh().collect()) == [1, 2]
+    land_users(spark, users, "u2.json", T0 + dt.timedelta(days=2), [user(3), user(1)])
+    land_spend(spark, spend, "s3.csv", T0 + dt.timedelta(days=2), [("1", *full)])
+    assert sorted(r.id for r in p.refresh().collect()) == [1, 1, 1, 1, 2, 3]
+    assert p.refresh().count() == 6

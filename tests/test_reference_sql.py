@@ -57,6 +57,7 @@ CASES = [
     (changes.cdc_apply_scd1, changes.CURRENT_CUSTOMERS),
     (changes.cdc_incremental_apply, changes.CURRENT_CUSTOMERS),
     (changes.cdc_daily_operations, changes.DAILY_CUSTOMER_OPERATIONS),
+    (changes.transactions_incremental_apply, changes.CURRENT_TRANSACTIONS),
     (changes.transactions_current, changes.CURRENT_TRANSACTIONS),
     (changes.customer_transaction_totals, changes.CUSTOMER_TRANSACTION_TOTALS),
     (changes.orphan_transactions, changes.ORPHAN_TRANSACTIONS),
