@@ -35,6 +35,7 @@ from lakehold.runtime import new_workspace, ship_package
 
 BLOCK = 2048  # hashed values per step of a sketch
 QUERIES = 16  # documents of a block that others are compared with
+PART = 64  # documents of a component that are compared in one place
 
 
 def sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -101,17 +102,22 @@ def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     main = (members.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
                                         F.max("component").alias("high")).where("low < high").select("band", "main"))
-    near = members.join(main, "band").select("main", "doc", "component").distinct().join(sets, "doc")
-    outside = near.where("component != main")
-    blocks = outside.groupBy("main").agg(F.ceil(F.count("*") / QUERIES).alias("blocks"))
-    queries = (outside.join(blocks, "main").withColumn("block", F.expr("pmod(xxhash64(doc), blocks)"))
-               .groupBy("main", "block").agg(F.collect_list(F.struct("doc", "component", "shingles")).alias("queries")))
+    near = members.join(main, "band").select("main", "doc", "component").distinct()
+    counts = near.groupBy("main").agg(
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / QUERIES).alias("blocks"),
+        F.ceil(F.count("*") / PART).alias("parts"))
+    # A large component is dealt out in parts, each of which meets every block.
+    near = near.join(counts, "main").withColumn("part", F.expr("pmod(xxhash64(doc), parts)")).join(sets, "doc")
+    queries = (near.where("component != main").withColumn("block", F.expr("pmod(xxhash64(doc, 1), blocks)"))
+               .groupBy("main", "block").agg(F.first("parts").alias("parts"),
+                                             F.collect_list(F.struct("doc", "component", "shingles")).alias("queries"))
+               .select("main", "queries", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     sizes = "size(q.shingles) + size(shingles)"
     both = "size(array_intersect(q.shingles, shingles))"
     similar = F.expr(f"""transform(filter(queries, q -> q.component != component
         AND 100 * least(size(q.shingles), size(shingles)) >= {percent} * greatest(size(q.shingles), size(shingles))
         AND (100 + {percent}) * {both} >= {percent} * ({sizes})), q -> q.doc)""")
-    return near.join(queries, "main").select(F.col("doc").alias("a"), F.explode(similar).alias("b")).distinct()
+    return near.join(queries, ["main", "part"]).select(F.col("doc").alias("a"), F.explode(similar).alias("b")).distinct()
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
