@@ -169,7 +169,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, text_col: str = "text"
     chosen = texts.join(F.broadcast(wanted), F.col("doc") == F.col("labelled"))
     features = with_statistics(chosen).where(~fails_basics()).select(
         "row.doc", "row.bad", *[F.expr(f"CAST({e} AS double)").alias(f) for f, e in FEATURES.items()])
-    return learn_rules([(row.asDict(), row.bad) for row in features.orderBy(F.xxhash64("doc"), "doc").collect()])
+    rows = sorted(features.withColumn("place", F.xxhash64("doc")).collect(), key=lambda row: (row.place, row.doc))
+    return learn_rules([(row.asDict(), row.bad) for row in rows])
 
 
 def judged(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
