@@ -1,8 +1,8 @@
 """Token ids of whole texts with a public tokenizer file.
 
 A space between two other characters always separates tokens in the tokenizers used here, and the ids of
-" word" do not depend on what stands around it.  Corpora repeat their words, so each word is encoded
-once per worker and texts are put together from the results; other white space is left inside the
+" word" do not depend on what stands around it.  Texts are cut there, each distinct piece is encoded
+once, and the texts' ids are put together from the pieces; other white space is left inside the
 pieces, which keeps the ids equal to those of the whole text.
 """
 
@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from itertools import chain, filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _ODD_SPACE = re.compile(r"\s | \s")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
-MARK = "\x01"
 MAX_WORDS = 400_000  # remembered per worker, about 80 MB
+LONG = 64  # characters from which a piece is not remembered
 
 
 class TextEncoder:
@@ -28,47 +31,63 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._known: dict[str, bytes] = {}
+        # Vocabularies mark either the tokens that end a word or those that begin with a space.
+        tokens = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends_words = any(t.endswith("</w>") for t in tokens)
+        self._plain = re.compile(r" [A-Za-z]+[!-&(-/:-@\[-`{-~]*" if self._ends_words else r" \S(?:[^ ]*\S)?")
+        self._edge = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
+        self._edge[[i for t, i in tokens.items() if (t.endswith("</w>") if self._ends_words else t[0] == "Ġ")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self._cut(text) for text in texts]
+        pieces = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), "\0")
+        coded = pieces.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
         if len(self._known) > MAX_WORDS:
             self._known.clear()
-        known = self._known
-        new = list(set().union(*cut) - known.keys())
-        for k in range(0, len(new), 5_000):
-            known.update(self._words(new[k: k + 5_000]))
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-
+        new = list(filterfalse(self._known.__contains__, distinct))
+        self._known.update(self._pieces(new))
+        found = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(coded.indices)
+        for piece in new:
+            if len(piece) >= LONG:
+                del self._known[piece]
+        _, offsets, ids = found.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int64)[pieces.offsets.to_numpy()].tolist() if texts else []
+        out = [ids[a:b].to_pybytes() if b > a else b"" for a, b in zip(ends, ends[1:])]
+        return [self._each([text])[0] if "\0" in text else ids for text, ids in zip(texts, out)]
 
     @staticmethod
-    def _cut(text: str) -> list[str]:
-        """The text in pieces that each begin with a space, apart from the first."""
-        if "\0" in text or _ODD_SPACE.search(text):
-            first, *rest = _PLAIN_SPACE.split(text)
-            return [first, *[" " + r for r in rest]]
-        return text.replace(" ", "\0 ").split("\0")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+    def _marked(text: str) -> str:
+        """The text with a zero character where it may be cut; one that holds such characters is encoded whole."""
+        if "\0" in text:
+            return ""
+        return _PLAIN_SPACE.sub("\0 ", text) if _ODD_SPACE.search(text) else text.replace(" ", "\0 ")
 
-    def _words(self, new: list[str]) -> dict[str, bytes]:
-        """The ids of each new word.
+    def _pieces(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of each new piece.
 
-        A call per word costs more than its encoding, so words go in one text, parted by a mark.  Words that
-        hold the mark, or don't begin with a space, are encoded alone.
+        Plain ones, whose number of tokens at an edge is known, are encoded many at a time, which takes half as
+        long, and told apart by these tokens.
         """
-        alone = [w for w in new if MARK in w or w[:1] != " " or len(w) < 2 or w[1].isspace() or w[-1].isspace()]
-        out = {w: self._ids(w).tobytes() for w in alone}
-        plain = [w for w in new if w not in out]
-        mark = self._ids(" " + MARK)
-        ids = self._ids("".join(w + " " + MARK for w in plain)) if plain else mark[:0]
-        ends = 4 * (np.flatnonzero(ids == mark[-1]) + 1)
-        if len(ends) != len(plain):
-            raise ValueError("the tokenizer does not keep the mark apart")
-        raw, begins = ids.tobytes(), [0, *ends[:-1].tolist()]
-        out.update((w, raw[a: b - 4 * len(mark)]) for w, a, b in zip(plain, begins, ends.tolist()))
-        return out
+        words = list(filter(self._plain.fullmatch, new))
+        texts = ["".join(words[k: k + 100]) for k in range(0, len(words), 100)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self._encoded(texts)), dtype="<u4")
+        edges = np.flatnonzero(self._edge[ids])
+        # Punctuation after a word ends as a word of its own.
+        upto = np.cumsum([1 + (self._ends_words and not w[-1].isalpha()) for w in words], dtype=np.int64)
+        if len(edges) != (upto[-1] if words else 0):
+            raise ValueError("the tokenizer does not keep words apart")
+        ends = (4 * (edges[upto - 1] + 1 if self._ends_words else np.append(edges[1:], len(ids)))).tolist()
+        raw = ids.tobytes()
+        out = {word: raw[a:b] for word, a, b in zip(words, [0, *ends], ends)}
+        others = [p for p in new if p not in out]
+        return out | dict(zip(others, self._each(others)))
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self._encoded(texts)]
+
+    def _encoded(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @cache
