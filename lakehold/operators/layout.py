@@ -58,24 +58,28 @@ def compact_table(spark: SparkSession, table: str, target_bytes: int = TARGET_FI
     return n
 
 
-def _order_key(df: DataFrame, col: str) -> Column:
-    """A numeric key with the column's order: numbers as they are, text by its first
-    seven UTF-8 bytes (code-point order)."""
-    dtype = dict(df.dtypes)[col]
-    if dtype == "string":
-        prefix = F.substring(F.encode(F.col(col), "UTF-8"), 1, 7)
-        return F.conv(F.rpad(F.hex(prefix), 14, "0"), 16, 10).cast("double")
-    return F.col(col).cast("double")
+def _order_key(df: DataFrame, col: str, ranges: int) -> Column:
+    """A numeric key with the column's order: numbers as they are, text by its range of values.
+
+    Ranges hold about equally many distinct values and are compared by whole values, so texts with a long
+    common start, such as URLs, are told apart.  Only each range's first value reaches the driver.
+    """
+    if dict(df.dtypes)[col] != "string":
+        return F.col(col).cast("double")
+    ranged = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(ranges, col)
+    firsts = [r.first for r in ranged.groupBy(F.spark_partition_id()).agg(F.min(col).alias("first")).collect()]
+    reached = F.filter(F.lit(firsts) if firsts else F.array().cast("array<string>"), lambda first: first <= F.col(col))
+    return F.when(F.col(col).isNotNull(), F.size(reached).cast("double"))
 
 
 def zorder(df: DataFrame, columns: list[str], files: int, bits: int = 6) -> DataFrame:
     """Cluster rows so that each output partition covers a narrow range of every column.
 
     Each column is cut into 2**bits quantile buckets (approximate quantiles computed by
-    Spark, strings included via an order-preserving key), bucket numbers are
+    Spark, text by its range number), bucket numbers are
     bit-interleaved into one Z-value, and rows are range-partitioned and sorted on it.
     """
-    keyed = df.select("*", *[_order_key(df, c).alias(f"_zk{i}") for i, c in enumerate(columns)])
+    keyed = df.select("*", *[_order_key(df, c, 2 ** bits).alias(f"_zk{i}") for i, c in enumerate(columns)])
     disc = QuantileDiscretizer(
         numBuckets=2 ** bits, relativeError=0.001, handleInvalid="keep",
         inputCols=[f"_zk{i}" for i in range(len(columns))],

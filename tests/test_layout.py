@@ -57,3 +57,13 @@ def test_partitioned_write_spreads_a_hot_value_and_keeps_nulls(spark, tmp_path):
     per_year = back.select("year", F.col("_metadata.file_path").alias("f")).groupBy("year").agg(
         F.countDistinct("f").alias("files")).collect()
     assert max(r.files for r in per_year) > 1
+
+
+def test_zorder_tells_texts_with_a_long_common_start_apart(spark):
+    start = "https://shop.example/products/"
+    rows = [(f"{start}{k:04d}", (k * 37) % 512) for k in range(512)] + [(None, 0)]
+    out = zorder(spark.createDataFrame(rows, "url string, n int"), ["url", "n"], files=8)
+    spans = [r for r in out.groupBy(F.spark_partition_id()).agg(F.min("url").alias("low"), F.max("url").alias("high")).collect() if r.low]
+    widths = [int(r.high[-4:]) - int(r.low[-4:]) for r in spans]
+    assert out.count() == len(rows)
+    assert sum(widths) / len(widths) < 300
