@@ -76,22 +76,24 @@ def cutoffs(sales: DataFrame, initial: int = 730, period: int = 90, horizon: int
         *SERIES_KEYS, F.date_sub("_latest", F.col("_i") * period).alias("cutoff"))
 
 
-def _backtest_group(horizon: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cutoff = pd.Timestamp(pdf["cutoff"].iloc[0])
-        ds = pd.to_datetime(pdf["ds"])
-        train = pdf[(ds <= cutoff) & pdf["y"].notna()]
-        test = pdf[(ds > cutoff) & pdf["y"].notna()].copy()
+def _backtest_series(horizon: int):
+    def errors(series: pd.DataFrame, cutoff) -> pd.DataFrame | None:
+        days = (pd.to_datetime(series["ds"]) - pd.Timestamp(cutoff)).dt.days
+        train, test = series[days <= 0], series[(days > 0) & (days <= horizon)]
         if train.empty or test.empty:
-            return pd.DataFrame(columns=["store", "item", "cutoff", "horizon", "y", "yhat", "yhat_lower", "yhat_upper"])
+            return None
         pred = _predicted(train, day_numbers(test["ds"]))
-        test_days = (pd.to_datetime(test["ds"]) - cutoff).dt.days.to_numpy()
         return pd.DataFrame({
             "store": test["store"].to_numpy(), "item": test["item"].to_numpy(),
-            "cutoff": test["cutoff"].to_numpy(), "horizon": test_days.astype("int32"),
+            "cutoff": cutoff, "horizon": days[test.index].to_numpy(dtype="int32"),
             "y": test["y"].to_numpy(dtype=float), "yhat": pred["yhat"].to_numpy(),
             "yhat_lower": pred["yhat_lower"].to_numpy(), "yhat_upper": pred["yhat_upper"].to_numpy(),
         })
+
+    def run(series: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+        found = [e for cutoff in cuts["cutoff"] if (e := errors(series, cutoff)) is not None]
+        return pd.concat(found) if found else pd.DataFrame(
+            columns=["store", "item", "cutoff", "horizon", "y", "yhat", "yhat_lower", "yhat_upper"])
     return run
 
 
@@ -99,9 +101,10 @@ def backtest(sales: DataFrame, initial: int = 730, period: int = 90, horizon: in
     """Rolling-origin errors by horizon over all series and cutoffs."""
     observed = sales.where(F.col("y").isNotNull()).select(*SERIES_KEYS, "ds", "y").distinct()
     cuts = cutoffs(sales, initial, period, horizon)
-    rows = observed.join(cuts, SERIES_KEYS).where(F.col("ds") <= F.date_add("cutoff", horizon))
     ship_package(sales.sparkSession)
-    preds = rows.groupBy(*SERIES_KEYS, "cutoff").applyInPandas(_backtest_group(horizon), BACKTEST_ROW_SCHEMA)
+    # Each series is sent once, together with its cutoffs.
+    preds = observed.groupBy(*SERIES_KEYS).cogroup(cuts.groupBy(*SERIES_KEYS)).applyInPandas(
+        _backtest_series(horizon), BACKTEST_ROW_SCHEMA)
     err = F.col("y") - F.col("yhat")
     inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
     out = preds.groupBy("horizon").agg(
