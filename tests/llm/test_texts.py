@@ -109,6 +109,40 @@ def test_every_long_shared_run_goes(spark):
     assert found == expected
 
 
+def test_repeated_passages_inside_lines_go(spark):
+    rng = random.Random(6)
+    passage = made_up(rng, 70)
+    whole = " ".join(passage)
+    broken = " ".join(passage[:30]) + "\n" + " ".join(passage[30:])
+    rows = [(1, f"one {whole} two", "", ""), (2, f"top\nthree  {whole}  four\nend", "", ""), (3, f"five {broken} six", "", ""),
+            (4, f"seven {whole}\neight", "", ""), (5, " ".join(["nine", *passage[:49], "ten"]), "", "")]
+    found = {r.doc_id: r for r in delete_repeated_runs(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {k: r.text for k, r in found.items()} == {
+        1: rows[0][1], 2: "top\nthree  four\nend", 3: "five\nsix", 4: "seven\neight", 5: rows[4][1]}
+    assert [tuple(r) for r in found[2].removed_runs] == [(2, 71)]
+
+
+def test_repeated_words_match_brute_force(spark):
+    """A word goes exactly if it lies in a run of 12 words that begins at an earlier place, too."""
+    rng = random.Random(8)
+    pool = made_up(rng, 400)
+    rows, seen, expected = [], set(), {}
+    for doc in range(60):
+        text = []
+        for _ in range(rng.randint(0, 6)):
+            start = rng.randrange(380)
+            text += pool[start: start + rng.randint(1, 40)] * rng.choice([1, 1, 1, 3])
+        rows.append((doc, " ".join(text), "", ""))
+        gone = set()
+        for a in range(len(text) - 11):
+            run = tuple(text[a: a + 12])
+            gone |= set(range(a, a + 12)) if run in seen else set()
+            seen.add(run)
+        expected[doc] = [w for k, w in enumerate(text) if k not in gone]
+    found = delete_repeated_runs(spark.createDataFrame(rows, DOCS), min_words=12).collect()
+    assert {r.doc_id: r.text.split() for r in found} == expected
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(2)
     items = [(k, " ".join(made_up(rng, n))) for k, n in enumerate([14, 30, 59, 200])]
