@@ -1,20 +1,28 @@
 """Multi-start k-means that advances many models in one distributed pass per iteration.
 
 Rows are first reduced to distinct feature tuples with weights (an exact histogram; for
-bounded feature domains it stays small whatever the row count).  Every model (a k and a
-seed) is seeded by weighted k-means++ on a bounded sample of the histogram, then all
-models take Lloyd steps together: one aggregation per iteration computes, for every
-model, each centroid's weighted sum and the model's inertia.  Models that stop moving
-drop out of later passes.  At convergence each centroid is the mean of the rows
-nearest to it (ties to the lower centroid number).
+bounded feature domains it stays small whatever the row count).  Starting points come from
+the whole histogram: a few distributed rounds each draw tuples with a chance that grows with
+their squared distance to those drawn before (k-means||), and every model (a k and a seed) is
+seeded by weighted k-means++ among them.  All models then take Lloyd steps together over
+the full histogram.  Models that stop moving drop out of later passes.  At convergence each
+centroid is the mean of the rows nearest to it (ties to the lower centroid number).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakehold.runtime import ship_package
+
+ROUNDS = 5  # of drawing starting points
+
 
 def histogram(df: DataFrame, features: list[str]) -> DataFrame:
     """Distinct feature tuples with their row counts as weight ``_w`` (NULL rows dropped)."""
@@ -36,128 +44,86 @@ def _kmeanspp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Ge
     return np.array(cents, dtype=float)
 
 
-def _distances(features: list[str], models: dict[int, np.ndarray]) -> tuple[Column, list[tuple[int, int, int]]]:
-    """Per row, one ``(m, c, d)`` struct per model: nearest centroid and squared distance.
-
-    All centroids form one constant array; a single ``transform`` computes every
-    distance, and each model takes ``array_min`` over its own slice of ``(d, c)`` structs
-    (ties go to the lower centroid number).  The plan's size does not grow with k.
-    """
-    entries, slices, off = [], [], 1
-    for m, cents in models.items():
-        for j, c in enumerate(cents):
-            entries.append(F.struct(F.lit(j).alias("c"), *[F.lit(float(v)).alias(f"x{i}") for i, v in enumerate(c)]))
-        slices.append((m, off, len(cents)))
-        off += len(cents)
-    table = F.array(*entries)
-
-    def dist(e: Column) -> Column:
-        d = None
-        for i, f in enumerate(features):
-            t = (F.col(f) - e.getField(f"x{i}")) * (F.col(f) - e.getField(f"x{i}"))
-            d = t if d is None else d + t
-        return F.struct(d.alias("d"), e.getField("c").alias("c"))
-
-    return F.transform(table, dist), slices
-
-
-def _per_model(slices: list[tuple[int, int, int]], dists: Column) -> Column:
-    per_model = []
-    for m, start, k in slices:
-        best = F.array_min(F.slice(dists, start, k))
-        per_model.append(F.struct(F.lit(m).alias("m"), best.getField("c").alias("c"), best.getField("d").alias("d")))
-    return F.array(*per_model)
-
-
-def _lloyd_local(pts: np.ndarray, wts: np.ndarray, cents: np.ndarray, max_iter: int = 300) -> tuple[np.ndarray, float]:
-    """Weighted Lloyd iterations on the (bounded) sample held by the driver."""
-    cents = cents.copy()
-    k = len(cents)
-    for _ in range(max_iter):
-        d = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-        a = d.argmin(axis=1)  # first minimum: ties go to the lower centroid number
-        w = np.bincount(a, weights=wts, minlength=k)
-        sums = np.stack([np.bincount(a, weights=wts * pts[:, i], minlength=k) for i in range(pts.shape[1])], axis=1)
-        new = np.where(w[:, None] > 0, sums / np.maximum(w, 1e-300)[:, None], cents)
-        if np.array_equal(new, cents):
-            break
-        cents = new
-    d = ((pts[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-    return cents, float((wts * d.min(axis=1)).sum())
-
-
-def _restarts(spark, pts: np.ndarray, wts: np.ndarray, specs: list[tuple[int, int]]) -> dict[int, tuple[np.ndarray, float]]:
-    """Run every ``(k, seed)`` start as its own Spark task over the broadcast sample and
-    keep the lowest-inertia start per k.  Only one small row per start comes back."""
-    import pandas as pd
-
-    from lakehold.runtime import ship_package
-
-    ship_package(spark)
-    sample = spark.sparkContext.broadcast((pts, wts))
-    n_dim = pts.shape[1]
-
-    def run(batches):
-        p, w = sample.value
-        for pdf in batches:
-            out = []
-            for k, seed in zip(pdf["k"], pdf["seed"]):
-                rng = np.random.default_rng(int(seed))
-                cents, cost = _lloyd_local(p, w, _kmeanspp(p, w, min(int(k), len(p)), rng))
-                out.append((int(k), int(seed), float(cost), cents.reshape(-1).tolist()))
-            yield pd.DataFrame(out, columns=["k", "seed", "cost", "cents"])
-
-    spec_df = spark.createDataFrame([(int(k), int(s)) for k, s in specs], "k int, seed int")
-    n_tasks = max(1, min(len(specs), spark.sparkContext.defaultParallelism))
-    rows = (spec_df.repartition(n_tasks)
-            .mapInPandas(run, "k int, seed int, cost double, cents array<double>").collect())
-    sample.unpersist()
-    chosen: dict[int, tuple[np.ndarray, float]] = {}
-    for r in sorted(rows, key=lambda r: (r["k"], r["seed"])):
-        cents = np.array(r["cents"], dtype=float).reshape(-1, n_dim)
-        if r["k"] not in chosen or r["cost"] < chosen[r["k"]][1]:
-            chosen[r["k"]] = (cents, r["cost"])
-    return chosen
-
-
-def fit_many(hist: DataFrame, features: list[str], specs: list[tuple[int, int]], max_iter: int = 300,
-             sample_rows: int = 100_000, tol: float = 0.0) -> dict[int, tuple[np.ndarray, float]]:
+def _points(batch: pa.RecordBatch, features: list[str]) -> np.ndarray:
+    return np.stack([batch[f].to_numpy() for f in features], axis=1)
+
+
+def _squares(points: np.ndarray, cents: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+
+
+def _sums(batches: Iterator[pa.RecordBatch], features: list[str], models: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Per model and centroid: weight, cost and weighted feature sums of the rows nearest to it."""
+    total = [np.zeros((len(cents), 2 + len(features))) for cents in models]
+    for batch in batches:
+        points, weights = _points(batch, features), batch["_w"].to_numpy()
+        for cents, sums in zip(models, total):
+            d = _squares(points, cents)
+            nearest = d.argmin(axis=1)  # first minimum: ties go to the lower centroid number
+            for i, x in enumerate([np.ones(len(d)), d.min(axis=1), *points.T]):
+                sums[:, i] += np.bincount(nearest, weights=weights * x, minlength=len(cents))
+    places = [(m, c) for m, cents in enumerate(models) for c in range(len(cents))]
+    columns = [*np.array(places).T, *np.concatenate(total).T]
+    yield pa.record_batch(columns, names=["m", "c", *(f"s{i}" for i in range(2 + len(features)))])
+
+
+def _pass(hist: DataFrame, features: list[str], models: list[np.ndarray]) -> list[np.ndarray]:
+    """The totals of `_sums` over all rows, an array per model."""
+    names = [f"s{i}" for i in range(2 + len(features))]
+    found = hist.select(*features, "_w").mapInArrow(partial(_sums, features=features, models=models),
+                                                    ", ".join(["m long", "c long", *(f"{n} double" for n in names)]))
+    out = [np.zeros((len(cents), len(names))) for cents in models]
+    for row in found.groupBy("m", "c").agg(*[F.sum(n).alias(n) for n in names]).collect():
+        out[row.m][row.c] = row[2:]
+    return out
+
+
+def _drawn(batches: Iterator[pa.RecordBatch], features: list[str], near: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch that can be among the `n` drawn ones: those with the smallest keys."""
+    for batch in batches:
+        chance = batch["_w"].to_numpy() * (_squares(_points(batch, features), near).min(axis=1) if len(near) else 1.0)
+        open_rows = np.flatnonzero(chance > 0)
+        key = -np.log(batch["_u"].to_numpy()[open_rows]) / chance[open_rows]
+        first = np.argsort(key, kind="stable")[:n]
+        yield pa.record_batch([*(batch[f].take(pa.array(open_rows[first])) for f in features), pa.array(key[first])],
+                              names=[*features, "_key"])
+
+
+def starting_points(hist: DataFrame, features: list[str], n: int, seed: int) -> np.ndarray:
+    """Tuples drawn from the whole histogram, `n` in every round, whatever its partitions."""
+    points = np.zeros((0, len(features)))
+    schema = ", ".join(f"`{c}` double" for c in [*features, "_key"])
+    for r in range(ROUNDS):
+        even = (F.shiftrightunsigned(F.xxhash64(*features, F.lit(seed), F.lit(r)), 11) + F.lit(0.5)) * F.lit(2.0 ** -53)
+        rows = (hist.select(*features, "_w", even.alias("_u"))
+                .mapInArrow(partial(_drawn, features=features, near=points, n=n), schema)
+                .orderBy("_key", *features).limit(n).collect())
+        points = np.concatenate([points, np.array([row[:-1] for row in rows], dtype=float).reshape(-1, len(features))])
+    return points
+
+
+def fit_many(hist: DataFrame, features: list[str], specs: list[tuple[int, int]],
+             max_iter: int = 300) -> dict[int, tuple[np.ndarray, float]]:
     """Best model per k over the ``(k, seed)`` specs; returns ``{k: (centroids, inertia)}``.
 
-    Restarts run on a bounded sample of the histogram (the whole histogram when it is
-    small); the best start per k is then refined by distributed Lloyd passes over the
-    full histogram, all ks in the same pass, until no centroid moves.
+    Every start is refined over the full histogram, all in the same passes, until no centroid
+    moves by more than rounding.  Raises a RuntimeError if some still do after `max_iter` passes.
     """
-    total = hist.count()
-    frac = min(1.0, sample_rows / max(total, 1))
-    sample = (hist if frac >= 1.0 else hist.sample(fraction=frac, seed=17)).limit(sample_rows).collect()
-    pts = np.array([[r[f] for f in features] for r in sample], dtype=float)
-    wts = np.array([r["_w"] for r in sample], dtype=float)
-    chosen = _restarts(hist.sparkSession, pts, wts, specs)
-    models = {k: c for k, (c, _) in chosen.items()}
-    cost = {k: float("inf") for k in models}
-    active = set(models)
+    ship_package(hist.sparkSession)
+    points = starting_points(hist, features, 4 * max(k for k, _ in specs), min(seed for _, seed in specs))
+    weights = _pass(hist, features, [points])[0][:, 0]
+    active = [(k, _kmeanspp(points, weights, min(k, len(points)), np.random.default_rng(seed))) for k, seed in specs]
+    best: dict[int, tuple[np.ndarray, float]] = {}
     for _ in range(max_iter):
+        moving = []
+        for (k, cents), sums in zip(active, _pass(hist, features, [cents for _, cents in active])):
+            n, cost = sums[:, :1], float(sums[:, 1].sum())
+            new = np.where(n > 0, sums[:, 2:] / np.where(n > 0, n, 1), cents)
+            if np.abs(new - cents).max() > 1e-12 * np.abs(new).max():
+                moving.append((k, new))
+            elif k not in best or cost < best[k][1]:
+                best[k] = (new, cost)
+        active = moving
         if not active:
-            break
-        ids = sorted(active)
-        dists, slices = _distances(features, {m: models[m] for m in ids})
-        x = hist.select(*features, "_w", dists.alias("_d"))
-        x = x.select(*features, "_w", F.explode(_per_model(slices, F.col("_d"))).alias("_a"))
-        agg = x.groupBy(F.col("_a.m").alias("m"), F.col("_a.c").alias("c")).agg(
-            F.sum("_w").alias("n"),
-            F.sum(F.col("_w") * F.col("_a.d")).alias("cost"),
-            *[F.sum(F.col("_w") * F.col(f)).alias(f) for f in features],
-        ).collect()  # one row per (model, centroid): bounded by the specs
-        new = {m: models[m].copy() for m in ids}
-        new_cost = {m: 0.0 for m in ids}
-        for r in agg:
-            new[r["m"]][r["c"]] = [r[f] / r["n"] for f in features]
-            new_cost[r["m"]] += r["cost"]
-        for m in ids:
-            cost[m] = new_cost[m]
-            moved = float(np.abs(new[m] - models[m]).max()) if len(new[m]) else 0.0
-            models[m] = new[m]
-            if moved <= tol:
-                active.discard(m)
-    return {k: (models[k], cost[k]) for k in models}
+            return best
+    raise RuntimeError(f"{len(active)} of {len(specs)} k-means starts still move after {max_iter} passes")

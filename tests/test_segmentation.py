@@ -1,9 +1,10 @@
 """Segmentation: k-means quality, centroid law and identical scoring on every path."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from lakehold.operators.kmeans import fit_many, histogram
+from lakehold.operators.kmeans import fit_many, histogram, starting_points
 from lakehold.operators.segments import FEATURES, SegmentModel, feature_bounds, order_centroids
 from lakehold.plans.segmentation import Segmentation
 
@@ -81,3 +82,16 @@ def test_histogram_is_exact_weighting(spark):
     assert fit_many(histogram(df, ["a", "b"]), ["a", "b"], [(1, 0)])[1][1] == 0.0
     assert feature_bounds(spark.createDataFrame([(1, 1, 1)], "age int, annual_income int, spending_core int"))
     assert order_centroids([[0, 0, 2], [0, 0, 1]]) == [[0, 0, 1], [0, 0, 2]]
+
+
+def test_kmeans_reports_that_it_did_not_converge(spark):
+    hist = histogram(planted(spark, n=500), FEATURES)
+    with pytest.raises(RuntimeError, match="still move after 1 passes"):
+        fit_many(hist, FEATURES, [(4, 0)], max_iter=1)
+
+
+def test_starting_points_come_from_all_rows(spark):
+    """One far tuple among 200,000 is always drawn."""
+    hist = spark.range(200_000).selectExpr("IF(id = 77, 1e9D, CAST(id AS DOUBLE)) AS a", "1D AS _w")
+    assert 1e9 in starting_points(hist, ["a"], 4, 0)
+    assert len(fit_many(hist.where("a < 3"), ["a"], [(2, 0)])[2][0]) == 2
