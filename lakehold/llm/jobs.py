@@ -18,8 +18,11 @@ from lakehold.llm import (
     near_duplicates,
     packing,
     passage_quality,
+    periodic_runs,
     quality_rules,
     repeated_runs,
+    sentence_pieces,
+    source_divergence,
     token_store,
     warc,
 )
@@ -101,3 +104,29 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place and checksum, read back from binary token shards through their index."""
     shards = token_store.write_tokens(read_source(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return token_store.read_checksums(shards)
+
+
+def sentence_pieces_read_back(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_pieces(read_source(spark, source_dir, "documents"), model)
+    return sentence_pieces.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("text"), 256).alias("decoded_sha256"))
+
+
+def diverging_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(read_source(spark, source_dir, "documents"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document the number of periodic runs, the run that repeats most often, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_periodic_runs(docs)
+    most = F.expr("aggregate(runs, get(runs, 0), (m, r) -> IF(r.length * m.period > m.length * r.period, r, m))")
+    lines = F.expr("transform(runs, r -> concat(concat_ws(',', r.start, r.length, r.period), '\n'))")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(F.col("text"), 256).alias("collapsed_sha256"))
