@@ -13,9 +13,8 @@ on the full shingle sets count.  With the default 32 bands of 5 coordinates, a p
 Groups of copies may be huge, so no step pairs all members of a group:
 
 * documents with equal shingle sets are one class, represented by its smallest id;
-* each class is first compared with the smallest document it shares a band with, then with the
-  first document of each of its bands;
-* what then still lies outside the main component of a shared band is compared, in blocks, with the
+* each class is first compared with the smallest document it shares a band with;
+* what then still lies outside the main component of a shared band is compared, in blocks, with all
   documents of that component's bands.
 """
 
@@ -26,6 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ from lakehold.llm.common import keyed_texts, mixed, saved, shingles
 from lakehold.runtime import new_workspace, ship_package
 
 BLOCK = 2048  # hashed values per step of a sketch
-QUERIES = 16  # documents of a block that others are compared with
-PART = 64  # documents of a component that are compared in one place
+PART, SHINGLES = 1024, 1 << 20  # documents and shingles that are compared with as many others in one place
+COLUMNS = 4096  # shingles of a matrix
+NO_DOCUMENT = np.iinfo(np.int64).max
 
 
 def sketch(items: np.ndarray, size: int) -> np.ndarray:
@@ -91,33 +92,71 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     close = F.least(F.size("of_a"), F.size("of_b")) * 100 >= F.greatest(F.size("of_a"), F.size("of_b")) * percent
     both = F.when(close, F.size(F.array_intersect("of_a", "of_b"))).otherwise(0)
     return (pairs.join(right, "b").join(left, "a").select("a", "b", sizes.alias("sizes"), both.alias("both"))
-            .where(F.expr(f"100 * both >= {percent} * (sizes - both)")).select("a", "b").distinct())
+            .where(F.expr(f"100 * both >= {percent} * (sizes - both)")).select("a", "b"))
+
+
+def shared_counts(a: pa.ListArray, b: pa.ListArray) -> np.ndarray:
+    """How many elements each set of `a` has in common with each set of `b`."""
+    both = np.intersect1d(a.flatten().to_numpy(), b.flatten().to_numpy())
+    sides = []
+    for sets in (a, b):
+        items = sets.flatten().to_numpy()
+        column = np.minimum(np.searchsorted(both, items), max(len(both) - 1, 0))
+        known = np.flatnonzero(both[column] == items) if len(both) else column[:0]
+        known = known[np.argsort(column[known], kind="stable")]
+        sides.append((np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())[known], column[known]))
+    out = np.zeros((len(a), len(b)), dtype=np.float32)
+    for start in range(0, len(both), COLUMNS):
+        matrices = []
+        for sets, (row, column) in zip((a, b), sides):
+            here = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            matrix = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+            matrix[row[here], column[here] - start] = 1
+            matrices.append(matrix)
+        out += matrices[0] @ matrices[1].T
+    return out
 
 
-def _apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(docs: pa.Table, percent: int) -> pa.Table:
+    """Components that are linked between the documents outside and all those near, each with the smallest one it reaches."""
+    outside, near = docs.filter(docs["outside"]), docs.filter(pc.invert(docs["outside"]))
+    sets = [pa.concat_arrays(t["shingles"].chunks) if len(t) else pa.array([], pa.list_(pa.int64())) for t in (outside, near)]
+    sizes = [s.value_lengths().to_numpy().astype(np.int64) for s in sets]
+    linked = (100 + percent) * shared_counts(*sets).astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1])
+    rows, columns = (t["component"].to_numpy() for t in (outside, near))
+    of_column, before = columns, None
+    while before is None or (of_column != before).any():
+        before = of_column
+        of_row = np.where(linked, of_column, rows[:, None]).min(axis=1, initial=NO_DOCUMENT)
+        of_column = np.minimum(of_column, np.where(linked, of_row[:, None], NO_DOCUMENT).min(axis=0, initial=NO_DOCUMENT))
+    links = np.unique(np.stack([np.append(rows, columns), np.append(of_row, of_column)], axis=1), axis=0)
+    links = links[links[:, 0] != links[:, 1]]
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _apart(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Links of documents that share a band with a component but are not part of it.
 
-    Bands are gathered by their main component.  What lies outside it is packed into blocks of some
-    `QUERIES` documents, and each document of these bands is compared with whole blocks, so no pair becomes a row.
+    Bands are gathered by their main component.  The documents outside it meet all documents of these bands in
+    blocks of bounded size, which are compared as matrices, so no pair becomes a row.
     """
     main = (members.groupBy("band").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
                                         F.max("component").alias("high")).where("low < high").select("band", "main"))
     near = members.join(main, "band").select("main", "doc", "component").distinct()
-    counts = near.groupBy("main").agg(
-        F.ceil(F.count_if(F.col("component") != F.col("main")) / QUERIES).alias("blocks"),
-        F.ceil(F.count("*") / PART).alias("parts"))
-    # A large component is dealt out in parts, each of which meets every block.
-    near = near.join(counts, "main").withColumn("part", F.expr("pmod(xxhash64(doc), parts)")).join(sets, "doc")
-    queries = (near.where("component != main").withColumn("block", F.expr("pmod(xxhash64(doc, 1), blocks)"))
-               .groupBy("main", "block").agg(F.first("parts").alias("parts"),
-                                             F.collect_list(F.struct("doc", "component", "shingles")).alias("queries"))
-               .select("main", "queries", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-    sizes = "size(q.shingles) + size(shingles)"
-    both = "size(array_intersect(q.shingles, shingles))"
-    similar = F.expr(f"""transform(filter(queries, q -> q.component != component
-        AND 100 * least(size(q.shingles), size(shingles)) >= {percent} * greatest(size(q.shingles), size(shingles))
-        AND (100 + {percent}) * {both} >= {percent} * ({sizes})), q -> q.doc)""")
-    return near.join(queries, ["main", "part"]).select(F.col("doc").alias("a"), F.explode(similar).alias("b")).distinct()
+    near = saved(near.join(sets, "doc"), f"{folder}/near")
+    parts = f"greatest(ceil(count(*) / {PART}), ceil(sum(size(shingles)) / {SHINGLES}))"
+    others = near.groupBy("main").agg(F.expr(parts).alias("parts"))
+    outside = near.where("component != main").groupBy("main").agg(F.expr(parts).alias("blocks"))
+    near = near.join(others.join(outside, "main"), "main")
+    queries = near.where("component != main").selectExpr(
+        "main", "explode(sequence(0, parts - 1)) AS part", "pmod(xxhash64(doc, 1), blocks) AS block", "true AS outside", "component", "shingles")
+    near = near.selectExpr(
+        "main", "pmod(xxhash64(doc), parts) AS part", "explode(sequence(0, blocks - 1)) AS block", "false AS outside", "component", "shingles")
+
+    def linked(docs: pa.Table) -> pa.Table:
+        return _linked(docs, percent)
+
+    return queries.union(near).groupBy("main", "part", "block").applyInArrow(linked, "a long, b long")
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -173,18 +212,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = saved(_verified(nearest, sets, percent), f"{work}/links-0")
     found = connected_components(links, f"{work}/components-0")
 
-    def labelled() -> DataFrame:
-        return members.join(found, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-
-    firsts = (labelled().join(found.toDF("first", "of_first"), "first", "left")
-              .where("component != coalesce(of_first, first)"))
-    more = _verified(firsts.select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct(), sets, percent)
-    links = links.union(saved(more, f"{work}/links-1"))
+    labelled = members.join(found, "doc", "left").select("band", "doc", F.coalesce("component", "doc").alias("component"))
+    links = links.union(saved(_apart(saved(labelled, f"{work}/labelled"), sets, percent, work), f"{work}/links-1"))
     found = connected_components(links, f"{work}/components-1")
 
-    links = links.union(saved(_apart(saved(labelled(), f"{work}/labelled"), sets, percent), f"{work}/links-2"))
-    found = connected_components(links, f"{work}/components-2")
-
     whole = classes.join(found.withColumnRenamed("doc", "class"), "class", "left").select(
         "set_key", F.coalesce("component", "class").alias("class"))
     return sketches.join(whole, "set_key", "left").select(

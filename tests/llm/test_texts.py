@@ -203,3 +203,31 @@ def test_column_names_cannot_clash(spark):
     row = spark.createDataFrame([("t", 1, 2, 3)], "text string, words int, runs int, n_words int")
     assert with_statistics(row).select("row.*").first() == ("t", 1, 2, 3)
     assert with_statistics(row).select(F.col("n_words")).first() == (1,)
+
+
+def test_large_groups_of_near_copies_match_brute_force(spark):
+    """Two to five edits each: some copies are linked to most of the group, some to a few members, some to none."""
+    rng = random.Random(12)
+    base = made_up(rng, 90)
+    rows = []
+    for k in range(1300):
+        copy = list(base)
+        for _ in range(rng.randint(2, 5)):
+            copy[rng.randrange(len(copy))] = f"new{rng.randrange(10 ** 6)}"
+        rows.append((k, " ".join(copy), "", ""))
+    sets = [pair_set(text) for _, text, *_ in rows]
+    component = list(range(len(rows)))
+
+    def root(k):
+        while component[k] != k:
+            k = component[k]
+        return k
+
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        both = len(sets[a] & sets[b])
+        if 180 * both >= 80 * (len(sets[a]) + len(sets[b])):
+            low, high = sorted((root(a), root(b)))
+            component[high] = low
+    found = near_duplicates(spark.createDataFrame(rows, DOCS), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: root(k) for k in range(len(rows))}
+    assert 100 < len({r.component_id for r in found}) < 1200
