@@ -3,8 +3,8 @@
 Texts longer than a sequence are cut; their full pieces are sequences already.  The other pieces are
 packed where they lie: every partition places them, longest first, into the fullest bin with room.  Nearly
 full bins are final.  The others become items of the next round, in which fewer partitions
-merge them by the same rule, and so on up a tree, until one small round is left.  Each round accepts
-somewhat emptier bins, so the number of items shrinks geometrically and no task sees all of them.
+merge them by the same rule, and so on up a tree, until one task holds what is left, or until a round over
+many tasks merges less than one item in a hundred: then the rest does not fit together.
 
 A bin carries its members (at most one per token of its length), so a final bin needs no join.
 """
@@ -68,10 +68,7 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[int]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch], capacity: int, last: bool) -> Iterator[pa.RecordBatch]:
-    """Best-fit the items of a partition, longest first; `final` marks the bins that are done.
-
-    At least three quarters of the bins are, the fullest ones, and all that are 98% full.
-    """
+    """Best-fit the items of a partition, longest first; `final` marks the bins that are 98% full, or all."""
     batches = [b for b in batches if len(b)]
     if not batches:
         return
@@ -83,11 +80,10 @@ def _merge(batches: Iterator[pa.RecordBatch], capacity: int, last: bool) -> Iter
     members = pa.concat_arrays(table["members"].chunks).take(pa.array(order[by_bin]))
     ends = np.cumsum(np.bincount(bins[by_bin], weights=members.value_lengths().to_numpy())).astype(np.int32)
     filled = np.bincount(bins, weights=size[order]).astype(np.int32)
-    enough = min(0.98 * capacity, np.quantile(filled, 0.25, method="lower"))
     yield pa.record_batch({
         "size": filled,
         "members": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), members.flatten()),
-        "final": pa.array(last | (filled >= enough)),
+        "final": pa.array(last | (filled >= 0.98 * capacity)),
     })
 
 
@@ -121,16 +117,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
         partial(_pieces, tokenizer=tokenizer, capacity=capacity, end_id=end_id), _PIECES), f"{work}/pieces")
     items = pieces.select(F.col("length").alias("size"), F.array(F.struct("*")).alias("members"))
     full, items = items.where(F.col("size") == capacity), items.where(F.col("size") < capacity)
-    done, step = [full], 0
-    while True:
-        tasks = -(-items.count() // items_per_task)
-        bins = saved(items.repartition(max(1, tasks)).mapInArrow(
-            partial(_merge, capacity=capacity, last=tasks <= 1), f"size int, members array<{_MEMBER}>, final boolean"),
+    done, step, left, before = [full], 0, items.count(), None
+    while before is None or 0 < left < 0.99 * before:
+        tasks = max(1, -(-left // items_per_task))
+        bins = saved(items.repartition(tasks).mapInArrow(
+            partial(_merge, capacity=capacity, last=tasks == 1), f"size int, members array<{_MEMBER}>, final boolean"),
             f"{work}/round-{step}")
         done.append(bins.where("final").select("size", "members"))
-        if tasks <= 1:
-            break
         items, step = bins.where("NOT final").select("size", "members"), step + 1
+        before, left = left, items.count()
+    done.append(items)
     sequences = reduce(DataFrame.union, done).withColumn("sequence_id", F.monotonically_increasing_id())
     sequences = saved(sequences, f"{work}/sequences")
     return sequences.mapInArrow(_placed, f"{_PIECES}, sequence_id long, offset long").withColumnRenamed("doc", id_col)

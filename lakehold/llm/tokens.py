@@ -2,8 +2,8 @@
 
 A space between two other characters always separates tokens in the tokenizers used here, and the ids of
 " word" do not depend on what stands around it.  Texts are cut there, each distinct piece is encoded
-once, and the texts' ids are put together from the pieces; other white space is left inside the
-pieces, which keeps the ids equal to those of the whole text.
+once, and the texts' ids are put together from the pieces.  Other white space is left inside the
+pieces where the tokenizer keeps it, so the ids equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 
 _ODD_SPACE = re.compile(r"\s | \s")
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_BLANKS = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ž"  # each stays one letter in lower case
 MAX_WORDS = 400_000  # remembered per worker, about 80 MB
 LONG = 64  # characters from which a piece is not remembered
 
@@ -34,7 +36,7 @@ class TextEncoder:
         # Vocabularies mark either the tokens that end a word or those that begin with a space.
         tokens = self._tokenizer.get_vocab(with_added_tokens=False)
         self._ends_words = any(t.endswith("</w>") for t in tokens)
-        self._plain = re.compile(r" [A-Za-z]+[!-&(-/:-@\[-`{-~]*" if self._ends_words else r" \S(?:[^ ]*\S)?")
+        self._plain = re.compile(rf" [{_LETTERS}]+[!-&(-/:-@\[-`{{-~]*" if self._ends_words else r" \S(?:[^ ]*\S)?")
         self._edge = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._edge[[i for t, i in tokens.items() if (t.endswith("</w>") if self._ends_words else t[0] == "Ġ")]] = True
 
@@ -56,11 +58,12 @@ class TextEncoder:
         out = [ids[a:b].to_pybytes() if b > a else b"" for a, b in zip(ends, ends[1:])]
         return [self._each([text])[0] if "\0" in text else ids for text, ids in zip(texts, out)]
 
-    @staticmethod
-    def _marked(text: str) -> str:
+    def _marked(self, text: str) -> str:
         """The text with a zero character where it may be cut; one that holds such characters is encoded whole."""
         if "\0" in text:
             return ""
+        if self._ends_words:
+            text = _BLANKS.sub(" ", text)  # such tokenizers drop all white space
         return _PLAIN_SPACE.sub("\0 ", text) if _ODD_SPACE.search(text) else text.replace(" ", "\0 ")
 
     def _pieces(self, new: list[str]) -> dict[str, bytes]:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from lakehold.llm import chat, warc
 from lakehold.llm.domain_scores import domain_scores
 from lakehold.llm.jobs import tokenizer_file
-from lakehold.llm.packing import pack_documents
+from lakehold.llm.packing import best_fit, pack_documents
 from lakehold.llm.passage_quality import fit_passage_quality, score_passage_quality
 from lakehold.llm.token_store import PerfectHash, Shard, read_checksums, write_tokens
 
@@ -90,6 +90,18 @@ def test_token_shards_hold_the_whole_texts(spark):
         assert (Shard(path).find(np.arange(10_000, 30_000))[1] == -1).all()
 
 
+def test_many_packing_tasks_need_few_more_sequences_than_one(spark):
+    """Texts of any length up to a sequence, and texts of which no two fit together."""
+    rng = random.Random(3)
+    for lengths in ([rng.randint(1, 60) for _ in range(6000)], [rng.randint(40, 60) for _ in range(2000)]):
+        docs = spark.createDataFrame([(k, "word " * n) for k, n in enumerate(lengths)], "doc_id long, text string")
+        packed = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=64, items_per_task=700)
+        sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length")).collect()
+        alone = max(best_fit(sorted((n + 1 for n in lengths), reverse=True), 64)) + 1
+        assert sum(r.length for r in sequences) == sum(lengths) + len(lengths) and max(r.length for r in sequences) <= 64
+        assert alone <= len(sequences) <= 1.01 * alone
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(1)
     rows = [(k, t) for k, t in enumerate(TEXTS)] + [(k, "word " * rng.randint(0, 60)) for k in range(20, 400)]
