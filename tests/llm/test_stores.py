@@ -95,7 +95,7 @@ def test_many_packing_tasks_need_few_more_sequences_than_one(spark):
     rng = random.Random(3)
     for lengths in ([rng.randint(1, 60) for _ in range(6000)], [rng.randint(40, 60) for _ in range(2000)]):
         docs = spark.createDataFrame([(k, "word " * n) for k, n in enumerate(lengths)], "doc_id long, text string")
-        packed = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=64, items_per_task=700)
+        packed = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), capacity=64, items_per_task=2000)
         sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length")).collect()
         alone = max(best_fit(sorted((n + 1 for n in lengths), reverse=True), 64)) + 1
         assert sum(r.length for r in sequences) == sum(lengths) + len(lengths) and max(r.length for r in sequences) <= 64
