@@ -27,17 +27,16 @@ from lakehold.functions import parse_mdy_utc, pseudonymize, title_case, try_cast
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.quality import CORRECT_SCHEMA, GOLD_RULES, VALID_ID, RuleCheck
 from lakehold.runtime import list_dir, new_workspace, path_exists, read_text, table_path, write_text
+from lakehold.sources.csv_files import read_csv_files
 from lakehold.sources.landing import (
     discover_files_stream,
     first_landing,
     landed_since,
-    read_csv_by_header,
     read_folder_stream,
     read_landing_stream,
 )
 from lakehold.sources.spend import SILVER_SCHEMA as SPEND_SCHEMA
-from lakehold.sources.spend import SPEND_COLUMNS
-from lakehold.sources.spend import type_spend
+from lakehold.sources.spend import spend_fields, type_spend
 from lakehold.sources.users import (
     BRONZE_SCHEMA,
     USER_FIELDS,
@@ -305,7 +304,7 @@ class MedallionPipeline:
             if self.landing_format == "files":
                 # Discovered file names only: read the batch's files, binding columns by header.
                 files = [r.file_name for r in batch.select("file_name").collect()]
-                batch = read_csv_by_header(self.spark, files, SPEND_COLUMNS)
+                batch = spend_fields(read_csv_files(self.spark, files))
             rows = self._new_files(batch, self.spend_files, batch_id)
             rc = RuleCheck("spend_silver", [VALID_ID])
             out = rc.apply(type_spend(rows))

@@ -110,34 +110,6 @@ def first_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_csv_by_header(spark: SparkSession, files: list[str], columns: list[str]) -> DataFrame:
-    """Read CSV files whose headers may order columns differently, binding by header name.
-
-    Files are grouped by header; each group is read with an all-text schema in its own
-    column order and then selected by name, so a reordered header never swaps values.
-    Columns a header lacks read as NULL; extra columns are ignored.
-    """
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f in files:  # bounded by the files of one micro-batch
-        names = tuple(c.strip() for c in first_line(spark, f).split(","))
-        groups.setdefault(names, []).append(f)
-    parts = []
-    for names, paths in groups.items():
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = spark.read.schema(schema).option("header", "true").option("enforceSchema", "true").csv(paths)
-        meta = [F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("int").alias("line_no"),
-                F.col("_metadata.file_modification_time").alias("arrived_at")]
-        parts.append(df.select(*meta, *[(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c)
-                                        for c in columns]))
-    if not parts:
-        cols = ", ".join(f"{c} string" for c in columns)
-        return spark.createDataFrame([], f"file_name string, line_no int, arrived_at timestamp, {cols}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def landed_files(lines: DataFrame, source: str, distinct_lines: bool) -> DataFrame:
     """One row per landed file: line count, number of deliveries, first and last landing."""
     lines_expr = F.count_distinct("line_no") if distinct_lines else F.count(F.lit(1))

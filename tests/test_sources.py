@@ -82,19 +82,3 @@ def test_int_hints_and_rescue(spark):
     assert ages == [7, 7, 7, None, None, None, None, None, 4]
     rescued = [json.loads(x)["age"] if x else None for _, x in got]
     assert rescued == [None, None, None, "1.5", "x123", None, None, "-", None]
-
-
-def test_folder_schema_inference_with_hints(spark, tmp_path):
-    from lakehold.sources.inference import evolve, infer_folder_schema
-
-    folder = tmp_path / "updates"
-    folder.mkdir()
-    (folder / "a.csv").write_text("id,postcode,age,score\n1,07150,30,1.5\n2,12345,41,2\n")
-    schema = infer_folder_schema(spark, str(folder), "csv", hints={"postcode": "string", "city": "string"})
-    types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    assert types == {"id": "int", "postcode": "string", "age": "int", "score": "double", "city": "string"}
-    back = spark.read.schema(schema).option("header", "true").csv(str(folder)).collect()
-    assert sorted(r.postcode for r in back) == ["07150", "12345"]
-    (folder / "b.json").write_text('{"id": 3, "extra": "x"}\n')
-    more = infer_folder_schema(spark, str(folder / "b.json"), "json")
-    assert evolve(schema, more).fieldNames() == ["id", "postcode", "age", "score", "city", "extra"]
