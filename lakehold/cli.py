@@ -38,7 +38,6 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--format", default="log", choices=["log", "json"],
                    help="landing log table, or folder of JSON change files (types inferred)")
     c.add_argument("--checkpoints", default=None)
-    c.add_argument("--buckets", type=int, default=64)
     for sp in (r, c):
         sp.add_argument("--shuffle-partitions", type=int, default=2000,
                         help="upper bound; adaptive execution coalesces small partitions")
@@ -64,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         print(f"users_gold rows: {rows}")
     else:
         feed = CUSTOMER_FEED if args.feed == "customers" else TRANSACTION_FEED
-        flow = ChangeFlow(spark, args.prefix, args.changes, feed, args.checkpoints, buckets=args.buckets,
+        flow = ChangeFlow(spark, args.prefix, args.changes, feed, args.checkpoints,
                           landing_format=args.format, hints={"operation_date": "string", "id": "string"})
         flow.ingest()
         flow.apply()

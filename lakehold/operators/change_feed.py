@@ -41,7 +41,7 @@ class FeedSpec:
     def state_schema(self, types: dict[str, str]) -> str:
         cols = [f"{self.key} {types[self.key]}", "_seq timestamp", "arrived_at timestamp", "_del int"]
         cols += [f"{c} {types[c]}" for c in self.payload[3:]]
-        return ", ".join(cols + ["_bucket int"])
+        return ", ".join(cols)
 
     def order(self) -> list[Column]:
         return [F.col("_seq"), F.col("arrived_at"), F.col("_del"), *[F.col(c) for c in self.tiebreak]]

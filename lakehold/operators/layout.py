@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakehold.runtime import delete_created, remember_created
@@ -98,6 +100,42 @@ def zorder(df: DataFrame, columns: list[str], files: int, bits: int = 6) -> Data
     return out.drop("_z", "_t", *[f"_zk{i}" for i in range(len(columns))], *[f"_zb{i}" for i in range(len(columns))])
 
 
+def _join_same(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on keys of which NULL equals NULL; `other` adds its remaining columns."""
+    renamed = other.withColumnsRenamed({c: f"_k{i}" for i, c in enumerate(keys)})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(keys)])
+    return df.join(renamed, same).drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def _cut(df: DataFrame, within: list[str], column: str, name: str, ranges: Callable[[Column], Column]) -> DataFrame:
+    """Number ranges of a column's values within each group, so that a range holds about equally many rows.
+
+    `ranges` is their number for a group of so many rows.  Only distinct values are sorted, and NULL is the lowest.
+    """
+    group = Window.partitionBy(*within)
+    ordered = group.orderBy(F.col(column).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    total, before = F.sum("_n").over(group), F.coalesce(F.sum("_n").over(ordered), F.lit(0))
+    counts = df.groupBy(*within, column).agg(F.count("*").alias("_n"))
+    return _join_same(df, counts.select(*within, column, F.floor(before * ranges(total) / total).alias(name)), [*within, column])
+
+
+def write_clustered_partitions(df: DataFrame, path: str, partition: str, first: str, second: str, rows_per_file: int) -> None:
+    """Write one folder per value of `partition`, whose files each cover a narrow range of two other columns.
+
+    Every folder is cut by its own values: into ranges of `first`, and each of these into ranges of `second`.
+    A range is a file, so a filter on any of the three columns skips files.
+    """
+    def files(rows: Column) -> Column:
+        return F.ceil(rows / F.lit(rows_per_file))
+
+    cut = _cut(df, [partition], first, "_slab", lambda rows: F.ceil(F.sqrt(files(rows))))
+    cut = _cut(cut, [partition, "_slab"], second, "_cell", files)
+    place = [partition, "_slab", "_cell"]
+    numbered = cut.select(*place).distinct().withColumn("_file", F.row_number().over(Window.orderBy(*place)) - 1)  # a row per file
+    out = _join_same(cut, numbered, place).repartitionById(max(1, numbered.count()), F.col("_file").cast("int"))
+    out.select(*df.columns).write.partitionBy(partition).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` partitioned by ``column`` with files of a sensible size.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from lakehold.plans import medallion as M
 from lakehold.plans import users as _users
 from lakehold.plans.users import bronze, gold_inner
-from lakehold.runtime import new_workspace, table_path
+from lakehold.runtime import is_directory, list_dir, new_workspace, table_path
 from lakehold.sources.users import USER_TABLE_FIELDS
 
 USER_TABLE_DDL = ", ".join(["id BIGINT"] + [f"{c} STRING" for c in USER_TABLE_FIELDS[1:]])
@@ -84,6 +85,22 @@ def register_external(spark: SparkSession, name: str, location: str, fmt: str =
     return spark.table(name)
 
 
+def register_folder(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Register every subfolder as a table of its name in the current database, read in place.
+
+    Returns `table_name`, `column_names` (sorted) and `row_count` of each.  Tables that exist already are left as they are,
+    and only a table's definition is ever dropped, never its files.
+    """
+    found = []
+    for name in list_dir(spark, folder):
+        if is_directory(spark, f"{folder}/{name}") and not name.startswith(("_", ".")):
+            table = register_external(spark, f"`{name}`", f"{folder}/{name}", fmt)
+            found.append(table.agg(F.count("*").alias("row_count")).select(
+                F.lit(name).alias("table_name"), F.array(*map(F.lit, sorted(table.columns))).alias("column_names"), "row_count"))
+    schema = "table_name string, column_names array<string>, row_count bigint"
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+
+
 def register_external_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales files as a table of the current database; each location has a table name of its own."""
     location = table_path(source_dir, "store_sales")

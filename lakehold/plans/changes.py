@@ -230,8 +230,8 @@ def cdc_apply_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{ws}/customers_silver")
 
 
-def cdc_incremental_apply(spark: SparkSession, source_dir: str, buckets: int = 16) -> DataFrame:
-    flow = flow_for(spark, source_dir, "customers-incremental", buckets=buckets)
+def cdc_incremental_apply(spark: SparkSession, source_dir: str) -> DataFrame:
+    flow = flow_for(spark, source_dir, "customers-incremental")
     flow.ingest()
     flow.apply()
     return flow.current()

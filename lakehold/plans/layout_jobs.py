@@ -3,40 +3,28 @@ partition the gold users table."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.operators.layout import (
     TARGET_FILE_BYTES,
-    compact_table,
     file_sizes,
     files_needed,
+    write_clustered_partitions,
     write_partitioned,
     zorder,
 )
 from lakehold.plans import changes as C
 from lakehold.plans.users import GOLD_USERS_INNER, gold_inner
-from lakehold.runtime import new_workspace, remember_created, session_time_zone
-
-
-def _database(spark: SparkSession, workspace: str, name: str) -> str:
-    db = f"{name}_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{workspace}/{db}.db'")
-    return db
+from lakehold.runtime import new_workspace, remember_created, session_time_zone, size_of
 
 
 def compact_files(spark: SparkSession, source_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Build customers bronze incrementally, register it, then compact it in place."""
-    flow = C.flow_for(spark, source_dir, "customers-compact")
+    """Load customers bronze file by file, then merge its small files; it stays the table that later changes are added to."""
+    flow = C.flow_for(spark, source_dir, "customers-compact", files_per_batch=1)
     flow.ingest()
-    db = _database(spark, flow.prefix, "lakehold_layout")
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in flow.bronze.schema.fields)
-    spark.sql(f"CREATE TABLE {db}.customers_bronze ({cols}) USING parquet "
-              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{flow.bronze.path}'")
-    compact_table(spark, f"{db}.customers_bronze", target_bytes)
-    return spark.table(f"{db}.customers_bronze").select(*C.BRONZE_COLUMNS)
+    flow.bronze.compact(target_bytes)
+    return flow.bronze.read().select(*C.BRONZE_COLUMNS)
 
 
 def zorder_layout(spark: SparkSession, source_dir: str, columns=("firstname", "postcode"),
@@ -53,15 +41,29 @@ def zorder_layout(spark: SparkSession, source_dir: str, columns=("firstname", "p
     return spark.read.parquet(out)
 
 
+def _with_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    tz = session_time_zone(spark)
+    created = F.col("creation_date") if tz in ("UTC", "Etc/UTC") else F.to_utc_timestamp("creation_date", tz)
+    return gold_inner(spark, source_dir).withColumn("creation_year", F.year(created))
+
+
 def partition_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write gold users partitioned by the UTC year of creation (NULL years together)."""
     ws = new_workspace(spark, "users-by-year")
-    tz = session_time_zone(spark)
-    created = F.col("creation_date") if tz in ("UTC", "Etc/UTC") else F.to_utc_timestamp("creation_date", tz)
-    g = gold_inner(spark, source_dir).withColumn("creation_year", F.year(created))
+    g = _with_year(spark, source_dir)
     write_partitioned(g, f"{ws}/users_gold", "creation_year")
-    back = spark.read.parquet(f"{ws}/users_gold")
-    return back.select(*g.columns).withColumn("creation_year", F.col("creation_year").cast("int"))
+    return spark.read.schema(g.schema).parquet(f"{ws}/users_gold").select(*g.columns)
+
+
+def partitioned_zorder_layout(spark: SparkSession, source_dir: str, target_bytes: int = TARGET_FILE_BYTES,
+                              min_files: int = 64) -> DataFrame:
+    """Write gold users by the year of creation, each year clustered on firstname and postcode."""
+    ws = new_workspace(spark, "users-by-year-clustered")
+    _with_year(spark, source_dir).write.parquet(f"{ws}/plain")
+    plain = spark.read.parquet(f"{ws}/plain")
+    files = max(min_files, files_needed(size_of(spark, f"{ws}/plain"), target_bytes))
+    write_clustered_partitions(plain, f"{ws}/users_gold", "creation_year", "firstname", "postcode", max(1, plain.count() // files))
+    return spark.read.schema(plain.schema).parquet(f"{ws}/users_gold").select(*plain.columns)
 
 
 # Reference SQL (DuckDB): layout jobs keep the gold rows; partitioning adds the UTC year.

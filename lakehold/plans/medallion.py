@@ -88,8 +88,9 @@ def silver_users_titlecase(bronze: DataFrame) -> DataFrame:
     )
 
 
-def silver_users_typed(bronze: DataFrame) -> DataFrame:
+def silver_users_typed(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return bronze.select(
+        *keep,
         try_cast("id", "int").alias("id"),
         pseudonymize("email").alias("email"),
         "firstname", "lastname", "address", "city", "postcode",
@@ -173,7 +174,7 @@ class MedallionPipeline:
         self.silver = BatchTable(spark, f"{self.prefix}/users_silver", SILVER_TYPED_SCHEMA)
         self.gold = BatchTable(spark, f"{self.prefix}/users_gold", GOLD_CHECKED_SCHEMA)
         self.gold_inner = BatchTable(spark, f"{self.prefix}/users_gold_inner", GOLD_INNER_SCHEMA)
-        self.runs: dict[str, list[dict]] = {}
+        self._logged: dict[str, int] = {}
 
     # -- helpers
     def _run(self, stream: DataFrame, process, checkpoint: str) -> None:
@@ -182,17 +183,20 @@ class MedallionPipeline:
         else:
             run_once(stream, process, checkpoint)
 
-    def _record(self, dataset: str, rows: int, quality: dict | None) -> None:
-        """Keep one micro-batch's output rows and rule counts for the stage's run log."""
-        self.runs.setdefault(dataset, []).append({"output_rows": rows, **(quality or {})})
+    def _log_run(self, dataset: str, table: BatchTable, inputs: list[str], flow_type: str) -> None:
+        """Log the stage's definition and one COMPLETED event summing its batches since the last one that was logged.
 
-    def _log_run(self, dataset: str, inputs: list[str], flow_type: str) -> None:
-        """Log the stage's definition and one COMPLETED event summing its micro-batches."""
+        The counts come from the batches' own notes, so those of a run that was stopped are logged by the next.
+        """
         if self._mode is not None and self._mode.continuous:
-            return  # a running stream has no end; its counts stay per batch in ``runs``
-        runs = self.runs.pop(dataset, [])
+            return  # a running stream has no end; the next refresh logs its batches
+        mark = f"{self.checkpoints}/logged/{dataset}"
+        batches = table.complete(since=int(read_text(self.spark, mark) or 0))
+        runs = [n for n in map(table.notes, batches) if n]
+        if batches:
+            self._logged[mark] = batches[-1] + 1
         self.log.definition(dataset, inputs, flow_type)
-        total_out = sum(r.get("output_rows", 0) for r in runs)
+        total_out = sum(r["output_records"] for r in runs)
         quality = None
         if runs and runs[0].get("expectations"):
             merged: dict[str, dict] = {}
@@ -206,7 +210,13 @@ class MedallionPipeline:
             quality = {"dropped_records": dropped, "expectations": list(merged.values())}
         self.log.progress(dataset, "COMPLETED", output_rows=total_out, quality=quality)
         if not self._in_refresh:
-            self.log.flush()
+            self._flush()
+
+    def _flush(self) -> None:
+        self.log.flush()
+        for mark, upto in self._logged.items():
+            write_text(self.spark, mark, str(upto))
+        self._logged = {}
 
     def _user_stream(self) -> DataFrame:
         if self.landing_format == "files":
@@ -263,8 +273,10 @@ class MedallionPipeline:
         stream = self._user_stream()
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            if self.bronze.has_batch(batch_id):
-                return
+            noted = self.bronze.notes(batch_id) or write(batch, batch_id)
+            self._evolve_bronze(noted["new_fields"])
+
+        def write(batch: DataFrame, batch_id: int) -> dict:
             lines = self._new_files(batch, self.user_files, batch_id)
             current = set(self.bronze.schema.fieldNames()) if self.bronze.schema else set()
             candidates = [f for f in USER_FIELDS if f not in current]
@@ -275,14 +287,11 @@ class MedallionPipeline:
             seen = Observation(f"users-bronze-fields-{uuid.uuid4().hex[:8]}")
             if candidates:
                 out = out.observe(seen, *[F.max(F.col(f).isNotNull().cast("int")).alias(f) for f in candidates])
-            self.bronze.write(out, batch_id, save_schema=False)
-            if candidates:
-                self._evolve_bronze([f for f in candidates if (seen.get.get(f) or 0) > 0])
-            res = rc.results()
-            self._record("users_bronze", res["output_records"], res)
+            return self.bronze.write_noted(out, batch_id, lambda: rc.results() | {
+                "new_fields": [f for f in candidates if (seen.get.get(f) or 0) > 0]}, save_schema=False)
 
         self._run(stream, process, f"{self.checkpoints}/users_bronze")
-        self._log_run("users_bronze", [self.user_landing_path], "append")
+        self._log_run("users_bronze", self.bronze, [self.user_landing_path], "append")
 
     def _evolve_bronze(self, present: list[str]) -> None:
         """Add fields that appear for the first time (e.g. loyalty_tier) to the bronze schema."""
@@ -299,7 +308,7 @@ class MedallionPipeline:
         stream = self._spend_stream()
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            if self.spend.has_batch(batch_id):
+            if self.spend.notes(batch_id):
                 return
             if self.landing_format == "files":
                 # Discovered file names only: read the batch's files, binding columns by header.
@@ -308,12 +317,10 @@ class MedallionPipeline:
             rows = self._new_files(batch, self.spend_files, batch_id)
             rc = RuleCheck("spend_silver", [VALID_ID])
             out = rc.apply(type_spend(rows))
-            self.spend.write(out, batch_id)
-            res = rc.results()
-            self._record("spend_silver", res["output_records"], res)
+            self.spend.write_noted(out, batch_id, rc.results)
 
         self._run(stream, process, f"{self.checkpoints}/spend_silver")
-        self._log_run("spend_silver", [self.spend_landing_path], "append")
+        self._log_run("spend_silver", self.spend, [self.spend_landing_path], "append")
 
     def refine_users_typed(self) -> None:
         """users_bronze (as a stream) -> users_silver, typed, with rule valid_id (kept rows)."""
@@ -321,16 +328,14 @@ class MedallionPipeline:
             return  # nothing has landed yet
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            if self.silver.has_batch(batch_id):
+            if self.silver.notes(batch_id):
                 return
             rc = RuleCheck("users_silver", [VALID_ID])
             out = rc.apply(silver_users_typed(_with_all(batch, BRONZE_SCHEMA)))
-            self.silver.write(out, batch_id)
-            res = rc.results()
-            self._record("users_silver", res["output_records"], res)
+            self.silver.write_noted(out, batch_id, rc.results)
 
         self._run(self.bronze.read_stream(), process, f"{self.checkpoints}/users_silver")
-        self._log_run("users_silver", ["users_bronze"], "append")
+        self._log_run("users_silver", self.silver, ["users_bronze"], "append")
 
     def refine_users_titlecase(self) -> None:
         """users_bronze (as a stream) -> title-cased silver users."""
@@ -354,7 +359,7 @@ class MedallionPipeline:
             self._extend_gold()
         else:
             self._run(self.silver.read_stream(), lambda batch, batch_id: self._extend_gold(), f"{self.checkpoints}/users_gold")
-        self._log_run("users_gold", ["users_silver", "spend_silver"], "append")
+        self._log_run("users_gold", self.gold, ["users_silver", "spend_silver"], "append")
 
     def _extend_gold(self) -> None:
         """Join new users with all spend, and earlier users with new spend, so every pair appears once.
@@ -387,19 +392,17 @@ class MedallionPipeline:
             return self.spark.read.schema(table.schema).parquet(*map(table.batch_path, batches))
 
         earlier = {kind: [b for e in before for b in e[kind]] for kind in ("users", "spend")}
-        if extension["users"] and not self.gold.has_batch(2 * number):
+        if extension["users"] and not self.gold.notes(2 * number):
             spend = rows(self.spend, earlier["spend"] + extension["spend"])
             self._write_gold(rows(self.silver, extension["users"]), spend, 2 * number)
-        if earlier["users"] and extension["spend"] and not self.gold.has_batch(2 * number + 1):
+        if earlier["users"] and extension["spend"] and not self.gold.notes(2 * number + 1):
             late = rows(self.spend, extension["spend"])
             users = rows(self.silver, earlier["users"]).join(late.select("id").distinct(), "id", "left_semi")
             self._write_gold(users.select(*self.silver.schema.fieldNames()), late, 2 * number + 1)
 
     def _write_gold(self, users: DataFrame, spend: DataFrame, batch_id: int) -> None:
         rc = RuleCheck("users_gold", GOLD_RULES)
-        self.gold.write(rc.apply(gold_users_checked_joined(users, spend)), batch_id)
-        res = rc.results()
-        self._record("users_gold", res["output_records"], res)
+        self.gold.write_noted(rc.apply(gold_users_checked_joined(users, spend)), batch_id, rc.results)
 
     def build_gold_inner(self) -> None:
         """Title-cased silver users (stream) JOIN spend_silver (static) -> inner gold users."""
@@ -418,7 +421,7 @@ class MedallionPipeline:
         one run-once refresh.  A running stream keeps the schema it started with, so a
         field that bronze adds while running reaches the later stages at the next start
         (run-once refreshes always start with the current schema).  Returns the streaming query handles;
-        stop them to end the run.  Rule counts are kept per micro-batch in ``runs``.
+        stop them to end the run.  Rule counts are kept with every micro-batch.
         """
         # Catch up once in dependency order first: spend must be loaded before users stream
         # against it, since a stream-static join never revisits a user whose spend lands later.
@@ -450,7 +453,7 @@ class MedallionPipeline:
             self.build_gold_checked()
         finally:
             self._in_refresh = False
-            self.log.flush()  # one event-log write per refresh
+            self._flush()  # one event-log write per refresh
         return self.gold.read()
 
 

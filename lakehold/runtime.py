@@ -81,6 +81,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under a folder, from the file system's own summary."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
     """Write a small text file (a manifest or schema) by rename, so it is never seen half written.
 
@@ -159,6 +165,7 @@ __all__ = [
     "list_dir",
     "make_dirs",
     "ship_package",
+    "size_of",
     "write_text",
     "read_text",
     "delete_created",

@@ -1,19 +1,13 @@
 """Incremental application of a change feed with Structured Streaming.
 
 Landed changes stream into a bronze table; each bronze micro-batch is cleaned (rules
-counted per batch) and merged into a keyed current-state table.  The state keeps one
-row per key ever seen with its winning change's ordering fields and a deletion flag
-(tombstone), so a late, older change never wins and a deleted key is not revived.  The
-state is partitioned into ``buckets`` by a hash of the key.  A micro-batch writes only the
-buckets its keys touch, once and beside the old ones, and a commit file then switches to
-them in one step.  Merging is idempotent, so a replayed batch has no further effect.
+counted per batch) and appends its latest change per key, with the change's ordering fields
+and a deletion flag (tombstone).  The current table is the latest of those, so a late, older
+change never wins, a deleted key is not revived, and a replayed batch has no further effect.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
@@ -22,15 +16,15 @@ from lakehold.operators.change_feed import FeedSpec, latest_changes
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.keyed import latest_per_key
 from lakehold.operators.quality import RuleCheck
-from lakehold.runtime import list_dir, read_text, write_text
 from lakehold.sources.landing import read_landing_stream
 from lakehold.sources.users import parse_lines
+from lakehold.streaming.latest import LatestTable
 from lakehold.streaming.tables import BatchTable, run_once
 
 
 class ChangeFlow:
     def __init__(self, spark: SparkSession, prefix: str, landing_path: str, feed: FeedSpec,
-                 checkpoints: str | None = None, buckets: int = 64, files_per_batch: int | None = None,
+                 checkpoints: str | None = None, files_per_batch: int | None = None,
                  event_log: EventLog | None = None, landing_format: str = "log",
                  hints: dict[str, str] | None = None):
         self.spark = spark
@@ -38,13 +32,11 @@ class ChangeFlow:
         self.prefix = prefix.rstrip("/")
         self.landing_path = landing_path
         self.checkpoints = (checkpoints or f"{self.prefix}/_checkpoints").rstrip("/")
-        self.buckets = buckets
         self.files_per_batch = files_per_batch
         self.bronze = BatchTable(spark, f"{self.prefix}/{feed.name}_bronze")
         # The cleaned changes are a temporary dataset of the flow: kept as scratch for
         # inspection and replay, never registered as a table.
         self.clean = BatchTable(spark, f"{self.prefix}/_scratch/{feed.name}_clean")
-        self.state_path = f"{self.prefix}/{feed.name}_silver"
         self.log = event_log or EventLog(spark, f"{self.prefix}/system/events")
         self.batch_metrics: list[dict] = []
         # "log": a landing-log table; "json": a folder of landed JSON files, whose fields take the
@@ -52,9 +44,7 @@ class ChangeFlow:
         self.landing_format = landing_format
         self.hints = hints or {}
         types = {f.name: f.dataType.simpleString() for f in _parse_datatype_string(feed.landing_schema).fields}
-        self.state_schema = feed.state_schema(types)
-        # A state keeps the number of buckets that it began with.
-        self.buckets = self._commit()["buckets"]
+        self.state = LatestTable(spark, f"{self.prefix}/{feed.name}_silver", self._latest, feed.state_schema(types))
 
     def ingest(self) -> None:
         """Append landed change rows to bronze; the schema is kept between runs."""
@@ -95,8 +85,7 @@ class ChangeFlow:
         each micro-batch into the state."""
         if self.bronze.schema is None:
             return  # nothing has landed yet
-        dataset = f"{self.feed.name}_clean"
-
+        feed, dataset = self.feed, f"{self.feed.name}_clean"
         declared = _parse_datatype_string(self.feed.landing_schema)
 
         def process(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +102,7 @@ class ChangeFlow:
                 self.batch_metrics.append({"batch_id": batch_id, **res})
                 self.log.progress(dataset, "COMPLETED", output_rows=res["output_records"], quality=res)
                 if merge:
-                    self._merge(clean, batch_id)
+                    self.state.add(latest_changes(clean, feed), batch_id)
             finally:
                 clean.unpersist()
 
@@ -121,43 +110,9 @@ class ChangeFlow:
         run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/{name}")
         self.log.flush()
 
-    def _keyed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64(self.feed.key), F.lit(self.buckets)).cast("int"))
-
-    def _merge(self, clean: DataFrame, batch_id: int) -> None:
-        feed = self.feed
-        incoming = self._keyed(latest_changes(clean, feed)).persist()
-        try:
-            touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets` values
-            if not touched:
-                return
-            state = self._commit()
-            merged = self._state({b: w for b, w in state["writes"].items() if int(b) in touched}).unionByName(incoming)
-            merged = self._keyed(latest_per_key(merged, [feed.key], feed.order(), feed.payload))
-            write = f"write={uuid.uuid4().hex}"
-            # The hint sizes the writers from measured data, so a large bucket is shared by several tasks.
-            merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.state_path}/{write}")
-            writes = state["writes"] | {str(b): write for b in touched}
-            write_text(self.spark, f"{self.state_path}/_commits/{state['number'] + 1:020d}.json",
-                       json.dumps({"number": state["number"] + 1, "buckets": self.buckets, "writes": writes}), replace=False)
-        finally:
-            incoming.unpersist()
-
-    def _commit(self) -> dict:
-        """The latest commit: which write holds each bucket.  Readers see a batch whole or not at all."""
-        names = [n for n in list_dir(self.spark, f"{self.state_path}/_commits") if n.endswith(".json")]
-        if not names:
-            return {"number": -1, "buckets": self.buckets, "writes": {}}
-        return json.loads(read_text(self.spark, f"{self.state_path}/_commits/{max(names)}"))
-
-    def _state(self, writes: dict[str, str]) -> DataFrame:
-        """State rows of the given buckets, read from the writes that hold them."""
-        if not writes:
-            return self.spark.createDataFrame([], self.state_schema)
-        paths = [f"{self.state_path}/{w}/_bucket={b}" for b, w in sorted(writes.items())]
-        schema = _parse_datatype_string(self.state_schema).add("write", "string")
-        return self.spark.read.schema(schema).option("basePath", self.state_path).parquet(*paths).drop("write")
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.feed.key], self.feed.order(), self.feed.payload)
 
     def current(self) -> DataFrame:
         """The live rows (tombstones filtered out)."""
-        return self._state(self._commit()["writes"]).where(F.col("_del") == 0).select(*self.feed.output)
+        return self.state.read().where(F.col("_del") == 0).select(*self.feed.output)

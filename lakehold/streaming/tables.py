@@ -5,19 +5,24 @@ folder is already complete (it has ``_SUCCESS``) is skipped, and a partial folde
 replaced, so ``foreachBatch`` output is exactly-once even when a batch re-runs after a
 failure.  Readers use the table's declared schema, so a column added by a later batch
 (schema evolution) reads as NULL in earlier batches without footer merging.
+
+``compact`` merges the small files of many batches into few large ones beside them.  Readers take the
+large files and the batches that came later; streams that read the table go on with the batches.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, _parse_datatype_string
 
-from lakehold.runtime import list_dir, make_dirs, path_exists, read_text, write_text
+from lakehold.runtime import list_dir, make_dirs, path_exists, read_text, size_of, write_text
 
 BATCH_COL = "_batch"
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def _as_struct(schema) -> StructType:
@@ -44,6 +49,11 @@ class BatchTable:
     def has_batch(self, batch_id: int) -> bool:
         return path_exists(self.spark, f"{self.batch_path(batch_id)}/_SUCCESS")
 
+    def complete(self, since: int = 0) -> list[int]:
+        """The numbers of all complete batches from ``since`` on, in order."""
+        names = [n for n in list_dir(self.spark, self.path) if n.startswith(f"{BATCH_COL}=")]
+        return sorted(b for b in (int(n.split("=")[1]) for n in names) if b >= since and self.has_batch(b))
+
     def save_schema(self, schema: StructType) -> None:
         self.schema = schema
         write_text(self.spark, f"{self.path}/_schema.json", schema.json())
@@ -58,6 +68,23 @@ class BatchTable:
         self.save_schema(StructType(list(current.fields) + added))
         return bool(added)
 
+    def notes(self, batch_id: int) -> dict | None:
+        """What was noted about a batch when it was completed."""
+        text = read_text(self.spark, f"{self.batch_path(batch_id)}/_notes.json")
+        return json.loads(text) if text else None
+
+    def write_noted(self, df: DataFrame, batch_id: int, notes: Callable[[], dict], save_schema: bool = True) -> dict:
+        """Write one batch and keep with it what ``notes`` returns afterwards, such as counts observed on the way.
+
+        After a stop between the two, the rows are evaluated again for their notes but not written again.
+        """
+        if (known := self.notes(batch_id)) is not None:
+            return known
+        if not self.write(df, batch_id, save_schema=save_schema):
+            df.write.format("noop").mode("overwrite").save()
+        write_text(self.spark, f"{self.batch_path(batch_id)}/_notes.json", json.dumps(found := notes()))
+        return found
+
     def write(self, df: DataFrame, batch_id: int, num_files: int | None = None, save_schema: bool = True) -> bool:
         """Write one batch unless it is already complete.  Returns True when written.
 
@@ -72,11 +99,28 @@ class BatchTable:
         out.write.mode("overwrite").parquet(self.batch_path(batch_id))
         return True
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge all complete batches into files of about ``target_bytes``; returns their number.
+
+        The new files count once they are complete, so readers see either the old ones or the new ones.
+        """
+        batches = self.complete()
+        if not batches or batches[-1] == self._compacted():
+            return 0
+        files = max(1, -(-sum(size_of(self.spark, self.batch_path(b)) for b in batches) // target_bytes))
+        self.read(before=batches[-1] + 1).repartition(files).write.mode("overwrite").parquet(f"{self.path}/_compacted/{batches[-1]:020d}")
+        return files
+
+    def _compacted(self) -> int:
+        """The last batch that a complete compaction covers, or -1."""
+        folder = f"{self.path}/_compacted"
+        return max((int(n) for n in list_dir(self.spark, folder) if path_exists(self.spark, f"{folder}/{n}/_SUCCESS")), default=-1)
+
     def exists(self) -> bool:
         return self.schema is not None and path_exists(self.spark, self.path)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows (optionally only batches before ``before``), in the stored schema."""
+    def read(self, before: int | None = None, since: int | None = None) -> DataFrame:
+        """The table's rows (optionally only batches from ``since`` on and before ``before``), in the stored schema."""
         if self.schema is None:
             raise ValueError(f"table {self.path} has no schema yet")
         full = StructType(list(self.schema.fields)).add(BATCH_COL, LongType())
@@ -84,9 +128,16 @@ class BatchTable:
             n.startswith(f"{BATCH_COL}=") for n in list_dir(self.spark, self.path)
         ):
             return self.spark.createDataFrame([], self.schema)
+        last = self._compacted()
+        if since is None and last >= 0 and (before is None or before > last):
+            merged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_compacted/{last:020d}")
+            later = self.spark.read.schema(full).parquet(self.path).where(F.col(BATCH_COL) > last)
+            return merged.union((later if before is None else later.where(F.col(BATCH_COL) < int(before))).drop(BATCH_COL))
         df = self.spark.read.schema(full).parquet(self.path)
         if before is not None:
             df = df.where(F.col(BATCH_COL) < int(before))
+        if since is not None:
+            df = df.where(F.col(BATCH_COL) >= int(since))
         return df.drop(BATCH_COL)
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ def test_late_older_changes_never_win(spark, tmp_path):
     batches = [[change("k", "DELETE", t3, A)], [change("k", "UPDATE", t2, A + dt.timedelta(days=1))],
                [change("k", "APPEND", t4, A + dt.timedelta(days=2))]]
     landing = str(tmp_path / "landing")
-    flow = CustomerChangeFlow(spark, str(tmp_path / "cdc"), landing, buckets=4)
+    flow = CustomerChangeFlow(spark, str(tmp_path / "cdc"), landing)
     seen = []
     for i, b in enumerate(batches):
         frame(spark, b).coalesce(1).write.mode("append").parquet(landing)
@@ -74,7 +74,7 @@ def test_incremental_equals_batch_for_any_order(spark, tmp_path):
     expected = sorted((r.id, r.firstname) for r in current(spark, rows).values())
     for order in (rows, list(reversed(rows))):
         landing = str(tmp_path / f"landing{id(order)}")
-        flow = CustomerChangeFlow(spark, str(tmp_path / f"cdc{id(order)}"), landing, buckets=3)
+        flow = CustomerChangeFlow(spark, str(tmp_path / f"cdc{id(order)}"), landing)
         for chunk in (order[:4], order[4:9], order[9:]):
             frame(spark, chunk).coalesce(1).write.mode("append").parquet(landing)
             flow.ingest()
@@ -118,7 +118,7 @@ def test_transaction_flow_matches_batch_application(spark, tmp_path):
     df = spark.createDataFrame(rows, TRANSACTION_LANDING_SCHEMA)
     expected = sorted(map(tuple, current_transactions(df).collect()), key=str)
     landing = str(tmp_path / "landing")
-    flow = transaction_flow(spark, str(tmp_path / "tx"), landing, buckets=4)
+    flow = transaction_flow(spark, str(tmp_path / "tx"), landing)
     for chunk in (rows[20:], rows[:7], rows[7:20]):  # late files land last
         spark.createDataFrame(chunk, TRANSACTION_LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         flow.ingest()
@@ -144,7 +144,7 @@ def test_json_landing_folder_keeps_everything(spark, tmp_path):
         return r
 
     land("part-0.json", [rec(1, "APPEND", "01-01-2024 10:00:00"), rec(2, "APPEND", "01-01-2024 10:00:00")])
-    flow = CustomerChangeFlow(spark, str(tmp_path / "cdc"), str(folder), buckets=2, landing_format="json",
+    flow = CustomerChangeFlow(spark, str(tmp_path / "cdc"), str(folder), landing_format="json",
                               hints={"operation_date": "string"})
     flow.ingest()
     flow.apply()
@@ -175,29 +175,29 @@ def test_a_late_field_and_a_broken_line_are_rescued(spark, tmp_path):
     assert len(rows) == 13 and rows["last"] == '{"tier":"3"}' and rows[None] == '{"id": "cut", "oper'
 
 
-def test_state_keeps_its_buckets_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_current_table_survives_a_stop(spark, tmp_path, monkeypatch):
     landing, base = str(tmp_path / "landing"), dt.datetime(2024, 1, 1)
     prefix = str(tmp_path / "cdc")
 
-    def land(name: str, day: int, buckets: int) -> CustomerChangeFlow:
+    def land(name: str, day: int) -> CustomerChangeFlow:
         rows = [change(f"k{i}", "UPDATE", f"01-0{day}-2024 00:00:00", base, first=name) for i in range(20)]
         frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
-        flow = CustomerChangeFlow(spark, prefix, landing, buckets=buckets)
+        flow = CustomerChangeFlow(spark, prefix, landing)
         flow.ingest()
         return flow
 
-    land("old", 1, 4).apply()
-    flow = land("new", 2, 64)
+    land("old", 1).apply()
+    flow = land("new", 2)
 
     def stopped(*args, **kwargs):
-        raise RuntimeError("stopped before the switch")
+        raise RuntimeError("stopped before the batch is written")
 
     with monkeypatch.context() as m:
-        m.setattr("lakehold.streaming.change_flow.write_text", stopped)
+        m.setattr("lakehold.streaming.latest.LatestTable.add", stopped)
         with pytest.raises(Exception, match="stopped"):
             flow.apply()
     assert {r.firstname for r in flow.current().collect()} == {"old"}
-    again = CustomerChangeFlow(spark, prefix, landing, buckets=64)
+    again = CustomerChangeFlow(spark, prefix, landing)
     again.apply()
     assert [r.firstname for r in again.current().collect()] == ["new"] * 20
 

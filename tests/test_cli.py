@@ -10,7 +10,7 @@ def test_refresh_and_apply_changes(spark, tmp_path, capsys):
     cli.main(["refresh", "--prefix", str(tmp_path / "lake"), "--users", f"{sf}/user_landing.parquet",
               "--spend", f"{sf}/spend_landing.parquet", "--shuffle-partitions", "8"])
     cli.main(["apply-changes", "--prefix", str(tmp_path / "tx"), "--changes", f"{sf}/transaction_changes.parquet",
-              "--feed", "transactions", "--buckets", "4", "--shuffle-partitions", "8"])
+              "--feed", "transactions", "--shuffle-partitions", "8"])
     out = capsys.readouterr().out
     assert "users_gold rows:" in out and "live transactions:" in out
     gold = int(out.split("users_gold rows:")[1].split()[0])

@@ -5,9 +5,11 @@ import pytest
 from lakehold.plans import (
     catalog_jobs,
     changes,
+    current_users,
     forecasting,
     layout_jobs,
     lifecycle,
+    purchases,
     quality_reports,
     segmentation,
     users,
@@ -42,6 +44,8 @@ CASES = [
     (quality_reports.lineage_report, quality_reports.DATASET_LINEAGE),
     (quality_reports.latest_flow_status, quality_reports.LATEST_FLOW_STATUS),
     (lifecycle.table_history, lifecycle.VERSION_HISTORY),
+    (current_users.users_current, current_users.CURRENT_USERS),
+    (purchases.customer_purchases_refresh, purchases.CUSTOMER_PURCHASES),
     (users.users_silver_typed, users.SILVER_USERS_TYPED),
     (users.users_silver_titlecase, users.SILVER_USERS_TITLECASE),
     (users.users_gold_inner, users.GOLD_USERS_INNER),
@@ -54,6 +58,7 @@ CASES = [
     (lifecycle.expire_history, lifecycle.GOLD_USERS_MERGED),
     (layout_jobs.zorder_layout, users.GOLD_USERS_INNER),
     (layout_jobs.partition_layout, layout_jobs.GOLD_USERS_WITH_YEAR),
+    (layout_jobs.partitioned_zorder_layout, layout_jobs.GOLD_USERS_WITH_YEAR),
     (changes.cdc_apply_scd1, changes.CURRENT_CUSTOMERS),
     (changes.cdc_incremental_apply, changes.CURRENT_CUSTOMERS),
     (changes.cdc_daily_operations, changes.DAILY_CUSTOMER_OPERATIONS),
