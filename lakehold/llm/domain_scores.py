@@ -1,17 +1,14 @@
 """Cross-entropy difference: how much better a target domain's language model predicts a document than
 a background model does, per token.
 
-Both models are bigram models over one vocabulary, so their losses can be compared word by word.  The
-vocabulary is the background's most frequent words; other words fall into hashed classes, so every
-word counts.  Word and bigram counts come from all documents.  The vocabulary's size bounds the
-table of loss differences that scoring needs (16 MB at 2,048 entries), however large the corpus.
+Both models share the corpus's whole vocabulary.  A word's probability is that of its class after the class
+of the word before it, times the word's own share of its class.  Classes are hashed, so their pairs fit
+into a table of fixed size; what tells words apart is their own counts, of which there are as many as the
+corpus has words.  Each part of the corpus is sent only the counts of the words that it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,62 +17,51 @@ from pyspark.sql import functions as F
 from lakehold.llm.common import keyed_texts, saved, word_hashes, words
 from lakehold.runtime import new_workspace, ship_package
 
-CLASSES = 512  # of words outside the frequent ones; id 0 is the start of a text
-
-
-def _counted(values: list[np.ndarray], name: str) -> pa.RecordBatch:
-    found, n = np.unique(np.concatenate(values), return_counts=True)
-    return pa.record_batch({name: found.astype(np.int64), "n": n})
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            yield _counted([word_hashes(words(t.as_py())).view(np.int64) for t in batch["text"]], "word")
+CLASSES = 512  # class 0 is the start of a text
+PART_BYTES = 16 << 20  # text that is counted and scored in one place
 
 
-def bigrams(text: bytes | None, frequent: np.ndarray) -> np.ndarray:
-    """Each word with the one before it as one number; `frequent` holds sorted word hashes."""
-    h = word_hashes(words(text))
-    place = np.minimum(np.searchsorted(frequent, h), max(len(frequent) - 1, 0))
-    known = frequent[place] == h if len(frequent) else np.zeros(len(h), bool)
-    ids = np.where(known, 1 + CLASSES + place, 1 + h % np.uint64(CLASSES)).astype(np.int64)
-    return np.concatenate([[0], ids[:-1]]) * (1 + CLASSES + len(frequent)) + ids if len(ids) else ids
+def _hashed(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of some texts as hashes, each with its class pair; and where each text begins and the last ends."""
+    found = [word_hashes(words(t.as_py())) for t in texts]
+    begin = np.cumsum([0, *map(len, found)])
+    hashes = np.concatenate([*found, np.zeros(0, dtype=np.uint64)])
+    own = (hashes % np.uint64(CLASSES - 1)).astype(np.int64) + 1
+    before = np.concatenate([[0], own[:-1]])[:len(own)]
+    before[begin[:-1][np.diff(begin) > 0]] = 0
+    return hashes.view(np.int64), before * CLASSES + own, begin
 
 
-def _bigram_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if len(batch):
-            yield _counted([bigrams(t.as_py(), frequent) for t in batch["text"]], "bigram")
+def _counts(rows: pa.Table) -> pa.Table:
+    """How often a part's words and class pairs occur in the background and in the target.
 
-
-def losses(bigram: np.ndarray, n: np.ndarray, size: int, weight: float = 50.0) -> np.ndarray:
-    """-log P(word | word before) for every pair, smoothed towards the word's own frequency."""
-    counts = np.zeros(size * size, dtype=np.float32)
-    counts[bigram] = n
-    counts = counts.reshape(size, size)
-    own = (counts.sum(axis=0) + 1) / (counts.sum() + size)
+    Rows of the target hold a text of its own, or none and the id of a background document.
+    """
+    own = rows["target"].to_numpy()
+    listed = np.isin(rows["doc"].fill_null(0).to_numpy(), rows.filter(rows["target"])["doc"].drop_null().to_numpy())
+    keys, pairs, begin = _hashed(rows["text"])
+    by_id = rows.filter(rows["target"])["text"].null_count > 0
+    targeted = np.repeat(own | (by_id & listed & rows["doc"].is_valid().to_numpy()), np.diff(begin))
+    background = np.repeat(~own, np.diff(begin))
+    tables = []
+    for is_pair, values in ((False, keys), (True, pairs)):
+        distinct, place = np.unique(values, return_inverse=True)
+        tables.append(pa.table({
+            "part": pa.array(np.full(len(distinct), rows["part"][0].as_py())), "pair": pa.array(np.full(len(distinct), is_pair)), "key": distinct,
+            "n": np.bincount(place[background], minlength=len(distinct)), "target": np.bincount(place[targeted], minlength=len(distinct))}))
+    return pa.concat_tables(tables)
+
+
+def pair_losses(counts: np.ndarray, weight: float = 50.0) -> np.ndarray:
+    """-log P(class | class before) for every pair, smoothed towards the class's own frequency."""
+    own = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
     return -np.log((counts + weight * own) / (counts.sum(axis=1, keepdims=True) + weight)).ravel()
 
 
-def _scores(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, table) -> Iterator[pa.RecordBatch]:
-    target, background = table.value
-    for batch in batches:
-        rows = []
-        for t in batch["text"]:
-            pairs = bigrams(t.as_py(), frequent)
-            mean = lambda losses: float(losses[pairs].mean(dtype=np.float64)) if len(pairs) else None
-            rows.append((len(pairs), mean(target), mean(background)))
-        n, of_target, of_background = zip(*rows) if rows else ((), (), ())
-        yield pa.record_batch({"doc": batch["doc"], "n_tokens": pa.array(n, pa.int64()),
-                               "target_loss": pa.array(of_target, pa.float64()),
-                               "background_loss": pa.array(of_background, pa.float64())})
-
-
-def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  vocabulary: int = 2048) -> DataFrame:
+def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document of `docs`, the background, by its likeness to the texts of `target`.
 
+    Without a text column, `target` lists the ids of those documents of `docs` that belong to it.
     Returns a row per input row: the id, `n_tokens`, the mean losses `target_loss` and `background_loss` in nats per
     word, and `score`, their difference; lower means closer to the target.  Texts that are null or
     without words have null losses.  An empty target gives a model of equally likely words.
@@ -84,16 +70,47 @@ def domain_scores(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", te
     ship_package(spark)
     work = new_workspace(spark, "domain-scores")
     texts = keyed_texts(docs, id_col, text_col)
-    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(vocabulary - CLASSES - 1).collect()
-    frequent = np.sort(np.array([row.word for row in top], dtype=np.int64).view(np.uint64))
-
-    def model(name: str, of: DataFrame) -> np.ndarray:
-        pairs = saved(of.mapInArrow(partial(_bigram_counts, frequent=frequent), "bigram long, n long")
-                      .groupBy("bigram").agg(F.sum("n").alias("n")), f"{work}/{name}").toArrow()
-        return losses(pairs["bigram"].to_numpy(), pairs["n"].to_numpy(), 1 + CLASSES + len(frequent))
-
-    table = spark.sparkContext.broadcast((model("target", keyed_texts(target, id_col, text_col)), model("background", texts)))
-    scored = texts.mapInArrow(partial(_scores, frequent=frequent, table=table),
-                              "doc long, n_tokens long, target_loss double, background_loss double")
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    part = F.expr(f"pmod(xxhash64(coalesce(doc, xxhash64(text))), {parts})").alias("part")
+    texts = texts.select(part, "doc", "text")
+
+    if text_col in target.columns:
+        chosen = keyed_texts(target, id_col, text_col).where("text IS NOT NULL")
+    else:
+        chosen = target.selectExpr(f"CAST(`{id_col}` AS LONG) AS doc", "CAST(NULL AS BINARY) AS text").where("doc IS NOT NULL")
+    rows = texts.withColumn("target", F.lit(False)).union(chosen.select(part, "doc", "text", F.lit(True)))
+    counts = saved(rows.groupBy("part").applyInArrow(_counts, "part long, pair boolean, key long, n long, target long"), f"{work}/counts")
+    total = [F.sum("n").alias("n"), F.sum("target").alias("target")]
+    vocabulary = saved(counts.where("NOT pair").groupBy("key").agg(*total), f"{work}/words")
+
+    table = np.zeros((2, CLASSES * CLASSES))
+    for row in counts.where("pair").groupBy("key").agg(*total).toLocalIterator():  # at most one per pair of classes
+        table[:, row.key] = row.target, row.n
+    table = table.reshape(2, CLASSES, CLASSES)
+    # Of each class, the number of different words.
+    members = np.zeros(CLASSES)
+    unsigned = F.expr(f"1 + pmod(pmod(key, {CLASSES - 1}) + IF(key < 0, {2 ** 64 % (CLASSES - 1)}, 0), {CLASSES - 1})")
+    for row in vocabulary.groupBy(unsigned.alias("class")).count().collect():
+        members[row["class"]] = row["count"]
+    model = spark.sparkContext.broadcast(([pair_losses(t) for t in table], table.sum(axis=1) + members))
+
+    def score(rows: pa.Table) -> pa.Table:
+        losses, sizes = model.value
+        known = rows.filter(rows["key"].is_valid())
+        texts = rows.filter(rows["key"].is_null())
+        keys, pairs, begin = _hashed(texts["text"])
+        order = np.argsort(known["key"].to_numpy())
+        place = order[np.searchsorted(known["key"].to_numpy()[order], keys)] if len(keys) else np.zeros(0, dtype=np.int64)
+        n = np.diff(begin)
+        means = []
+        for column, loss, size in zip(("target", "n"), losses, sizes):
+            each = loss[pairs] - np.log((known[column].to_numpy()[place] + 1) / size[pairs % CLASSES])
+            sums = np.diff(np.concatenate([[0], np.cumsum(each)])[begin])
+            means.append(pa.array(sums / np.maximum(n, 1), mask=n == 0))
+        return pa.table({"doc": texts["doc"], "n_tokens": n, "target_loss": means[0], "background_loss": means[1]})
+
+    own_words = counts.where("NOT pair").select("part", "key").join(vocabulary, "key")
+    rows = texts.selectExpr("part", "doc", "text", "CAST(NULL AS LONG) AS key", "0L AS n", "0L AS target").union(
+        own_words.selectExpr("part", "CAST(NULL AS LONG)", "CAST(NULL AS BINARY)", "key", "n", "target"))
+    scored = rows.groupBy("part").applyInArrow(score, "doc long, n_tokens long, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss")).withColumnRenamed("doc", id_col)

@@ -81,7 +81,7 @@ def documents_like_the_good(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cross-entropy difference of every document between texts labelled good and the whole corpus."""
     docs = read_source(spark, source_dir, "documents")
     good = read_source(spark, source_dir, "labels").where("quality = 1").select("doc_id")
-    return domain_scores.domain_scores(docs, docs.join(good, "doc_id", "left_semi"))
+    return domain_scores.domain_scores(docs, good)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
