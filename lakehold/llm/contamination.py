@@ -62,8 +62,9 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
         entries.join(F.broadcast(b), "shingle").select("doc", "item").distinct() for b in one_block]).distinct(),
         f"{work}/candidates")
 
-    suspects = docs.join(candidates.select("doc").distinct(), docs[id_col] == F.col("doc"), "left_semi")
-    both = (_shingled(suspects, id_col, text_col, "doc", shingle_words).join(candidates, "doc")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    suspects = texts.join(candidates.select("doc").distinct(), "doc", "left_semi")
+    both = (_shingled(suspects, "doc", "text", "doc", shingle_words).join(candidates, "doc")
             .join(sets.select("item", F.col("shingles").alias("of_item")), "item"))
     return (both.select(F.col("doc").alias(id_col), F.col("item").alias(item_id_col),
                         F.size(F.array_intersect("shingles", "of_item")).alias("n_shared"),

@@ -120,14 +120,15 @@ def _worth(bad: int, good: int) -> float:
     return (bad - good) / (bad + good) if bad + good else -1.0
 
 
-def learn_rules(rows: list[tuple[dict, bool]], precision: float = 0.95, max_rules: int = 12) -> list[Rule]:
+def learn_rules(rows: list[tuple[dict, bool]], precision: float = 0.95) -> list[Rule]:
     """An ordered list of rules that reject bad documents.
 
-    `rows` are (features, is bad).  Every third row is held back from growing, to prune and judge rules.
+    `rows` are (features, is bad).  Every third row is held back from growing, to prune and judge rules;
+    learning ends with the first rule that is not precise enough on these.
     """
     grow, judge = [r for k, r in enumerate(rows) if k % 3], rows[::3]
     rules: list[Rule] = []
-    while len(rules) < max_rules and any(bad for _, bad in grow):
+    while any(bad for _, bad in grow):
         rule, covered = (), grow
         while any(not bad for _, bad in covered):
             _, test = _best_test(covered)

@@ -108,8 +108,8 @@ class Shard:
         return np.frombuffer(self._at(int(offset) * self.width, int(length) * self.width), dtype=f"<u{self.width}")
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, width: int) -> Iterator[pa.RecordBatch]:
-    keys, lengths, out, path = [], [], None, None
+def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    keys, lengths, out, path, width = [], [], None, None, text_encoder(tokenizer).id_bytes
     for batch in batches:
         for k in range(0, len(batch), 500):
             if out is None:
@@ -142,7 +142,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_i
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, id_col: str = "doc_id",
-                 text_col: str = "text", end_id: int = 0, vocabulary: int = 50_257) -> DataFrame:
+                 text_col: str = "text", end_id: int = 0) -> DataFrame:
     """Write every text's ids, each ended by `end_id`, and return the shards: path, first_doc, n_tokens, start.
 
     Documents lie in ascending order of their ids; `start` counts the tokens of the shards before.  Null
@@ -152,10 +152,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str | None = None, id_
     spark = docs.sparkSession
     ship_package(spark)
     folder = folder or f"{new_workspace(spark, 'tokens')}"
-    width = 2 if vocabulary <= 1 << 16 else 4
     ordered = (keyed_texts(docs, id_col, text_col).where("doc IS NOT NULL")
                .repartitionByRange("doc").sortWithinPartitions("doc"))
-    shards = saved(ordered.mapInArrow(partial(_write, folder=f"{folder}/shards", tokenizer=tokenizer, end_id=end_id, width=width),
+    shards = saved(ordered.mapInArrow(partial(_write, folder=f"{folder}/shards", tokenizer=tokenizer, end_id=end_id),
                                       _SHARDS), f"{folder}/manifest")
     rows, start = [], 0
     for shard in shards.orderBy("first_doc").collect():  # one row per shard
@@ -180,3 +179,36 @@ def read_checksums(shards: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Look every stored document up by its id: id, start, n_tokens and ids_crc32 (of its ids as 4-byte integers)."""
     return shards.repartition(max(1, shards.count())).mapInArrow(
         _read, "doc long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("doc", id_col)
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard, path = None, None
+    for batch in batches:
+        ids = []
+        for own, doc in zip(batch["path"].to_pylist(), batch["doc"].to_pylist()):
+            if own != path:
+                shard, path = Shard(own), own
+            offset, length = shard.find(np.array([doc]))
+            ids.append(shard.ids(offset[0], length[0]) if length[0] >= 0 else None)
+        yield pa.record_batch({"doc": batch["doc"], "ids": pa.array(ids, pa.list_(pa.int64()))})
+
+
+def read_tokens(shards: DataFrame, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The ids of the documents that `wanted` lists, once each; null for those that are not stored.
+
+    The shards' first documents lead from a key to its shard, whose own index leads to the place there.
+    """
+    by_first = shards.orderBy("first_doc").collect()  # one row per shard
+    keys = wanted.select(F.col(id_col).cast("long").alias("doc")).where("doc IS NOT NULL").distinct()
+    if not by_first:
+        return keys.select(F.col("doc").alias(id_col), F.lit(None).cast("array<long>").alias("ids"))
+    firsts = np.array([s.first_doc for s in by_first], dtype=np.int64)
+    paths = pa.array([s.path for s in by_first])
+
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shard = np.maximum(np.searchsorted(firsts, batch["doc"].to_numpy(), side="right") - 1, 0)
+            yield pa.record_batch({"doc": batch["doc"], "path": paths.take(pa.array(shard))})
+
+    found = keys.mapInArrow(located, "doc long, path string").repartition("path").sortWithinPartitions("path", "doc")
+    return found.mapInArrow(_fetch, "doc long, ids array<long>").withColumnRenamed("doc", id_col)

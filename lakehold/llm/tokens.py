@@ -40,6 +40,11 @@ class TextEncoder:
         self._edge = np.zeros(self._tokenizer.get_vocab_size(), dtype=bool)
         self._edge[[i for t, i in tokens.items() if (t.endswith("</w>") if self._ends_words else t[0] == "Ġ")]] = True
 
+    @property
+    def id_bytes(self) -> int:
+        """The bytes that every id of the vocabulary fits into."""
+        return 2 if len(self._edge) <= 1 << 16 else 4
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = pc.split_pattern(pa.array(map(self._marked, texts), pa.large_string()), "\0")

@@ -18,7 +18,7 @@ from lakehold.llm.domain_scores import domain_scores
 from lakehold.llm.jobs import tokenizer_file
 from lakehold.llm.packing import best_fit, pack_documents
 from lakehold.llm.passage_quality import fit_passage_quality, score_passage_quality
-from lakehold.llm.token_store import PerfectHash, Shard, read_checksums, write_tokens
+from lakehold.llm.token_store import PerfectHash, Shard, read_checksums, read_tokens, write_tokens
 
 EVENTS = "conversation long, message int, seq int, event string, role string, text string"
 TEXTS = [None, "", " ", "a", "Two  spaces\n\nand lines ", "don't <|endoftext|> stop", " é́ x　y", "ÀÉ 12345 ?!", "w " * 9000]
@@ -88,6 +88,9 @@ def test_token_shards_hold_the_whole_texts(spark):
     assert sorted(tuple(r) for r in read_checksums(shards).collect()) == expected
     for path in (r.path for r in shards.collect()):
         assert (Shard(path).find(np.arange(10_000, 30_000))[1] == -1).all()
+    wanted = spark.createDataFrame([(k,) for k in [*(e[0] for e in expected), -5, 10 ** 12, None, expected[0][0]]], "doc_id long")
+    stored = {r.doc_id: r.ids and (len(r.ids), checksum(r.ids)) for r in read_tokens(shards, wanted).collect()}
+    assert stored == {e[0]: e[2:] for e in expected} | {-5: None, 10 ** 12: None}
 
 
 def test_many_packing_tasks_need_few_more_sequences_than_one(spark):

@@ -161,7 +161,7 @@ def test_contamination_matches_brute_force(spark):
 
     expected = {(d, i, len(runs(t) & runs(s)), len(runs(s))) for d, t, *_ in docs for i, s in items
                 if d is not None and runs(s) and 100 * len(runs(t) & runs(s)) >= 80 * len(runs(s))}
-    found = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    found = contaminated(spark.createDataFrame(docs, DOCS.replace("band", "doc")), spark.createDataFrame(items, "item_id long, text string"))
     assert {tuple(r) for r in found.collect()} == expected and len(expected) > 20
 
 
