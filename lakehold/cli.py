@@ -1,7 +1,7 @@
 """Command-line entry points for scheduled runs.
 
     python -m lakehold.cli refresh --prefix PREFIX --users USERS --spend SPEND \\
-        [--checkpoints DIR] [--format log|files]
+        [--checkpoints DIR] [--format log|files] [--batch-bytes N]
     python -m lakehold.cli apply-changes --prefix PREFIX --changes CHANGES [--feed customers|transactions]
         [--format log|json]
 
@@ -31,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--spend", required=True, help="spend landing log or folder of CSV files")
     r.add_argument("--checkpoints", default=None, help="folder of the stream checkpoints")
     r.add_argument("--format", default="log", choices=["log", "files"])
+    r.add_argument("--batch-bytes", type=int, default=64 * 1024**3,
+                   help="bytes of landed files per micro-batch, however many files that is")
     c = sub.add_parser("apply-changes", help="apply landed customer changes")
     c.add_argument("--prefix", required=True)
     c.add_argument("--changes", required=True, help="change landing log")
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     )
     if args.command == "refresh":
         p = MedallionPipeline(spark, args.prefix, args.users, args.spend, args.checkpoints,
-                              landing_format=args.format)
+                              landing_format=args.format, bytes_per_batch=args.batch_bytes)
         rows = p.refresh().count()
         print(f"users_gold rows: {rows}")
     else:

@@ -103,27 +103,32 @@ def starting_points(hist: DataFrame, features: list[str], n: int, seed: int) ->
 
 
 def fit_many(hist: DataFrame, features: list[str], specs: list[tuple[int, int]],
-             max_iter: int = 300) -> dict[int, tuple[np.ndarray, float]]:
+             max_iter: int = 300, patience: int = 50) -> dict[int, tuple[np.ndarray, float]]:
     """Best model per k over the ``(k, seed)`` specs; returns ``{k: (centroids, inertia)}``.
 
-    Every start is refined over the full histogram, all in the same passes, until no centroid
-    moves by more than rounding.  Raises a RuntimeError if some still do after `max_iter` passes.
+    The starts are refined over the full histogram, all in the same passes, until no centroid
+    moves by more than rounding.  After `patience` passes a start's inertia hardly changes any more:
+    only the cheapest of each k then goes on, if no start that has ended is cheaper still.  Raises a
+    RuntimeError if one still moves after `max_iter` passes.
     """
     ship_package(hist.sparkSession)
     points = starting_points(hist, features, 4 * max(k for k, _ in specs), min(seed for _, seed in specs))
     weights = _pass(hist, features, [points])[0][:, 0]
     active = [(k, _kmeanspp(points, weights, min(k, len(points)), np.random.default_rng(seed))) for k, seed in specs]
     best: dict[int, tuple[np.ndarray, float]] = {}
-    for _ in range(max_iter):
+    for done in range(1, max_iter + 1):
         moving = []
         for (k, cents), sums in zip(active, _pass(hist, features, [cents for _, cents in active])):
             n, cost = sums[:, :1], float(sums[:, 1].sum())
             new = np.where(n > 0, sums[:, 2:] / np.where(n > 0, n, 1), cents)
             if np.abs(new - cents).max() > 1e-12 * np.abs(new).max():
-                moving.append((k, new))
+                moving.append((k, new, cost))
             elif k not in best or cost < best[k][1]:
                 best[k] = (new, cost)
-        active = moving
+        if done >= patience:
+            leading = {k: min(cost for other, _, cost in moving if other == k) for k, _, _ in moving}
+            moving = [m for m in moving if m[2] == leading[m[0]] and (m[0] not in best or m[2] < best[m[0]][1])]
+        active = [(k, cents) for k, cents, _ in moving]
         if not active:
             return best
     raise RuntimeError(f"{len(active)} of {len(specs)} k-means starts still move after {max_iter} passes")

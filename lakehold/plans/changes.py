@@ -126,15 +126,40 @@ def history(clean: DataFrame) -> DataFrame:
     """Every state of every customer with the span in which it held (type 2).
 
     Of changes at the same time one counts, by the rules of the current table.  A DELETE only ends a state.
+    The next change is looked up within its hour first and then among the first changes of the id's hours, so
+    the changes of a busy customer are spread over many tasks.
     """
     feed = CUSTOMER_FEED
     prepared = with_delete_flag(sequenced(clean.where(F.col("id").isNotNull()))).withColumn("_time", F.col("_seq"))
-    counting = latest_per_key(prepared, ["id", "_time"], feed.order(), feed.payload)
-    following = Window.partitionBy("id").orderBy("_time")
-    spans = counting.withColumn("valid_to", F.lead("_time").over(following))
+    hour = F.floor(F.unix_seconds("_time") / 3600)
+    counting = latest_per_key(prepared, ["id", "_time"], feed.order(), feed.payload).withColumn("_hour", hour)
+    hours = prepared.groupBy("id", hour.alias("_hour")).agg(F.min("_time").alias("_first"))
+    later = hours.select("id", "_hour", F.lead("_first").over(Window.partitionBy("id").orderBy("_hour")).alias("_later"))
+    within = F.lead("_time").over(Window.partitionBy("id", "_hour").orderBy("_time"))
+    spans = counting.join(later, ["id", "_hour"]).withColumn("valid_to", F.coalesce(within, "_later"))
     return spans.where(F.col("_del") == 0).select(*feed.output, F.col("_time").alias("valid_from"), "valid_to")
 
 
+def changes_since(clean: DataFrame, instant: str) -> DataFrame:
+    """What turns the customer table as known at an instant into the one known now, a row per customer that differs.
+
+    APPEND and UPDATE carry the new values, DELETE carries none.  Both states come out of one aggregation.
+    """
+    feed = CUSTOMER_FEED
+    state = F.struct(*feed.payload)
+    known = F.col("arrived_at") <= F.timestamp_micros(F.lit(utc_micros(instant)))
+    states = with_delete_flag(sequenced(clean.where(F.col("id").isNotNull()))).groupBy("id").agg(
+        F.max(F.when(known, state)).alias("old"), F.max(state).alias("new"))
+    values = [c for c in feed.output if c != feed.key]
+    was, lives = (F.coalesce(F.col(f"{s}._del") == 0, F.lit(False)) for s in ("old", "new"))
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    operation = F.when(lives & ~was, "APPEND").when(was & ~lives, "DELETE").when(was & lives & ~same, "UPDATE")
+    return states.select("id", operation.alias("operation"), *[F.when(lives, F.col(f"new.{c}")).alias(c) for c in values]).where(
+        F.col("operation").isNotNull())
+
+
 def daily_operations(clean: DataFrame, tz: str) -> DataFrame:
     rows = sequenced(clean).withColumn("day", utc_date(tz, "_seq"))
     return rows.groupBy("day", "operation").agg(
@@ -258,6 +283,11 @@ def customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customers_change_export(spark: SparkSession, source_dir: str, since: str = "2024-03-01 00:00:00") -> DataFrame:
+    """What changed in the customer table since the export at ``since`` (UTC), to bring a copy elsewhere up to date."""
+    return changes_since(clean_batch(spark, source_dir), since)
+
+
 def cdc_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_changes(clean_batch(spark, source_dir), session_time_zone(spark))
 
@@ -343,6 +373,19 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY s DESC, arrived
 SELECT id, firstname, lastname, email, address, _rescued_data FROM ranked WHERE rn = 1 AND operation <> 'DELETE'
 """
 
+# Current customers as known on 1 March against those known now.
+CUSTOMERS_CHANGED_SINCE_MARCH = ("WITH old AS (" + CURRENT_CUSTOMERS.replace(
+    "FROM customer_changes", "FROM (SELECT * FROM customer_changes WHERE arrived_at <= TIMESTAMPTZ '2024-03-01 00:00:00+00')")
+    + "), new AS (" + CURRENT_CUSTOMERS + """)
+SELECT coalesce(new.id, old.id) AS id,
+       CASE WHEN old.id IS NULL THEN 'APPEND' WHEN new.id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS operation,
+       new.firstname, new.lastname, new.email, new.address, new._rescued_data
+FROM old FULL JOIN new ON old.id = new.id
+WHERE old.id IS NULL OR new.id IS NULL OR old.firstname IS DISTINCT FROM new.firstname
+   OR old.lastname IS DISTINCT FROM new.lastname OR old.email IS DISTINCT FROM new.email
+   OR old.address IS DISTINCT FROM new.address OR old._rescued_data IS DISTINCT FROM new._rescued_data
+""")
+
 DAILY_CUSTOMER_OPERATIONS = _CLEAN_SEQUENCED + """
 SELECT CAST(s AS DATE) AS day, operation, count(*)::BIGINT AS changes, count(DISTINCT id)::BIGINT AS customers
 FROM seq GROUP BY 1, 2

@@ -32,6 +32,7 @@ from lakehold.sources.landing import (
     discover_files_stream,
     first_landing,
     landed_since,
+    new_files_only,
     read_folder_stream,
     read_landing_stream,
 )
@@ -146,7 +147,8 @@ class MedallionPipeline:
     def __init__(self, spark: SparkSession, prefix: str, user_landing_path: str,
                  spend_landing_path: str, checkpoints: str | None = None,
                  event_log: EventLog | None = None, user_files_per_batch: int | None = 1,
-                 spend_files_per_batch: int = 10, start_at=None, landing_format: str = "log"):
+                 spend_files_per_batch: int = 10, start_at=None, landing_format: str = "log",
+                 bytes_per_batch: int | None = None):
         self.spark = spark
         self.prefix = prefix.rstrip("/")
         self.user_landing_path = user_landing_path
@@ -155,6 +157,7 @@ class MedallionPipeline:
         self.log = event_log or EventLog(spark, f"{self.prefix}/system/events")
         self.user_files_per_batch = user_files_per_batch
         self.spend_files_per_batch = spend_files_per_batch
+        self.bytes_per_batch = bytes_per_batch  # takes the place of both limits in files
         self.start_at = start_at
         # "log": landing-log tables (one row per landed line); "files": folders of landed
         # JSON (users) and CSV (spend) files.
@@ -220,26 +223,26 @@ class MedallionPipeline:
 
     def _user_stream(self) -> DataFrame:
         if self.landing_format == "files":
-            return read_folder_stream(self.spark, self.user_landing_path, "text", self.user_files_per_batch)
-        return read_landing_stream(self.spark, self.user_landing_path, USER_LANDING_SCHEMA, self.user_files_per_batch)
+            return read_folder_stream(self.spark, self.user_landing_path, "text", self.user_files_per_batch,
+                                      max_bytes=self.bytes_per_batch)
+        return read_landing_stream(self.spark, self.user_landing_path, USER_LANDING_SCHEMA, self.user_files_per_batch,
+                                   self.bytes_per_batch)
 
     def _spend_stream(self) -> DataFrame:
         if self.landing_format == "files":
-            return discover_files_stream(self.spark, self.spend_landing_path, self.spend_files_per_batch)
+            return discover_files_stream(self.spark, self.spend_landing_path, self.spend_files_per_batch,
+                                         max_bytes=self.bytes_per_batch)
         return read_landing_stream(self.spark, self.spend_landing_path, SPEND_LANDING_SCHEMA,
-                                   self.spend_files_per_batch)
+                                   self.spend_files_per_batch, self.bytes_per_batch)
 
     def _new_files(self, batch: DataFrame, registry: BatchTable, batch_id: int) -> DataFrame:
         """Earliest landing of files not seen in earlier batches; registers the batch's files."""
-        first = first_landing(batch, line_col=None if self.landing_format == "files" else "line_no")
-        if registry.exists():
-            seen = registry.read(before=batch_id).select("file_name")
-            first = first.join(seen, "file_name", "left_anti")
-        files = first.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+        new = new_files_only(batch, registry.read(before=batch_id))
+        files = new.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
         registry.write(files, batch_id, num_files=1)
         if self.start_at is not None:
-            first = landed_since(first, self.start_at)
-        return first
+            new = landed_since(new, self.start_at)
+        return first_landing(new, line_col=None if self.landing_format == "files" else "line_no")
 
     # -- stages
     def infer_bronze_schema(self, n_files: int = 10) -> StructType | None:

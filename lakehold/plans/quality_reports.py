@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lakehold.functions import utc_date
 from lakehold.operators.event_log import EVENT_SCHEMA
-from lakehold.runtime import checkpoint_root, session_time_zone, table_path
+from lakehold.runtime import checkpoint_root, new_workspace, session_time_zone, table_path
+from lakehold.streaming.tables import BatchTable
 
 DETAILS_SCHEMA = (
     "struct<"
@@ -96,6 +97,32 @@ def latest_status(events: DataFrame) -> DataFrame:
     return best.select("flow_name", "w.id", "w.timestamp", "w.status")
 
 
+def stale(events: DataFrame, path: str) -> DataFrame:
+    """Per run, the datasets that a failed one leaves stale: itself and all that read it, directly or through others.
+
+    ``steps`` is the fewest links from the failed dataset.  Each pass finds the readers one link further, for all
+    runs together, and appends them to a table under ``path``; circles end since no dataset is found twice.
+    """
+    e = parsed_events(events).withColumn("update_id", F.col("origin.update_id")).where(F.col("update_id").isNotNull())
+    last = (e.where((F.col("event_type") == "flow_progress") & F.col("origin.flow_name").isNotNull())
+            .groupBy("update_id", F.col("origin.flow_name").alias("dataset"))
+            .agg(F.max(F.struct("timestamp", "id", F.col("_d.flow_progress.status").alias("status"))).alias("w")))
+    failed = last.where(F.col("w.status") == "FAILED")
+    found = BatchTable(events.sparkSession, f"{path}/stale", "update_id string, failed_dataset string, dataset string, steps int")
+    found.write(failed.select("update_id", F.col("dataset").alias("failed_dataset"), "dataset", F.lit(0).alias("steps")), 0)
+    links = (e.select("update_id", F.explode("_d.flow_definition.input_datasets").alias("dataset"),
+                      F.col("_d.flow_definition.output_dataset").alias("reader")).dropna().distinct()
+             .join(found.read(), "update_id", "left_semi"))
+    links.write.mode("overwrite").parquet(f"{path}/links")
+    links, steps = events.sparkSession.read.parquet(f"{path}/links"), 0
+    while not (newest := found.read(since=steps)).isEmpty():
+        steps += 1
+        readers = newest.join(links, ["update_id", "dataset"]).select(
+            "update_id", "failed_dataset", F.col("reader").alias("dataset"), F.lit(steps).alias("steps")).distinct()
+        found.write(readers.join(found.read(), ["update_id", "failed_dataset", "dataset"], "left_anti"), steps)
+    return found.read()
+
+
 # ---------------------------------------------------------------- jobs
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -130,6 +157,11 @@ def latest_flow_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_status(_events(spark, source_dir))
 
 
+def stale_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every failed flow of a run, the datasets that hold old data because of it."""
+    return stale(_events(spark, source_dir), new_workspace(spark, "stale-datasets"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 RULE_TOTALS_BY_DATASET = """
@@ -199,3 +231,21 @@ SELECT flow_name, id, timestamp, status FROM (
          row_number() OVER (PARTITION BY origin.flow_name ORDER BY timestamp DESC, id DESC) AS rn
   FROM flow_events WHERE event_type = 'flow_progress') WHERE rn = 1
 """
+
+# Datasets reached from a failed one over the run's links, with the fewest links; no shortest path has more links than datasets.
+STALE_DATASETS = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT origin.update_id AS run, json_extract_string(details, '$.flow_definition.output_dataset') AS reader,
+         unnest(from_json(json_extract(details, '$.flow_definition.input_datasets'), '["VARCHAR"]')) AS dataset
+  FROM flow_events WHERE json_type(details, '$.flow_definition') = 'OBJECT'),
+last AS (
+  SELECT origin.update_id AS run, origin.flow_name AS dataset, json_extract_string(details, '$.flow_progress.status') AS status
+  FROM flow_events WHERE event_type = 'flow_progress' AND origin.update_id IS NOT NULL AND origin.flow_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run, dataset ORDER BY timestamp DESC, id DESC) = 1),
+reached AS (
+  SELECT run, dataset AS failed, dataset, 0 AS steps FROM last WHERE status = 'FAILED'
+  UNION
+  SELECT r.run, r.failed, l.reader, r.steps + 1 FROM reached r JOIN links l ON l.run = r.run AND l.dataset = r.dataset
+  WHERE l.reader IS NOT NULL AND r.steps < (SELECT count(DISTINCT reader) FROM links))
+SELECT run AS update_id, failed AS failed_dataset, dataset, min(steps)::INT AS steps FROM reached GROUP BY ALL
+"""

@@ -9,7 +9,9 @@ multi-start k-means over a cached weighted histogram of the scaled features
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,70 +111,46 @@ def feature_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def feature_density(spark: SparkSession, source_dir: str, points: int = 50, grid: int = 25) -> DataFrame:
-    """Gaussian kernel density of each feature (Scott's rule) and of each feature pair.
+def grid_density(counts: DataFrame, features: list[str], points: int) -> DataFrame:
+    """Gaussian kernel density (Scott's rule) of one or two features on an even grid over their ranges.
 
-    Values are first reduced to distinct values (or value pairs) with their counts, so
-    the kernel sums run over the histogram rather than over every row; the sums are
-    exact.  Each histogram entry adds its weighted kernel to every grid point of a
-    bounded grid (50 points, or 25 x 25) and the contributions are summed per point.
+    `counts` holds distinct feature values with their number of rows `_w`; the sums over them are exact.
+    A feature without spread, or two that lie on a line, have no density (null).
     """
-    rows = segmentation_rows(spark, source_dir).select(*[F.col(f).cast("double").alias(f) for f in FEATURES])
-    stats_aggs = [F.count(F.lit(1)).alias("n")]
-    for f in FEATURES:
-        stats_aggs += [F.min(f).alias(f"{f}_min"), F.max(f).alias(f"{f}_max"), F.stddev_samp(f).alias(f"{f}_sd")]
-    for a, b in PAIRS:
-        stats_aggs += [F.covar_samp(a, b).alias(f"{a}__{b}_cov")]
-    st = rows.agg(*stats_aggs).first()
-    n = int(st["n"])
-    out = []
-    for f in FEATURES:
-        lo, hi, sd = st[f"{f}_min"], st[f"{f}_max"], st[f"{f}_sd"]
-        h = sd * n ** (-0.2) if sd else None
-        step = (hi - lo) / (points - 1)
-        hist = rows.groupBy(f).agg(F.count(F.lit(1)).alias("w"))
-        g = hist.select(F.col(f).alias("v"), "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
-        x = F.lit(lo) + F.col("i") * F.lit(step)
-        if h:
-            z = (x - F.col("v")) / F.lit(h)
-            contrib = F.col("w") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi) * n * h)
-        else:
-            contrib = F.lit(None).cast("double")
-        dens = g.groupBy("i").agg(F.sum(contrib).alias("density"))
-        out.append(dens.select(
-            F.lit(f).alias("feature_x"), F.lit(None).cast("string").alias("feature_y"),
-            F.col("i").cast("int").alias("i"), F.lit(None).cast("int").alias("j"),
-            (F.lit(lo) + F.col("i") * F.lit(step)).alias("x"), F.lit(None).cast("double").alias("y"),
-            F.col("density").cast("double").alias("density")))
-    factor = n ** (-1.0 / 3.0)
-    for a, b in PAIRS:
-        sa, sb = st[f"{a}_sd"] or 0.0, st[f"{b}_sd"] or 0.0
-        caa, cbb, cab = factor * sa * sa, factor * sb * sb, factor * (st[f"{a}__{b}_cov"] or 0.0)
-        det = caa * cbb - cab * cab
-        alo, ahi, blo, bhi = st[f"{a}_min"], st[f"{a}_max"], st[f"{b}_min"], st[f"{b}_max"]
-        astep, bstep = (ahi - alo) / (grid - 1), (bhi - blo) / (grid - 1)
-        hist = rows.groupBy(a, b).agg(F.count(F.lit(1)).alias("w"))
-        g = hist.select(F.col(a).alias("va"), F.col(b).alias("vb"), "w",
-                        F.explode(F.sequence(F.lit(0), F.lit(grid * grid - 1))).alias("ij"))
-        g = g.withColumn("i", (F.col("ij") / grid).cast("int")).withColumn("j", F.col("ij") % grid)
-        xa = F.lit(alo) + F.col("i") * F.lit(astep)
-        xb = F.lit(blo) + F.col("j") * F.lit(bstep)
-        if det > 0:
-            da, db = xa - F.col("va"), xb - F.col("vb")
-            q = (cbb * da * da - 2 * cab * da * db + caa * db * db) / F.lit(det)
-            contrib = F.col("w") * F.exp(-0.5 * q) / F.lit(2 * math.pi * math.sqrt(det) * n)
-        else:
-            contrib = F.lit(None).cast("double")
-        dens = g.groupBy("i", "j").agg(F.sum(contrib).alias("density"))
-        out.append(dens.select(
-            F.lit(a).alias("feature_x"), F.lit(b).alias("feature_y"),
-            F.col("i").cast("int"), F.col("j").cast("int"),
-            (F.lit(alo) + F.col("i") * F.lit(astep)).alias("x"), (F.lit(blo) + F.col("j") * F.lit(bstep)).alias("y"),
-            F.col("density").cast("double").alias("density")))
-    res = out[0]
-    for p in out[1:]:
-        res = res.unionByName(p)
-    return res
+    values = counts.groupBy(*features).agg(F.sum("_w").alias("_w"))
+    one = values.agg(F.sum("_w").alias("n"), *[x for f in features for x in (F.min(f), F.max(f), F.sum(F.col("_w") * F.col(f)))],
+                     *[F.sum(F.col("_w") * F.col(f) * F.col(g)) for f in features for g in features]).first()
+    n, d = one["n"] or 0.0, len(features)
+    low, high, total = (np.array(one[1 + i:1 + 3 * d:3], dtype=float) for i in range(3))
+    products = np.array(one[1 + 3 * d:], dtype=float).reshape(d, d)
+    spread = n ** (-2 / (d + 4)) * (products - np.outer(total, total) / n) / (n - 1) if n > 1 else np.zeros((d, d))
+    volume = np.linalg.det(spread)
+    inverse = np.linalg.inv(spread) if volume > 0 else spread
+    steps = (high - low) / (points - 1)
+    places = [F.floor(F.col("_cell") / points ** (d - 1 - i)) % points for i in range(d)]
+    at = [F.lit(float(low[i])) + places[i] * F.lit(float(steps[i])) for i in range(d)]
+    off = [at[i] - F.col(features[i]) for i in range(d)]
+    distance = sum((off[i] * off[j] * F.lit(float(inverse[i, j])) for i in range(d) for j in range(d)), F.lit(0.0))
+    kernel = F.col("_w") * F.exp(distance * -0.5) / F.lit(n * math.sqrt((2 * math.pi) ** d * volume)) if volume > 0 else F.lit(None)
+    cells = values.withColumn("_cell", F.explode(F.sequence(F.lit(0), F.lit(points ** d - 1))))
+    pad = [F.lit(None)] * (2 - d)
+    return cells.groupBy("_cell").agg(F.sum(kernel.cast("double")).alias("density")).select(
+        *[c.cast("string").alias(x) for x, c in zip(("feature_x", "feature_y"), [*map(F.lit, features), *pad])],
+        *[c.cast("int").alias(x) for x, c in zip("ij", [*places, *pad])],
+        *[c.cast("double").alias(x) for x, c in zip("xy", [*at, *pad])], "density")
+
+
+def densities(counts: DataFrame, points: int = 50, grid: int = 25) -> DataFrame:
+    """The density of each feature at `points` places and of each pair on `grid` x `grid` places."""
+    parts = [grid_density(counts, [f], points) for f in FEATURES] + [grid_density(counts, list(pair), grid) for pair in PAIRS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def feature_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Densities of the features for visual exploration, all from one joint count of the gold rows."""
+    path = f"{new_workspace(spark, 'feature-density')}/counts"
+    histogram(segmentation_rows(spark, source_dir), FEATURES).write.parquet(path)
+    return densities(spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- model jobs
@@ -213,8 +191,8 @@ def segment_label(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("id", model.segment().alias("segment"))
 
 
-def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows, model = fitted(spark, source_dir)
+def profile(rows: DataFrame, model: SegmentModel) -> DataFrame:
+    """Size and mean scaled features of every segment that has rows."""
     scaled = rows.select(*[model.scaled(f).alias(f) for f in FEATURES])
     assigned = scaled.withColumn("cluster", model.cluster([F.col(f) for f in FEATURES]).cast("int"))
     prof = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"),
@@ -222,6 +200,10 @@ def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return prof.select("cluster", model.label(F.col("cluster")).alias("segment"), "customers", *FEATURES)
 
 
+def segment_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile(*fitted(spark, source_dir))
+
+
 def save_model(spark: SparkSession, model: SegmentModel) -> str:
     path = f"{new_workspace(spark, 'segment-model')}/model"
     model.save(spark, path)

@@ -46,16 +46,22 @@ def new_files_only(batch: DataFrame, registry: DataFrame | None, file_col: str =
     return batch.join(registry.select(file_col).distinct(), file_col, "left_anti")
 
 
-def read_landing_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+def batch_limit(max_files: int | None, max_bytes: int | None) -> dict[str, int]:
+    """The file source's limit of a micro-batch: bytes where given, which suits files of any size, else files."""
+    if max_bytes:
+        return {"maxBytesPerTrigger": int(max_bytes)}
+    return {"maxFilesPerTrigger": int(max_files)} if max_files else {}
+
+
+def read_landing_stream(spark: SparkSession, path: str, schema, max_files: int | None = None,
+                        max_bytes: int | None = None) -> DataFrame:
     """Stream a landing log (a Parquet folder, or a single Parquet file) with a fixed schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    reader = spark.readStream.schema(schema).options(**batch_limit(max_files, max_bytes))
     return reader.parquet(stream_path(spark, path))
 
 
 def read_folder_stream(spark: SparkSession, folder: str, fmt: str, max_files: int | None = None,
-                       schema: str | None = None, **options) -> DataFrame:
+                       schema: str | None = None, max_bytes: int | None = None, **options) -> DataFrame:
     """Stream a landing *folder* of JSON or CSV files into the landing-log shape.
 
     Each line becomes one row with its file's path as ``file_name`` and the file's
@@ -63,11 +69,9 @@ def read_folder_stream(spark: SparkSession, folder: str, fmt: str, max_files: in
     path it took, so a file is read once.  ``line_no`` is NULL: real files carry no line
     numbers, and their lines are kept as they are.
     """
-    reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(fmt).option("recursiveFileLookup", "true").options(**batch_limit(max_files, max_bytes))
     if schema:
         reader = reader.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
     for k, v in options.items():
         reader = reader.option(k, v)
     df = reader.load(folder)
@@ -79,7 +83,7 @@ def read_folder_stream(spark: SparkSession, folder: str, fmt: str, max_files: in
 
 
 def discover_files_stream(spark: SparkSession, folder: str, max_files: int | None = None,
-                          glob: str | None = None) -> DataFrame:
+                          glob: str | None = None, max_bytes: int | None = None) -> DataFrame:
     """Stream the *names* of newly landed files (path, modification time, size).
 
     The binary-file source reads no content when the content column is not selected,
@@ -87,11 +91,9 @@ def discover_files_stream(spark: SparkSession, folder: str, max_files: int | Non
     """
     reader = (spark.readStream.format("binaryFile")
               .schema("path string, modificationTime timestamp, length bigint, content binary")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").options(**batch_limit(max_files, max_bytes)))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.load(folder).select(F.col("path").alias("file_name"),
                                       F.col("modificationTime").alias("arrived_at"), "length")
 

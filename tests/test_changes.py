@@ -10,6 +10,7 @@ from lakehold.plans.changes import (
     CustomerChangeFlow,
     apply_scd1,
     as_of,
+    changes_since,
     clean_changes,
     customers_bronze,
     history,
@@ -212,3 +213,26 @@ def test_history_spans_and_past_states(spark):
     assert spans == [("a", "one", 1, 3), ("a", "two", 3, 5), ("b", "b", 4, None)]
     at = {day: sorted(r.firstname for r in as_of(clean, f"2024-01-0{day} 00:00:00").collect()) for day in (2, 4, 6)}
     assert at == {2: ["one"], 4: ["b", "two"], 6: ["b"]}
+
+
+def test_history_of_a_busy_customer(spark):
+    """Spans join up within an hour, across hours and over days without changes."""
+    start = dt.datetime(2024, 1, 1)
+    times = [start + dt.timedelta(minutes=m) for m in [0, 1, 59, 60, 61, 200, 5000, 5001]]
+    rows = [change("a", "UPDATE", t.strftime("%m-%d-%Y %H:%M:%S"), A) for t in times]
+    clean, _ = clean_changes(customers_bronze(frame(spark, rows)))
+    spans = sorted(((r.valid_from, r.valid_to) for r in history(clean).collect()), key=lambda s: s[0])
+    assert [(b - a) if b else None for a, b in spans] == [b - a for a, b in zip(times, times[1:])] + [None]
+
+
+def test_exported_changes_turn_the_old_table_into_the_new_one(spark):
+    later = A + dt.timedelta(days=1)
+    rows = [change("same", "APPEND", "01-01-2024 00:00:00", A), change("same", "UPDATE", "01-02-2024 00:00:00", later),
+            change("moved", "APPEND", "01-01-2024 00:00:00", A), change("moved", "UPDATE", "01-02-2024 00:00:00", later, address=None),
+            change("gone", "APPEND", "01-01-2024 00:00:00", A), change("gone", "DELETE", "01-02-2024 00:00:00", later),
+            change("new", "APPEND", "01-02-2024 00:00:00", later), change("never", "DELETE", "01-02-2024 00:00:00", later)]
+    clean, _ = clean_changes(customers_bronze(frame(spark, rows)))
+    found = {r.id: (r.operation, r.firstname, r.address) for r in changes_since(clean, "2024-04-01 12:00:00").collect()}
+    assert found == {"moved": ("UPDATE", "Ann", None), "gone": ("DELETE", None, None), "new": ("APPEND", "Ann", "1 Road")}
+    assert {r.operation for r in changes_since(clean, "2024-01-01 00:00:00").collect()} == {"APPEND"}
+    assert changes_since(clean, "2025-01-01 00:00:00").collect() == []

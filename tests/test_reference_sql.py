@@ -45,6 +45,9 @@ CASES = [
     (quality_reports.latest_flow_status, quality_reports.LATEST_FLOW_STATUS),
     (lifecycle.table_history, lifecycle.VERSION_HISTORY),
     (current_users.users_current, current_users.CURRENT_USERS),
+    (current_users.users_retention, current_users.USERS_RETENTION),
+    (changes.customers_change_export, changes.CUSTOMERS_CHANGED_SINCE_MARCH),
+    (quality_reports.stale_datasets, quality_reports.STALE_DATASETS),
     (purchases.customer_purchases_refresh, purchases.CUSTOMER_PURCHASES),
     (users.users_silver_typed, users.SILVER_USERS_TYPED),
     (users.users_silver_titlecase, users.SILVER_USERS_TITLECASE),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from lakehold.operators.kmeans import fit_many, histogram, starting_points
 from lakehold.operators.segments import FEATURES, SegmentModel, feature_bounds, order_centroids
-from lakehold.plans.segmentation import Segmentation
+from lakehold.plans.segmentation import PAIRS, Segmentation, densities, profile
 
 
 def planted(spark, n=3000, seed=3):
@@ -95,3 +95,45 @@ def test_starting_points_come_from_all_rows(spark):
     hist = spark.range(200_000).selectExpr("IF(id = 77, 1e9D, CAST(id AS DOUBLE)) AS a", "1D AS _w")
     assert 1e9 in starting_points(hist, ["a"], 4, 0)
     assert len(fit_many(hist.where("a < 3"), ["a"], [(2, 0)])[2][0]) == 2
+
+
+def test_densities_equal_the_kernel_sums_over_all_rows(spark):
+    rows = planted(spark, n=400)
+    found = {(r.feature_x, r.feature_y, r.i, r.j): r for r in densities(histogram(rows, FEATURES), points=7, grid=4).collect()}
+    assert len(found) == 3 * 7 + 3 * 16
+    values = rows.toPandas()
+    for features, points in [*(((f,), 7) for f in FEATURES), *((pair, 4) for pair in PAIRS)]:
+        v = values[list(features)].to_numpy()
+        d, axes = len(features), [np.linspace(v[:, i].min(), v[:, i].max(), points) for i in range(len(features))]
+        cov = np.atleast_2d(np.cov(v.T)) * len(v) ** (-2 / (d + 4))
+        for place in np.ndindex(*[points] * d):
+            off = v - np.array([axes[i][p] for i, p in enumerate(place)])
+            exact = np.exp(-0.5 * np.einsum("ri,ij,rj->r", off, np.linalg.inv(cov), off)).mean() / np.sqrt(np.linalg.det(2 * np.pi * cov))
+            row = found[(*features, *[None] * (2 - d), *place, *[None] * (2 - d))]
+            assert row.density == pytest.approx(exact, rel=1e-6)
+            assert row.x == pytest.approx(axes[0][place[0]])
+
+
+def test_densities_of_flat_features_and_no_rows(spark):
+    schema = "age int, annual_income int, spending_core int"
+    flat = densities(histogram(spark.createDataFrame([(1, 2, 3)] * 3, schema), FEATURES), points=3, grid=2).collect()
+    assert len(flat) == 3 * 3 + 3 * 4 and all(r.density is None for r in flat)
+    assert densities(histogram(spark.createDataFrame([], schema), FEATURES)).collect() == []
+
+
+def test_profile_has_the_means_of_each_segment(spark):
+    rows = spark.createDataFrame([(1, 0, 0, 0), (2, 10, 20, 10), (3, 8, 20, 10), (4, 8, 20, 10)],
+                                 "id int, age int, annual_income int, spending_core int")
+    model = SegmentModel({"age": (0, 10), "annual_income": (0, 20), "spending_core": (0, 10)},
+                         [[0, 0, 0], [9, 10, 10], [50, 50, 50]], ["low", "high", "nobody"])
+    found = sorted(tuple(r) for r in profile(rows, model).collect())
+    assert found == [(0, "low", 1, 0.0, 0.0, 0.0), (1, "high", 3, pytest.approx(26 / 3), 10.0, 10.0)]
+
+
+def test_a_slow_start_that_cannot_win_is_given_up(spark):
+    """With no patience, one start per k goes on; its result is still a fixed point near the best."""
+    hist = histogram(planted(spark, n=800), FEATURES)
+    specs = [(4, seed) for seed in range(6)]
+    full, short = fit_many(hist, FEATURES, specs)[4], fit_many(hist, FEATURES, specs, patience=1)[4]
+    assert short[1] >= full[1] * (1 - 1e-9)
+    assert len(short[0]) == 4
