@@ -20,8 +20,8 @@ from lakehold.runtime import new_workspace, remember_created, session_time_zone,
 
 
 def compact_files(spark: SparkSession, source_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Load customers bronze file by file, then merge its small files; it stays the table that later changes are added to."""
-    flow = C.flow_for(spark, source_dir, "customers-compact", files_per_batch=1)
+    """Load customers bronze, a table file per landed file, then merge these; it stays the table that later changes are added to."""
+    flow = C.flow_for(spark, source_dir, "customers-compact", files_apart=True)
     flow.ingest()
     flow.bronze.compact(target_bytes)
     return flow.bronze.read().select(*C.BRONZE_COLUMNS)

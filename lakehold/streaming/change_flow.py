@@ -15,6 +15,7 @@ from pyspark.sql.types import _parse_datatype_string
 from lakehold.operators.change_feed import FeedSpec, latest_changes
 from lakehold.operators.event_log import EventLog
 from lakehold.operators.keyed import latest_per_key
+from lakehold.operators.layout import apart
 from lakehold.operators.quality import RuleCheck
 from lakehold.sources.landing import read_landing_stream
 from lakehold.sources.users import parse_lines
@@ -26,7 +27,7 @@ class ChangeFlow:
     def __init__(self, spark: SparkSession, prefix: str, landing_path: str, feed: FeedSpec,
                  checkpoints: str | None = None, files_per_batch: int | None = None,
                  event_log: EventLog | None = None, landing_format: str = "log",
-                 hints: dict[str, str] | None = None):
+                 hints: dict[str, str] | None = None, files_apart: bool = False):
         self.spark = spark
         self.feed = feed
         self.prefix = prefix.rstrip("/")
@@ -43,6 +44,7 @@ class ChangeFlow:
         # feed's types (``hints`` win, and add fields of their own).
         self.landing_format = landing_format
         self.hints = hints or {}
+        self.files_apart = files_apart  # bronze keeps the rows of each landed file in table files of their own
         types = {f.name: f.dataType.simpleString() for f in _parse_datatype_string(feed.landing_schema).fields}
         self.state = LatestTable(spark, f"{self.prefix}/{feed.name}_silver", self._latest, feed.state_schema(types))
 
@@ -54,7 +56,10 @@ class ChangeFlow:
         stream = read_landing_stream(self.spark, self.landing_path, self.feed.landing_schema, self.files_per_batch)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            self.bronze.write(batch.select(*self.feed.bronze_columns), batch_id)
+            if self.bronze.has_batch(batch_id):
+                return
+            rows = apart(batch, "file_name") if self.files_apart else batch
+            self.bronze.write(rows.select(*self.feed.bronze_columns), batch_id)
 
         run_once(stream, process, f"{self.checkpoints}/{self.feed.name}_bronze")
 
