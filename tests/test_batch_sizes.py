@@ -1,10 +1,39 @@
 """How much a micro-batch takes and leaves: many small files must not cost a batch or a table file each."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakehold.plans import medallion
 from lakehold.plans.changes import CHANGE_LANDING_SCHEMA, CustomerChangeFlow
 
 
+def test_small_spend_files_share_table_files_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    for k in range(23):
+        (tmp_path / "spend").mkdir(exist_ok=True)
+        (tmp_path / "spend" / f"{k}.csv").write_text(f"id,gender,age,annual_income,spending_core\n{k}.0,Female,30,50,60\n")
+
+    def pipeline():
+        return medallion.MedallionPipeline(spark, str(tmp_path / "t"), "none", str(tmp_path / "spend"), landing_format="files")
+
+    read = medallion.read_csv_files
+
+    def stopping(session, files):
+        if any(f.endswith("/7.csv") for f in files):
+            raise OSError("stopped")
+        return read(session, files)
+
+    monkeypatch.setattr(medallion, "read_csv_files", stopping)
+    with pytest.raises(OSError, match="stopped"):
+        pipeline().ingest_spend()
+    monkeypatch.setattr(medallion, "read_csv_files", read)
+    for _ in range(2):
+        done = pipeline()
+        done.ingest_spend()
+        assert sorted(r.id for r in done.spend.read().collect()) == list(range(23))
+        assert done.spend.complete() == [0, 1, 2]  # ten files at most in each
+        assert done.spend.read().select(F.input_file_name()).distinct().count() == 3
+
+
 def test_landed_change_files_stay_apart_in_one_batch(spark, tmp_path):
     names = F.concat(F.lit("f"), F.col("id") % 5)
     rows = spark.range(50).select(F.col("id").cast("string").alias("id"), names.alias("file_name"), names.alias("address"))
