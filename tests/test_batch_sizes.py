@@ -34,6 +34,16 @@ def test_small_spend_files_share_table_files_and_survive_a_stop(spark, tmp_path,
         assert done.spend.read().select(F.input_file_name()).distinct().count() == 3
 
 
+def test_user_batches_are_limited_by_size(spark, tmp_path):
+    rows = spark.range(12).select(F.concat(F.lit("f"), F.col("id") % 4).alias("file_name"), F.col("id").cast("int").alias("line_no"),
+                                  F.lit("2024-01-01").cast("timestamp").alias("arrived_at"), F.to_json(F.struct("id")).alias("body"))
+    rows.repartition(4, "line_no").write.option("maxRecordsPerFile", 2).parquet(str(tmp_path / "users"))
+    p = medallion.MedallionPipeline(spark, str(tmp_path / "t"), str(tmp_path / "users"), "none")
+    p.ingest_users()
+    assert p.bronze.complete() == [0]
+    assert sorted(r.id for r in p.bronze_rows().collect()) == list(range(12))
+
+
 def test_landed_change_files_stay_apart_in_one_batch(spark, tmp_path):
     names = F.concat(F.lit("f"), F.col("id") % 5)
     rows = spark.range(50).select(F.col("id").cast("string").alias("id"), names.alias("file_name"), names.alias("address"))
