@@ -54,3 +54,17 @@ def test_landed_change_files_stay_apart_in_one_batch(spark, tmp_path):
     held = flow.bronze.read().groupBy(F.input_file_name()).agg(F.count_distinct("address").alias("names"), F.count("*").alias("n"))
     assert flow.bronze.complete() == [0]
     assert [(r.names, r.n) for r in held.collect()] == [(1, 10)] * 5
+
+
+def test_spend_batches_are_limited_by_size(spark, tmp_path):
+    rows = spark.range(24).select(F.concat(F.lit("f"), "id").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+                                  F.lit("2024-01-01").cast("timestamp").alias("arrived_at"), (F.col("id") + 1).cast("string").alias("id"))
+    texts = [F.lit(None).cast("string").alias(c) for c in ("gender", "age", "annual_income", "spending_core")]
+    rows.select("*", *texts).coalesce(1).write.option("maxRecordsPerFile", 2).parquet(str(tmp_path / "spend"))
+    p = medallion.MedallionPipeline(spark, str(tmp_path / "t"), "none", str(tmp_path / "spend"))
+    p.ingest_spend()
+    assert p.spend.complete() == [0]
+    assert sorted(r.id for r in p.spend.read().collect()) == list(range(1, 25))
+    limited = medallion.MedallionPipeline(spark, str(tmp_path / "u"), "none", str(tmp_path / "spend"), spend_files_per_batch=10)
+    limited.ingest_spend()
+    assert limited.spend.complete() == [0, 1]
