@@ -48,7 +48,8 @@ def inertia(scaled: DataFrame, centroids: list[list[float]]) -> float:
 class Segmentation:
     """Bounds, scaled features (as a weighted histogram) and fitted models over gold rows.
 
-    The histogram is computed once and cached, so every fit reuses the prepared features.
+    The histogram is computed once, written and cached, so every fit reuses the prepared features.  A fit
+    passes over it many times: read from a few files it has few partitions, however many shuffles have.
     """
 
     def __init__(self, rows: DataFrame, restarts: int = 10):
@@ -56,7 +57,10 @@ class Segmentation:
         self.restarts = restarts
         self.bounds = feature_bounds(rows)
         self.scaled = scale(rows, self.bounds)
-        self.hist = histogram(self.scaled, FEATURES).persist()
+        hist = histogram(self.scaled, FEATURES)
+        path = f"{new_workspace(rows.sparkSession, 'segmentation')}/features"
+        hist.write.parquet(path)
+        self.hist = rows.sparkSession.read.schema(hist.schema).parquet(path).persist()
 
     def fit_ks(self, ks, seed: int = 0) -> dict[int, tuple[list[list[float]], float]]:
         specs = [(k, seed + r) for k in ks for r in range(self.restarts)]
@@ -75,12 +79,16 @@ class Segmentation:
         self.hist.unpersist()
 
 
-def fitted(spark: SparkSession, source_dir: str) -> tuple[DataFrame, SegmentModel]:
-    rows = segmentation_rows(spark, source_dir)
+def fit_segments(rows: DataFrame) -> SegmentModel:
     seg = Segmentation(rows)
     model, _ = seg.fit(4)
     seg.close()
-    return rows, model
+    return model
+
+
+def fitted(spark: SparkSession, source_dir: str) -> tuple[DataFrame, SegmentModel]:
+    rows = segmentation_rows(spark, source_dir)
+    return rows, fit_segments(rows)
 
 
 # ---------------------------------------------------------------- exploration jobs
@@ -232,14 +240,16 @@ def segment_sql_function(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def segment_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the gold rows through the saved model into a segmented gold table."""
-    rows, model = fitted(spark, source_dir)
-    loaded = SegmentModel.load(spark, save_model(spark, model))
+    """Stream the gold rows through the saved model into a segmented gold table.
+
+    The model is fitted to the gold table, so the landed files are parsed only once.
+    """
     p = M.pipeline_for(spark, source_dir, "segment-stream")
     p.ingest_spend()
     p.ingest_users()
     p.refine_users_typed()
     p.build_gold_checked()
+    loaded = SegmentModel.load(spark, save_model(spark, fit_segments(p.gold.read().select("id", *FEATURES))))
     out = BatchTable(spark, f"{p.prefix}/users_gold_segmented")
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -137,3 +137,16 @@ def test_a_slow_start_that_cannot_win_is_given_up(spark):
     full, short = fit_many(hist, FEATURES, specs)[4], fit_many(hist, FEATURES, specs, patience=1)[4]
     assert short[1] >= full[1] * (1 - 1e-9)
     assert len(short[0]) == 4
+
+
+def test_fits_pass_over_few_partitions_whatever_shuffles_have(spark):
+    rows = planted(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        seg = Segmentation(rows)
+        assert seg.hist.agg(F.sum("_w")).first()[0] == rows.count()
+        assert seg.hist.rdd.getNumPartitions() <= 16
+        seg.close()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
