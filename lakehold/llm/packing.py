@@ -33,9 +33,9 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, en
     end = np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         rows = []
-        for k in range(0, len(batch), 500):
-            texts = [(t.as_py() or b"").decode() for t in batch["text"][k: k + 500]]
-            for doc, ids in zip(batch["doc"][k: k + 500].to_pylist(), text_encoder(tokenizer).encode(texts)):
+        for k in range(0, len(batch), 2000):
+            texts = [(t.as_py() or b"").decode() for t in batch["text"][k: k + 2000]]
+            for doc, ids in zip(batch["doc"][k: k + 2000].to_pylist(), text_encoder(tokenizer).encode(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at: at + 4 * capacity]

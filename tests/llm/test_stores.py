@@ -19,6 +19,7 @@ from lakehold.llm.jobs import tokenizer_file
 from lakehold.llm.packing import best_fit, pack_documents
 from lakehold.llm.passage_quality import fit_passage_quality, score_passage_quality
 from lakehold.llm.token_store import PerfectHash, Shard, read_checksums, read_tokens, write_tokens
+from lakehold.llm.tokens import TextEncoder
 
 EVENTS = "conversation long, message int, seq int, event string, role string, text string"
 TEXTS = [None, "", " ", "a", "Two  spaces\n\nand lines ", "don't <|endoftext|> stop", " é́ x　y", "ÀÉ 12345 ?!", "w " * 9000]
@@ -156,3 +157,13 @@ def test_domain_scores_prefer_the_target_domain(spark, corpus):
     assert (french.quantile(0.05) < rest.quantile(0.05)) and french.median() < rest.median() - 1
     odd = spark.createDataFrame([(1, None), (2, ""), (None, "a b")], "doc_id long, text string")
     assert {r.doc_id: r.score is None for r in domain_scores(odd, odd.limit(0)).collect()} == {1: True, 2: True, None: False}
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation(monkeypatch):
+    encoder, seen = TextEncoder(tokenizer_file("word_bpe_49k.json")), []
+    encoded = encoder._encoded
+    text = "Orchard orchard, ORCHARD... Étage étage; orchard! \x0b étage orchard"
+    whole = encoder._each([text])
+    monkeypatch.setattr(encoder, "_encoded", lambda texts: seen.extend(" ".join(texts).split()) or encoded(texts))
+    assert encoder.encode([text]) == whole
+    assert sorted(w for w in seen if w[0].isalpha()) == ["orchard", "étage"]
