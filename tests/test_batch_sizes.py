@@ -68,3 +68,15 @@ def test_spend_batches_are_limited_by_size(spark, tmp_path):
     limited = medallion.MedallionPipeline(spark, str(tmp_path / "u"), "none", str(tmp_path / "spend"), spend_files_per_batch=10)
     limited.ingest_spend()
     assert limited.spend.complete() == [0, 1]
+
+
+def test_landed_lines_are_dealt_evenly_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(medallion, "LINES_PER_TASK", 100, raising=False)
+    rows = spark.range(1000).select(F.lit("f").alias("file_name"), F.col("id").cast("int").alias("line_no"),
+                                    F.lit("2024-01-01").cast("timestamp").alias("arrived_at"), F.to_json(F.struct("id")).alias("body"))
+    rows.union(rows.limit(5)).coalesce(1).write.parquet(str(tmp_path / "users"))
+    p = medallion.MedallionPipeline(spark, str(tmp_path / "t"), str(tmp_path / "users"), "none")
+    p.ingest_users()
+    parts = p.bronze.read().groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in parts) == 1000
+    assert len(parts) > 8 and max(r["count"] for r in parts) < 200
