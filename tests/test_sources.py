@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 from lakehold.sources.landing import first_landing, landed_since
 from lakehold.sources.spend import type_spend
@@ -82,3 +83,13 @@ def test_int_hints_and_rescue(spark):
     assert ages == [7, 7, 7, None, None, None, None, None, 4]
     rescued = [json.loads(x)["age"] if x else None for _, x in got]
     assert rescued == [None, None, None, "1.5", "x123", None, None, "-", None]
+
+
+def test_ids_are_judged_once_per_line_and_misfits_rescued(spark):
+    bodies = ['{"id":7,"city":"A"}', '{"id":7.0}', '{"id":7e2}', '{"id":7.5,"Email":"a"}', '{"id":"7"}', '{"Email":"a","id":7}', "[7]"]
+    parsed = parse_user_lines(spark.createDataFrame([(b,) for b in bodies], "body string").coalesce(1))
+    assert [(r.id, r._rescued_data) for r in parsed.collect()] == [
+        (7, None), (7, None), (700, None), (None, '{"id":"7.5","Email":"a"}'), (None, '{"id":"7"}'), (7, '{"Email":"a"}'), (None, "[7]")]
+    # What stands in the filter over a line's fields is evaluated for each of them.
+    filters = re.findall(r"map_filter\(.*?lambdafunction\(.*?, lambda [^,]*, lambda [^,]*, false\)", parsed._jdf.queryExecution().toString())
+    assert filters and not any("cast" in f for f in filters)
