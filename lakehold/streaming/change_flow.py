@@ -99,17 +99,14 @@ class ChangeFlow:
                        for c in self.feed.bronze_columns if c not in batch.columns]
             batch = batch.select("*", *missing) if missing else batch
             rc = RuleCheck(dataset, self.feed.rules)
-            clean = rc.apply(batch).persist()
-            try:
-                if not self.clean.write(clean, batch_id):
-                    clean.count()  # a batch replayed after a stop still has to be evaluated for its rule counts
-                res = rc.results()
-                self.batch_metrics.append({"batch_id": batch_id, **res})
-                self.log.progress(dataset, "COMPLETED", output_rows=res["output_records"], quality=res)
-                if merge:
-                    self.state.add(latest_changes(clean, feed), batch_id)
-            finally:
-                clean.unpersist()
+            clean = rc.apply(batch)
+            res = self.clean.write_noted(clean, batch_id, rc.results)
+            self.batch_metrics.append({"batch_id": batch_id, **res})
+            self.log.progress(dataset, "COMPLETED", output_rows=res["output_records"], quality=res)
+            if merge:
+                # Read back as written, so a batch of any size needs no memory to be kept in.
+                written = self.spark.read.schema(clean.schema).parquet(self.clean.batch_path(batch_id))
+                self.state.add(latest_changes(written, feed), batch_id)
 
         name = f"{self.feed.name}_silver" if merge else dataset
         run_once(self.bronze.read_stream(), process, f"{self.checkpoints}/{name}")

@@ -236,3 +236,18 @@ def test_exported_changes_turn_the_old_table_into_the_new_one(spark):
     assert found == {"moved": ("UPDATE", "Ann", None), "gone": ("DELETE", None, None), "new": ("APPEND", "Ann", "1 Road")}
     assert {r.operation for r in changes_since(clean, "2024-01-01 00:00:00").collect()} == {"APPEND"}
     assert changes_since(clean, "2025-01-01 00:00:00").collect() == []
+
+
+def test_changes_are_applied_without_keeping_a_batch_in_memory(spark, tmp_path, monkeypatch):
+    def refuse(self, *args):
+        raise MemoryError("a batch may be larger than the cluster's memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    rows = [("a", "old", "APPEND", "01-01-2024 00:00:00"), ("a", "new", "UPDATE", "01-02-2024 00:00:00"), (None, "x", "UPDATE", "01-02-2024 00:00:00")]
+    landed = spark.createDataFrame(rows, "id string, address string, operation string, operation_date string")
+    landed.coalesce(1).write.parquet(str(tmp_path / "changes"))
+    flow = CustomerChangeFlow(spark, str(tmp_path / "t"), str(tmp_path / "changes"))
+    flow.ingest()
+    flow.apply()
+    assert [(r.id, r.address) for r in flow.current().collect()] == [("a", "new")]
+    assert flow.batch_metrics[0]["dropped_records"] == 1
