@@ -80,13 +80,20 @@ def parse_lines(lines: DataFrame, types: dict[str, str], keep: list[str]) -> Dat
     ``_rescued_data`` is NULL for a clean line.  Otherwise it holds the fields that ``types`` lacks, or whose
     value does not fit its type, as a JSON object; or the whole line when it is not a JSON object.
     """
-    parsed = lines.select(*keep, F.col("body").alias("_body"), _record_map(F.col("body")).alias("_m"))
     m = F.col("_m")
     values = {f: try_cast(m.getItem(f), t) for f, t in types.items()}
-    unfit = F.array_compact(F.array(*[F.when(m.getItem(f).isNotNull() & v.isNull(), F.lit(f)) for f, v in values.items()]))
-    known = F.array(*map(F.lit, types))
-    other = F.map_filter(m, lambda k, v: ~F.array_contains(known, k) | F.array_contains(unfit, k))
-    rescued = F.when(m.isNull(), F.col("_body")).when(F.size(other) > 0, F.to_json(other))
+    # Any text fits a text field.  The other fields are judged once per line, not once per field of it.
+    unfit = F.array_compact(F.array(*[F.when(m.getItem(f).isNotNull() & v.isNull(), F.lit(f))
+                                      for f, v in values.items() if types[f] != "string"]).cast("array<string>"))
+    parsed = lines.select(*keep, F.col("body").alias("_body"), _record_map(F.col("body")).alias("_m")).select(
+        "*", unfit.alias("_unfit"))
+
+    def unplaced(k: Column) -> Column:
+        return ~k.isin([*types]) | F.array_contains("_unfit", k)
+
+    # Fields are gathered only where one is unplaced.
+    rescued = F.when(m.isNull(), F.col("_body")).when(
+        F.exists(F.map_keys(m), unplaced), F.to_json(F.map_filter(m, lambda k, v: unplaced(k))))
     return parsed.select(*[v.alias(f) for f, v in values.items()], rescued.alias("_rescued_data"), *keep)
 
 

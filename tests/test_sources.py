@@ -6,7 +6,7 @@ import re
 
 from lakehold.sources.landing import first_landing, landed_since
 from lakehold.sources.spend import type_spend
-from lakehold.sources.users import field_kinds, infer_field_types, parse_user_lines, rescue_reasons
+from lakehold.sources.users import field_kinds, infer_field_types, parse_lines, parse_user_lines, rescue_reasons
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -93,3 +93,27 @@ def test_ids_are_judged_once_per_line_and_misfits_rescued(spark):
     # What stands in the filter over a line's fields is evaluated for each of them.
     filters = re.findall(r"map_filter\(.*?lambdafunction\(.*?, lambda [^,]*, lambda [^,]*, false\)", parsed._jdf.queryExecution().toString())
     assert filters and not any("cast" in f for f in filters)
+
+
+def test_typed_lines_keep_what_does_not_fit(spark):
+    # Made-up lines for the test; some are deliberately malformed, repeat a field or lack a value.
+    rescued = {
+        '{"id": "a", "n": 1}': None,
+        '{"id": "b", "n": "x", "more": 2}': {"n": "x", "more": "2"},
+        '{"id": "c", "n": null, "more": null}': {"more": None},
+        '{"n": "x", "n": 5}': {"n": "5"},  # a reader of the rescued text sees the last one
+        "{}": None,
+        '{"id": "d", ': '{"id": "d", ',
+        "": "",
+        None: None,
+    }
+    out = parse_lines(lines(spark, list(rescued)), {"id": "string", "n": "int"}, keep=["body"]).collect()
+    assert {r.body: r._rescued_data if r.body in ("", '{"id": "d", ') else r._rescued_data and json.loads(r._rescued_data)
+            for r in out} == rescued
+    assert {(r.id, r.n) for r in out} == {("a", 1), ("b", None), ("c", None), (None, None)}
+
+
+def test_a_line_is_judged_once_not_once_per_field(spark):
+    out = parse_lines(lines(spark, ["{}"]), {"id": "string", "n": "int"}, keep=[])
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[n] as int") == 2  # for the value, and to see whether it fits
