read_as_of: resolve only rows of the versioned table that can have changed

Symptom: deleting from, restoring and reading the versioned gold users sorted and shuffled whole tables, even where no row had more than one change.
Evidence: the delete shuffled all 286,734 rows although they were only inserted so far. The restore worked out two full states, reading 752,231 rows, and joined them. Deleted rows were shuffled with all their values.
Fix: rows that were only inserted are read as they are. A restore compares just the rows changed after the version with what they were. A deleted row's values are left out before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1041 -> 1107 s, shuffle 4.31 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.87 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 429 -> 429 MB; at 6 GB of input CPU 3290 -> 2425 s, shuffle 29.99 -> 18.57 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 15.42 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1073 -> 814 s, shuffle 3.69 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.47 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 395 -> 395 MB.

@@ -12,7 +12,8 @@ Layout under the table folder:
 
 Reading version ``n`` takes the base and the changes up to ``n`` and keeps, per row id,
 the change of the greatest version (a partial aggregation, never a global sort); rows
-whose last change is a delete are absent.  Every operation writes only changed rows.
+whose last change is a delete are absent.  While rows were only inserted, each has one
+change and is read as it is.  Every operation writes only changed rows.
 """
 
 from __future__ import annotations
@@ -131,8 +132,8 @@ class VersionedTable:
         applied to the change rows *before* resolving row ids: only matching rows are
         shuffled.
         """
-        committed = self.versions()
-        if version not in committed:
+        log = self.log()
+        if version not in [r["version"] for r in log]:
             raise VersionNotFound(f"version {version} does not exist")
         base = self._base()
         if base is not None and version < base:
@@ -141,8 +142,16 @@ class VersionedTable:
         if only_keys is not None:
             col, keys = only_keys
             rows = rows.join(keys, col, "left_semi")
-        latest = latest_per_key(rows, ["_rid"], [F.col("_version")], ["_change", *self.columns])
-        return latest.where(F.col("_change") != "delete").select("_rid", *self.columns)
+        # A base holds each row once, whatever the version it was taken at did.
+        later = [r for r in log if (base is None or r["version"] > base) and r["version"] <= version]
+        if any(r["rows_updated"] or r["rows_deleted"] for r in later):
+            rows = self._latest(rows).where(F.col("_change") != "delete")
+        return rows.select("_rid", *self.columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """The last change of each row id; a deleted row's values are of no use, so they are not shuffled."""
+        kept = {c: F.when(F.col("_change") != "delete", F.col(c)) for c in self.columns}
+        return latest_per_key(rows.withColumns(kept), ["_rid"], [F.col("_version")], ["_change", *self.columns])
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.current_version() if version is None else version
@@ -190,19 +199,24 @@ class VersionedTable:
         return self._write_version(gone.withColumn("_change", F.lit("delete")), "DELETE")
 
     def restore(self, version: int) -> int | None:
-        """Make ``version`` current again as a new version; earlier versions stay readable."""
+        """Make ``version`` current again as a new version; earlier versions stay readable.
+
+        Only rows changed after ``version`` can differ from it, so those are compared with what they were.
+        """
         old = self._state(version)
-        cur = self._state(self.current_version())
+        since = self._latest(self._rows(self.current_version()).where(F.col("_version") > version))
         o = old.select("_rid", *[F.col(c).alias(f"_o_{c}") for c in self.columns], F.lit(True).alias("_in_old"))
-        c = cur.select("_rid", *[F.col(x).alias(f"_c_{x}") for x in self.columns], F.lit(True).alias("_in_cur"))
-        j = o.join(c, "_rid", "full_outer")
+        c = since.select("_rid", *[F.col(x).alias(f"_c_{x}") for x in self.columns],
+                         (F.col("_change") != "delete").alias("_in_cur"))
+        j = c.join(o, "_rid", "left_outer")
         same = F.lit(True)
         for x in self.columns:
             same = same & F.col(f"_o_{x}").eqNullSafe(F.col(f"_c_{x}"))
+        in_old, in_cur = F.col("_in_old").isNotNull(), F.col("_in_cur")
         change = (
-            F.when(F.col("_in_cur").isNull(), F.lit("insert"))
-            .when(F.col("_in_old").isNull(), F.lit("delete"))
-            .when(~same, F.lit("update"))
+            F.when(in_old & ~in_cur, F.lit("insert"))
+            .when(~in_old & in_cur, F.lit("delete"))
+            .when(in_old & in_cur & ~same, F.lit("update"))
         )
         out = j.withColumn("_change", change).where(F.col("_change").isNotNull())
         data = [F.when(F.col("_change") == "delete", F.col(f"_c_{x}")).otherwise(F.col(f"_o_{x}")).alias(x)

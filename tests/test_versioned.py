@@ -69,3 +69,41 @@ def test_expiry_needs_explicit_zero_retention(spark, tmp_path):
     assert [r.version for r in t.history().collect()] == [2]
     with pytest.raises(VersionNotFound):
         t.read(1)
+
+
+def test_restore_undoes_every_kind_of_change(spark, tmp_path):
+    t = table(spark, tmp_path)
+    t.append(rows(spark, [(1, "a", None), (1, "a", None), (2, None, None), (3, "c", None), (None, None, None)]))
+    t.delete(F.col("id") == 3)
+    t.append(rows(spark, [(4, "d", None), (5, "e", None)]))
+    goal = content(t.read())
+    t.merge(spark.createDataFrame([(1, "b"), (2, None), (6, "f")], "id bigint, address string"), "id", ["address"])
+    t.append(rows(spark, [(7, "g", None)]))
+    t.delete(F.col("id").isin(4, 7) | F.col("id").isNull())  # 7 came after version 3 and is gone again
+    t.restore(1)
+    t.restore(3)
+    assert content(t.read()) == content(t.read(3)) == goal
+    counts = [(r.operation, r.rows_inserted, r.rows_updated, r.rows_deleted) for r in t.history().collect()]
+    # Restoring version 1 brings back 3 and the row without id, resets both rows 1 and removes 5 and 6.
+    assert counts[-2:] == [("RESTORE", 2, 2, 2), ("RESTORE", 2, 0, 1)]
+    assert t.restore(3) is None  # nothing differs: no version
+    t.expire(retain_versions=1, allow_zero_retention=True)
+    base = t.current_version()
+    t.delete(F.col("id") == 5)
+    t.restore(base)
+    assert content(t.read()) == content(t.read(base)) == goal
+
+
+def test_rows_that_were_only_inserted_are_read_without_a_shuffle(spark, tmp_path):
+    t = table(spark, tmp_path)
+
+    def shuffled(df):
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+    t.append(rows(spark, [(1, "a", None), (2, "b", None)]))
+    t.append(rows(spark, [(3, "c", None)]))
+    assert not shuffled(t.read())
+    t.delete(F.col("id") == 1)
+    assert shuffled(t.read()) and not shuffled(t.read(2))
+    t.expire(retain_versions=1, allow_zero_retention=True)
+    assert not shuffled(t.read()) and t.read().count() == 2
