users_versioned_lifecycle: search the table once for all merge batches

Symptom: merging several batches of user updates scanned the whole versioned table again for every batch, so the rows read grew with tables times batches.
Evidence: each of three batches read about 645,000 change rows to find the few thousand that it matches.
Fix: the rows that any of the batches matches are found in one scan and kept on disk; each merge then reads those and the versions written since. Batches still merge in order, each as a version of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 901 -> 837 s, shuffle 4.67 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.12 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 429 -> 429 MB; at 6 GB of input CPU 2874 -> 2444 s, shuffle 32.31 -> 20.89 GB, spill 0.00 -> 0.00 GB, read 27.90 -> 16.84 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 890 -> 789 s, shuffle 3.98 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.68 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 395 -> 395 MB.

@@ -21,7 +21,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -124,13 +126,15 @@ class VersionedTable:
             out = out.unionByName(p)
         return out
 
-    def _state(self, version: int, only_keys: tuple[str, DataFrame] | None = None) -> DataFrame:
+    def _state(self, version: int, only_keys: tuple[str, DataFrame] | None = None,
+               known: tuple[int, DataFrame] | None = None) -> DataFrame:
         """Rows as of ``version`` with their row ids.
 
         ``only_keys`` = (column, keys) restricts the result to rows whose ``column`` is
         among ``keys``.  A row's key never changes across its versions, so the filter is
         applied to the change rows *before* resolving row ids: only matching rows are
-        shuffled.
+        shuffled.  ``known`` = (version, rows) holds such change rows up to a version, so
+        only later ones are looked for in the table.
         """
         log = self.log()
         if version not in [r["version"] for r in log]:
@@ -139,6 +143,9 @@ class VersionedTable:
         if base is not None and version < base:
             raise VersionNotFound(f"version {version} was expired")
         rows = self._rows(version)
+        if known is not None:
+            upto, found = known
+            rows = found.unionByName(rows.where(F.col("_version") > upto))
         if only_keys is not None:
             col, keys = only_keys
             rows = rows.join(keys, col, "left_semi")
@@ -223,13 +230,28 @@ class VersionedTable:
                 for x in self.columns]
         return self._write_version(out.select("_rid", "_change", *data), "RESTORE")
 
-    def merge(self, source: DataFrame, key: str, update_columns: list[str]) -> int | None:
+    def merge_each(self, sources: Iterable[DataFrame], key: str, update_columns: list[str],
+                   keys: DataFrame) -> list[int | None]:
+        """Merge several sources in order, each as a version of its own; ``keys`` are the keys of them all.
+
+        The table is searched once for the rows that any source matches, not once per source.
+        They are kept on disk, as many sources may match much of the table.
+        """
+        upto = self.current_version()
+        found = self._rows(upto).join(keys, key, "left_semi").persist(StorageLevel.DISK_ONLY)
+        try:
+            return [self.merge(s, key, update_columns, (upto, found)) for s in sources]
+        finally:
+            found.unpersist()
+
+    def merge(self, source: DataFrame, key: str, update_columns: list[str],
+              known: tuple[int, DataFrame] | None = None) -> int | None:
         """Upsert: matched target rows take ``update_columns`` from the source; unmatched
         source rows are inserted by column name (absent columns NULL, extra ones ignored).
 
         Fails, writing nothing, when two source rows match the same target row.  NULL
         keys never match.  Only target rows whose key occurs in the source are resolved, so a merge costs in
-        proportion to the rows it touches plus one filtered scan of the change log.
+        proportion to the rows it touches plus one filtered scan of the change log, or of its part after ``known``.
         """
         if key in update_columns:
             raise ValueError("the merge key cannot be updated")
@@ -242,8 +264,7 @@ class VersionedTable:
                 F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("dups"),
             ).first()
             src_keys = src.select(key).where(F.col(key).isNotNull()).distinct()
-            state = self._state(self.current_version(),
-                                (key, src_keys)).persist()
+            state = self._state(self.current_version(), (key, src_keys), known).persist()
             keys = state.select(key).where(F.col(key).isNotNull()).distinct()
             if stats["dups"]:
                 dup = per_key.where(F.col(key).isNotNull() & (F.col("count") > 1)).select(key)

@@ -39,11 +39,9 @@ def user_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_batches(table: VersionedTable, updates: DataFrame) -> list[int | None]:
     """Apply each batch of updates in batch order; one version per batch that changes rows."""
     batches = [r[0] for r in updates.select("batch_id").distinct().orderBy("batch_id").collect()]
-    out = []
-    for b in batches:  # a handful of batches; each merge is a distributed job
-        src = updates.where(F.col("batch_id") == b).drop("batch_id")
-        out.append(table.merge(src, "id", ["address"]))
-    return out
+    # A handful of batches; each merge is a distributed job.
+    sources = [updates.where(F.col("batch_id") == b).drop("batch_id") for b in batches]
+    return table.merge_each(sources, "id", ["address"], updates.select("id"))
 
 
 class UsersLifecycle:

@@ -107,3 +107,24 @@ def test_rows_that_were_only_inserted_are_read_without_a_shuffle(spark, tmp_path
     assert shuffled(t.read()) and not shuffled(t.read(2))
     t.expire(retain_versions=1, allow_zero_retention=True)
     assert not shuffled(t.read()) and t.read().count() == 2
+
+
+def test_merges_in_a_row_search_the_table_once(spark, tmp_path):
+    t = table(spark, tmp_path)
+    t.append(rows(spark, [(1, "a", None), (1, "a", None), (2, "b", None), (3, "c", None), (None, "n", None)]))
+    t.delete(F.col("id") == 3)
+    batches = [[(1, "a1"), (4, "d1"), (3, "c1")], [(9, "i2"), (None, "n2")], [(1, "a3"), (2, None), (4, "d3"), (None, "n3")]]
+    sources = [spark.createDataFrame(b, "id bigint, address string") for b in batches]
+    loaded, aside = tmp_path / "t" / "changes" / "_version=1", tmp_path / "aside"
+
+    def landing():
+        yield sources[0]
+        loaded.rename(aside)  # what the later merges need of it was found already
+        yield from sources[1:]
+
+    keys = spark.createDataFrame([(i,) for b in batches for i, _ in b], "id bigint")
+    assert t.merge_each(landing(), "id", ["address"], keys) == [3, 4, 5]
+    aside.rename(loaded)
+    assert sorted(((r.id or 0, r.address) for r in t.read().collect()), key=str) == sorted([
+        (0, "n"), (0, "n2"), (0, "n3"), (1, "a3"), (1, "a3"), (2, None), (3, "c1"), (4, "d3"), (9, "i2")], key=str)
+    assert [(r.rows_inserted, r.rows_updated) for r in t.history().collect()][3:] == [(2, 2), (2, 0), (1, 4)]
